@@ -36,11 +36,13 @@ def minutes_away() -> Column:
 
 def requirements(mode: Mode) -> dict[str, Column]:
     """What must be true of a raw row, by the reason for which it is dropped otherwise. Null is not true."""
-    ahead = minutes_away()
+    arrival, made_at, ahead = F.col("predicted_arrival"), F.col("prediction_made_at"), minutes_away()
+    # The plain comparisons settle nearly every row, and spare it the dearer count of minute boundaries.
+    horizon = clock.shifted(made_at, MAX_MINUTES_AWAY * clock.MINUTE)
     timing = {
-        "missing_time": F.col("predicted_arrival").isNotNull() & F.col("prediction_made_at").isNotNull(),
-        "in_past": ahead >= 0,
-        "too_far": ahead <= MAX_MINUTES_AWAY,
+        "missing_time": arrival.isNotNull() & made_at.isNotNull(),
+        "in_past": (arrival >= made_at) | (ahead >= 0),
+        "too_far": (arrival <= horizon) | (ahead <= MAX_MINUTES_AWAY),
     }
     if mode == BUS:
         return {"not_arrival": F.col("prediction_type") == "A", **timing}

@@ -5,38 +5,25 @@ text into blocks of whole records. The blocks are then spread over the cluster a
 JVM, so one very large feed does not hold up the rest.
 """
 
-import codecs
-import csv
-import io
-import lzma
-import re
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import IO
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from stopclock.schemas import LONG, TEXT, TIME, schema
+from stopclock.sources import unzip
+from stopclock.sources.unzip import MEMBERS, QUOTED_FIELD, RECORD
 
-# The files of a timetable that are loaded.
-MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "stop_times.txt", "calendar.txt", "calendar_dates.txt")
+# The module travels with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(unzip)
 
 BLOCK_BYTES = 1 << 20
 
-# One piece of a record: ordinary text, a quote in the middle of a field, or a whole quoted field.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PIECE = rf'[^"\r\n]++|\r(?!\n)|(?<=[^,\n])"|{_QUOTED}'
-_WHOLE_RECORDS = re.compile(rf"(?:(?:{_PIECE})*+\r?\n)*+".encode())
-_RECORD = rf'(?:{_PIECE}|")++'
-_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
-
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_FIELD = rf",((?:{QUOTED_FIELD})?+[^,]*+)"
 
 _UNPACKED = schema(
     archive_id=LONG,
@@ -72,8 +59,8 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 def unpack(archives: DataFrame, members: Sequence[str] = MEMBERS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Open every archive. Pass the result to `inventory` and to `records`."""
     wanted = archives.select("archive_id", "feed_name", "fetched_at", "zip_bytes")
-    unzip = partial(_unpack_batches, members=tuple(members), block_bytes=block_bytes)
-    return wanted.mapInArrow(unzip, _UNPACKED).hint("rebalance")
+    options = {"members": tuple(members), "block_bytes": block_bytes, "schema": to_arrow_schema(_UNPACKED)}
+    return wanted.mapInArrow(partial(unzip.unpack_batches, **options), _UNPACKED).hint("rebalance")
 
 
 def inventory(unpacked: DataFrame) -> DataFrame:
@@ -87,7 +74,7 @@ def records(unpacked: DataFrame, keep_empty: bool = False) -> DataFrame:
     With `keep_empty`, every archive and member also has one row with null `values`.
     """
     explode = F.explode_outer if keep_empty else F.explode
-    lines = unpacked.withColumn("text", explode(F.regexp_extract_all("text", F.lit(_RECORD), 0)))
+    lines = unpacked.withColumn("text", explode(F.regexp_extract_all("text", F.lit(RECORD), 0)))
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD), 1)
     values = F.transform(F.slice(fields, 1, F.array_size("header")), _unquote)
     return lines.withColumn("values", values).drop("text")
@@ -102,60 +89,3 @@ def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
-
-
-def _unpack_batches(
-    batches: Iterator[pa.RecordBatch], members: Sequence[str], block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    arrow_schema = to_arrow_schema(_UNPACKED)
-    for batch in batches:
-        rows, size = [], 0
-        for archive in batch.to_pylist():
-            for part in _unpack_archive(archive.pop("zip_bytes"), members, block_bytes):
-                rows.append(archive | part)
-                size += len(part.get("text", ""))
-                if size >= block_bytes:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-
-def _unpack_archive(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    archive = _open_intact(content)
-    for member in members:
-        if archive is None or member not in archive.namelist():
-            yield {"member": member, "status": "absent" if archive else "unreadable"}
-            continue
-        loaded = {"member": member, "status": "loaded", "header": []}
-        with archive.open(member) as stream:
-            for text in _blocks(stream, block_bytes):
-                if not loaded["header"] and (first := re.search(_RECORD, text)):
-                    loaded["header"] = next(csv.reader(io.StringIO(first[0], newline="")))
-                    text = text[first.end() :]
-                yield loaded | {"text": text}
-        yield loaded
-
-
-def _open_intact(content: bytes | None) -> zipfile.ZipFile | None:
-    """The archive, if all its timetable members pass their checksums, so that none is ever half loaded."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for member in set(MEMBERS).intersection(archive.namelist()):
-            with archive.open(member) as stream:
-                while stream.read(BLOCK_BYTES):
-                    pass
-    except _DAMAGE:
-        return None
-    return archive
-
-
-def _blocks(stream: IO[bytes], block_bytes: int) -> Iterator[str]:
-    """The stream's text, cut only at line ends that lie outside quotes."""
-    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while more := stream.read(max(block_bytes, len(pending))):
-        pending += more
-        if end := _WHOLE_RECORDS.match(pending).end():
-            yield pending[:end].decode(errors="replace")
-            pending = pending[end:]
-    if pending:
-        yield pending.decode(errors="replace")
