@@ -56,7 +56,8 @@ def delay_propagation(arrivals: DataFrame) -> DataFrame:
         matched = as_of_join(linked, delayed, keys, just_before, "predicted_arrival", back=CARRY_OVER - 1)
         cause = F.struct(*(F.col(c if c in keys else f"earlier.{c}").alias(c) for c in columns))
         linked = matched.withColumn(name, F.when(F.col("earlier").isNotNull(), cause)).drop("earlier")
-    nodes = materialize(linked.select(F.struct(*columns).alias("node"), F.coalesce("on_vehicle", "in_queue").alias("parent")))
+    parent = F.coalesce("on_vehicle", "in_queue")
+    nodes = materialize(linked.select(F.struct(*columns).alias("node"), parent.alias("parent")))
 
     origins = nodes.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth")
     trees = origins.unionByName(forest_roots(nodes.where("parent IS NOT NULL")))

@@ -131,7 +131,8 @@ def vanished_arrivals(arrivals: DataFrame, logs: RawLogs, margin: int = 5 * cloc
     suspects = (
         arrivals.dropna(subset=["vehicle", "stop_id"])
         .where(clock.elapsed("collected_at", "predicted_arrival") >= 2 * margin)
-        .select(*shown, F.col("collected_at").alias("last_seen_at"), (clock.micros("collected_at") + margin).alias("at"))
+        .select(*shown, F.col("collected_at").alias("last_seen_at"))
+        .withColumn("at", clock.micros("last_seen_at") + margin)
     )
     polls = logs.stack(lambda raw, _: raw.select("stop_id", "collected_at").dropna()).distinct()
     timeline = union_all([suspects, polls.withColumn("at", clock.micros("collected_at"))])
@@ -150,7 +151,7 @@ def vanished_arrivals(arrivals: DataFrame, logs: RawLogs, margin: int = 5 * cloc
 
 def stop_name_history(logs: RawLogs) -> DataFrame:
     """Dated versions of each stop's name, going by the name that most of a date's rows bear."""
-    named = logs.stack(lambda raw, mode: raw.select("stop_id", collected_date(), raw[mode.stop_name].alias("stop_name")))
+    named = logs.stack(staging.conform).select("mode", "stop_id", collected_date(), "stop_name")
     stop = ["mode", "stop_id"]
     votes = named.dropna().groupBy(*stop, "collected_date", "stop_name").count()
     daily = first_per_key(votes, [*stop, "collected_date"], [F.desc("count"), "stop_name"])

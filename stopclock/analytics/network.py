@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from stopclock.analytics.places import complex_members
 from stopclock.analytics.timetable import daily_calls, running_dates, trip_stops
 from stopclock.functions import clock
-from stopclock.operators.graphs import pagerank
+from stopclock.operators.pagerank import pagerank
 from stopclock.operators.relational import union_all
+from stopclock.operators.sequences import with_position
 from stopclock.session import run_together
 from stopclock.sources.dataset import Timetable
 from stopclock.sources.scratch import materialize
@@ -37,8 +38,9 @@ def fewest_rides(timetable: Timetable, origin: str) -> DataFrame:
         frontier = reached.where(F.col("rides") == rides)
         if frontier.isEmpty():
             return complexes.join(reached, "complex_id", "left").select("stop_id", "rides")
-        boarded = passes.join(frontier, "complex_id").groupBy("trip_id", "rides").agg(F.min("first_call").alias("boarded"))
-        further = passes.join(boarded, "trip_id").where("last_call > boarded").selectExpr("complex_id", "rides + 1 AS rides")
+        boardable = passes.join(frontier, "complex_id")
+        boarded = boardable.groupBy("trip_id", "rides").agg(F.min("first_call").alias("boarded"))
+        further = passes.join(boarded, "trip_id").where("last_call > boarded").selectExpr("complex_id", "rides + 1")
         reached = materialize(reached.union(further).groupBy("complex_id").agg(F.min("rides").alias("rides")))
 
 
@@ -68,10 +70,18 @@ def earliest_arrival(timetable: Timetable, origin: str, start: datetime) -> Data
 
 def stop_importance(timetable: Timetable) -> DataFrame:
     """Every complex's scheduled departures to other complexes, and its PageRank along them."""
-    complexes = complex_members(timetable.stops)
-    calls = trip_stops(timetable).select("trip_id", "stop_sequence", "stop_id").distinct().join(complexes, "stop_id")
-    along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id")
-    hops = calls.select(F.col("complex_id").alias("source"), F.lead("complex_id").over(along_trip).alias("target"))
+    along_trips = ["trip_id", "stop_sequence", "stop_id"]
+    complexes, numbered = run_together(
+        timetable.stops.sparkSession,
+        [
+            lambda: complex_members(timetable.stops),
+            lambda: with_position(trip_stops(timetable).select(along_trips).distinct(), along_trips),
+        ],
+    )
+    # Numbering all calls and joining each to the next spreads even a huge trip over the cluster.
+    calls = numbered.join(complexes, "stop_id")
+    following = calls.selectExpr("position - 1 AS position", "trip_id", "complex_id AS target")
+    hops = calls.withColumnRenamed("complex_id", "source").join(following, ["position", "trip_id"])
     links = materialize(hops.where("source <> target").groupBy("source", "target").agg(F.count("*").alias("weight")))
     scores = pagerank(complexes.where("stop_id = complex_id").selectExpr("complex_id AS node"), links)
     departures = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("departures"))

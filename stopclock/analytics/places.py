@@ -35,7 +35,8 @@ def complex_members(stops: DataFrame, miles: float = SHORT_WALK_MILES) -> DataFr
     """Every `stop_id` with its `complex_id`: the smallest id that short walks and shared stations lead to."""
     nodes = stops.withColumnRenamed("stop_id", "node")
     walks = spanning_links(located(nodes).select("node", "point"), miles)
-    platforms = nodes.selectExpr("node AS a", "parent_station AS b").join(nodes.selectExpr("node AS b"), "b", "left_semi")
+    parents = nodes.selectExpr("node AS a", "parent_station AS b")
+    platforms = parents.join(nodes.selectExpr("node AS b"), "b", "left_semi")
     return materialize(connected_components(nodes, walks.unionByName(platforms)).toDF("stop_id", "complex_id"))
 
 
@@ -55,7 +56,8 @@ def transfer_waits(arrivals: DataFrame, stops: DataFrame, miles: float = WALKING
 
     def served(mode: Mode) -> DataFrame:
         ids = arrivals.where(F.col("mode") == mode.name).select("stop_id").distinct()
-        return located(stops).join(ids, "stop_id", "left_semi").select(F.col("stop_id").alias(f"{mode.name}_stop_id"), "point")
+        points = located(stops).join(ids, "stop_id", "left_semi")
+        return points.select(F.col("stop_id").alias(f"{mode.name}_stop_id"), "point")
 
     soonest, latest = TRANSFER_WINDOW
     riders = times(TRAIN).join(pairs_within(served(TRAIN), served(BUS), miles), "train_stop_id")

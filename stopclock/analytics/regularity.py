@@ -13,6 +13,7 @@ from stopclock.functions.arithmetic import tenths, whole_quotient
 from stopclock.modes import RawLogs
 from stopclock.operators.headways import MAX_HEADWAY_MINUTES, SERIES, is_headway, with_previous_arrival
 from stopclock.operators.relational import null_safe_join, top_per_key, union_all
+from stopclock.operators.sequences import with_previous
 
 
 def day_type(day_of_week: Column | str = "day_of_week") -> Column:
@@ -155,16 +156,14 @@ def service_gaps(arrivals: DataFrame, logs: RawLogs) -> DataFrame:
 def all_route_headways(arrivals: DataFrame) -> DataFrame:
     """Per stop and hour, the gaps until any next vehicle, whatever its route.
 
-    Arrivals are first counted per minute and route, which bounds even a hub's window by the clock. All but
-    the first arrival of a minute have a gap of zero.
+    Simultaneous arrivals are counted before the shuffle; all but the first of them have a gap of zero.
     """
-    minute = clock.period("predicted_arrival", clock.MINUTE).alias("minute")
+    minute = clock.floor_to("predicted_arrival", clock.MINUTE).alias("minute")
     counted = arrivals.dropna(subset=["stop_id"]).groupBy("stop_id", "mode", minute, "route").count()
-    since = F.col("minute") - F.lag("minute").over(Window.partitionBy("stop_id", "mode").orderBy("minute"))
-    gaps = counted.withColumn("gap", F.when(since <= MAX_HEADWAY_MINUTES, since))
+    followed = with_previous(counted, ["stop_id", "mode"], "minute", reach=MAX_HEADWAY_MINUTES * clock.MINUTE)
+    gaps = followed.withColumn("gap", clock.minute_boundaries("previous.minute", "minute"))
     gap_count = F.count("gap") + F.sum(F.col("count") - 1)
-    hour = clock.period_start(whole_quotient("minute", 60), clock.HOUR).alias("arrival_hour")
-    return gaps.groupBy("mode", "stop_id", hour).agg(
+    return gaps.groupBy("mode", "stop_id", clock.floor_to("minute", clock.HOUR).alias("arrival_hour")).agg(
         F.sum("count").alias("arrivals"),
         F.count_distinct("route").alias("route_count"),
         gap_count.alias("gap_count"),

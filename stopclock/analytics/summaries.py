@@ -11,7 +11,9 @@ from stopclock.modes import RawLogs
 from stopclock.schemas import DATE, LONG, schema
 
 HEADWAY_SUMMARIES = schema("mode", "route", hour_of_day=LONG, collected_date=DATE, histogram=MapType(LONG, LONG))
-FLEET_SUMMARIES = schema("mode", "route", collected_date=DATE, row_count=LONG, vehicles=BinaryType(), stops=BinaryType())
+FLEET_SUMMARIES = schema(
+    "mode", "route", collected_date=DATE, row_count=LONG, vehicles=BinaryType(), stops=BinaryType()
+)
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
@@ -45,8 +47,11 @@ def fleet_summaries(logs: RawLogs) -> DataFrame:
         lambda raw, mode: raw.select("route", collected_date(), raw[mode.vehicle].alias("vehicle"), "stop_id")
     )
     # The sketch ignores empty strings, but an empty id is an id; a prefix makes it count.
-    vehicles, stops = (F.hll_sketch_agg(F.concat(F.lit("#"), name), SKETCH_PRECISION) for name in ("vehicle", "stop_id"))
-    return seen.groupBy(*ROUTE_DAY).agg(F.count("*").alias("row_count"), vehicles.alias("vehicles"), stops.alias("stops"))
+    sketches = [
+        F.hll_sketch_agg(F.concat(F.lit("#"), column), SKETCH_PRECISION).alias(name)
+        for name, column in (("vehicles", "vehicle"), ("stops", "stop_id"))
+    ]
+    return seen.groupBy(*ROUTE_DAY).agg(F.count("*").alias("row_count"), *sketches)
 
 
 def fleet_counts_from_summaries(summaries: DataFrame) -> DataFrame:

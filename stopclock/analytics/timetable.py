@@ -138,20 +138,14 @@ def integrity_checks(timetable: Timetable) -> DataFrame:
     services = timetable.calendar.select("service_id").union(timetable.calendar_dates.select("service_id"))
     latitude, longitude = coordinates()
 
-    # Reduced to one row per sequence number and time, a trip is short however often its rows repeat.
-    calls = stop_times.select("trip_id", sequence.alias("sequence"), seconds.alias("seconds"))
-    counted = calls.dropna(subset=["trip_id", "sequence"]).groupBy(calls.columns).count()
-    along_trip = Window.partitionBy("trip_id").orderBy("sequence")
-    ordered = counted.withColumns(
-        {
-            "same_sequence": F.sum("count").over(along_trip.rangeBetween(0, 0)),
-            "latest_before": F.max("seconds").over(along_trip.rangeBetween(Window.unboundedPreceding, -1)),
-        }
+    # Reduced to one row per sequence number, a trip is short however many rows it has.
+    place = ["trip_id", "sequence"]
+    calls = stop_times.select("trip_id", sequence.alias("sequence"), seconds.alias("seconds")).dropna(subset=place)
+    places = calls.groupBy(place).agg(
+        F.count("*").alias("count"), F.min("seconds").alias("earliest"), F.max("seconds").alias("latest")
     )
-    order_checks = {
-        "repeated_sequence": F.col("same_sequence") > 1,
-        "time_backwards": F.col("seconds") < F.col("latest_before"),
-    }
+    before = Window.partitionBy("trip_id").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = places.withColumn("latest_before", F.max("latest").over(before)).where("earliest < latest_before")
     value_checks = {"bad_time": F.col("arrival_time").isNotNull() & seconds.isNull(), "bad_sequence": sequence.isNull()}
     return union_all(
         [
@@ -161,7 +155,8 @@ def integrity_checks(timetable: Timetable) -> DataFrame:
             _orphans("unknown_service", trips, services, "service_id"),
             _orphans("empty_trip", trips, stop_times.select("trip_id").distinct(), "trip_id"),
             _failures(stop_times, value_checks, F.lit(1)),
-            _failures(ordered, order_checks, F.col("count")),
+            _failures(places, {"repeated_sequence": F.col("count") > 1}, F.col("count")),
+            _failures(calls.join(overtaken, place), {"time_backwards": F.expr("seconds < latest_before")}, F.lit(1)),
             _failures(timetable.stops, {"bad_position": latitude.isNull() | longitude.isNull()}, F.lit(1)),
         ]
     )

@@ -47,7 +47,11 @@ def version_changes(archives: DataFrame) -> DataFrame:
         {"record_id": gtfs.value_of(id_column), "content": F.to_json(F.sort_array(filled))}
     )
     in_newer, in_older = F.col("in_newer"), F.col("in_older")
-    change = F.when(~F.some(in_older), "added").when(~F.some(in_newer), "removed").when(F.some(in_newer != in_older), "changed")
+    change = (
+        F.when(~F.some(in_older), "added")
+        .when(~F.some(in_newer), "removed")
+        .when(F.some(in_newer != in_older), "changed")
+    )
     return (
         contents.groupBy(*comparison, "record_id", "content")
         .agg(F.some("is_newer").alias("in_newer"), F.some(~F.col("is_newer")).alias("in_older"))

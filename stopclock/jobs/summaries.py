@@ -14,7 +14,8 @@ from stopclock.sources.tables import DatedTable
 
 def update_headway_summaries(store: Store, headways: DataFrame, since: date | None = None) -> DataFrame:
     """Store the daily headway histograms, all of them or those from a date on, and return the whole table."""
-    return _update(store, "headway_summaries", summaries.HEADWAY_SUMMARIES, summaries.headway_summaries(headways), since)
+    histograms = summaries.headway_summaries(headways)
+    return _update(store, "headway_summaries", summaries.HEADWAY_SUMMARIES, histograms, since)
 
 
 def update_fleet_summaries(store: Store, logs: RawLogs, since: date | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading the timetable archives of many operators into six shared tables."""
 
+import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -41,8 +42,7 @@ def load_timetables(store: Store, archives: DataFrame) -> dict[str, int]:
     counts = run_together(store.spark, loads)
     if headers:
         origins.replace(newest.select(*_ORIGIN))
-    view = scheduled_arrivals(stored_timetable(store), within=["feed_name"])
-    view.createOrReplaceTempView("gtfs_scheduled_arrivals")
+    stored_scheduled_arrivals(store).createOrReplaceTempView("gtfs_scheduled_arrivals")
     return dict(zip(map(gtfs.table_name, gtfs.MEMBERS), counts, strict=True))
 
 
@@ -58,6 +58,11 @@ def stored_timetable(store: Store, feed_name: str | None = None) -> Timetable:
     return Timetable(*(read(f"gtfs_{name}") for name in Timetable._fields))
 
 
+def stored_scheduled_arrivals(store: Store) -> DataFrame:
+    """Every loaded stop time with its stop and its trip. Ids hold only within their feed."""
+    return scheduled_arrivals(stored_timetable(store), within=["feed_name"])
+
+
 def _load_member(
     store: Store, member: str, unpacked: DataFrame, fresh: DataFrame, header: list[str] | None
 ) -> int:
@@ -84,7 +89,7 @@ def _column_names(header: Iterable[str], standard: list[str]) -> dict[str, str]:
     """
 
     def column(name: str) -> str:
-        plain = "".join(c if c.isascii() and (c.islower() or c.isdigit() or c == "_") else f"%{ord(c):02x}" for c in name)
+        plain = re.sub(r"[^a-z0-9_]", lambda other: f"%{ord(other[0]):04x}", name)
         return f"{plain}%" if plain in ("", "feed_name") else plain
 
     present = set(header)

@@ -46,7 +46,8 @@ def holdout(snapshots: DataFrame, split: date) -> Holdout:
     )
     usual = training.agg(F.median(F.round("error_seconds"))).scalar()
     misses = (F.abs(F.col("error_seconds") - answer) for answer in (F.col("correction_seconds"), F.col("usual")))
-    return Holdout("arrival correction", predictions, compare(predictions.withColumn("usual", usual), "mean_absolute_error", *misses))
+    scores = compare(predictions.withColumn("usual", usual), "mean_absolute_error", *misses)
+    return Holdout("arrival correction", predictions, scores)
 
 
 def _with_features(snapshots: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ class DelayRiskModel:
 
         # Few combinations of features occur, so the regression iterates over their counts, not over all rows.
         rounded = [F.round(name, 2).alias(name) for name in FEATURES]
-        cases = _with_usual(examples, usual).groupBy(*rounded, F.col("is_delayed").cast("double").alias("label")).count()
+        label = F.col("is_delayed").cast("double").alias("label")
+        cases = _with_usual(examples, usual).groupBy(*rounded, label).count()
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(materialize(cases))
         fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(vectors)
         return cls(share, usual, fitted.intercept, fitted.coefficients.toArray().tolist())
@@ -104,7 +105,10 @@ def holdout(arrivals: DataFrame, split: date) -> Holdout:
     predictions = model.predict(examples.where(~is_earlier)).select(*_SHOWN, "delay_probability")
     label = F.col("is_delayed").cast("double")
     errors = ((label - answer) ** 2 for answer in (F.col("delay_probability"), model.share))
-    scores = [area_under_roc(predictions, "delay_probability", "is_delayed"), compare(predictions, "mean_squared_error", *errors)]
+    scores = [
+        area_under_roc(predictions, "delay_probability", "is_delayed"),
+        compare(predictions, "mean_squared_error", *errors),
+    ]
     return Holdout("delay risk", predictions, union_all(scores))
 
 

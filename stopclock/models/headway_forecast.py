@@ -26,7 +26,8 @@ DEFAULT_MINUTES = 15
 
 def hourly_cells(headways: DataFrame) -> DataFrame:
     """The mean headway, `actual_minutes`, per series, date and hour."""
-    return headways.dropna(subset=["collected_date"]).groupBy(*CELL).agg(F.avg("headway_minutes").alias("actual_minutes"))
+    dated = headways.dropna(subset=["collected_date"])
+    return dated.groupBy(*CELL).agg(F.avg("headway_minutes").alias("actual_minutes"))
 
 
 def fit(cells: DataFrame) -> MedianModel:

@@ -43,4 +43,5 @@ def area_under_roc(rows: DataFrame, probability: str, label: str) -> DataFrame:
     labelled = bins.withColumn("metric", F.lit("area_under_roc"))
     outranked = F.sum("negatives").over(Window.partitionBy("metric").orderBy("bin")) - F.col("negatives") / 2
     area = F.try_divide(F.sum(F.col("positives") * F.col("outranked")), F.sum("positives") * F.sum("negatives"))
-    return labelled.withColumn("outranked", outranked).groupBy("metric").agg(area.alias("model"), F.lit(0.5).alias("baseline"))
+    ranked = labelled.withColumn("outranked", outranked)
+    return ranked.groupBy("metric").agg(area.alias("model"), F.lit(0.5).alias("baseline"))

@@ -44,7 +44,8 @@ def cluster_profiles(profile_rows: DataFrame, clusters: int = 4) -> DataFrame:
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and mean profile."""
-    return clustered.groupBy("cluster_id").agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in SHARES))
+    means = [F.avg(name).alias(name) for name in SHARES]
+    return clustered.groupBy("cluster_id").agg(F.count("*").alias("size"), *means)
 
 
 def _badness(model: KMeansModel) -> tuple[int, float]:

@@ -7,8 +7,6 @@ from stopclock.sources.scratch import materialize
 
 # Pointers followed between two writes: each step multiplies the distance covered by one more than this.
 JUMPS_PER_STEP = 3
-# PageRank iterations between two writes and convergence checks.
-ITERATIONS_PER_STEP = 12
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -18,7 +16,7 @@ def forest_roots(links: DataFrame) -> DataFrame:
     """
     start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "settled": F.lit(False)}
     pointers = materialize(links.withColumns(start).select("node", *start))
-    while not pointers.where(~F.col("settled")).isEmpty():
+    while True:
         onward = pointers.select(F.col("node").alias("root"), F.struct(*start).alias("next"))
         for _ in range(JUMPS_PER_STEP):
             pointers = pointers.join(onward, "root", "left").selectExpr(
@@ -28,7 +26,8 @@ def forest_roots(links: DataFrame) -> DataFrame:
                 "coalesce(next.settled, true) AS settled",
             )
         pointers = materialize(pointers)
-    return pointers.drop("settled")
+        if pointers.where("NOT settled").isEmpty():
+            return pointers.drop("settled")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,28 +43,6 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The weighted PageRank `score` of every `node`, from links with `source`, `target` and `weight`.
-
-    A node without links passes its score to all nodes evenly. That only scales the solution of
-    score = 1 + damping * inflow, so this simpler rule is iterated and the result normalised once. It stops
-    when no score moves by more than the relative `tolerance`.
-    """
-    outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = links.join(outflow, "source").selectExpr("source AS node", "target", "weight / outflow AS share")
-    # A weightless link to itself keeps a node without inflow in the result.
-    shares = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")))
-    scores = materialize(nodes.selectExpr("node", "1D AS score", "1D AS change"))
-    inflow = (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
-    change = (damping * F.sum(F.col("share") * F.col("change"))).alias("change")
-    while not scores.where(F.col("change") > tolerance * F.col("score")).isEmpty():
-        for _ in range(ITERATIONS_PER_STEP):
-            scores = scores.join(shares, "node").groupBy(F.col("target").alias("node")).agg(inflow, change)
-        scores = materialize(scores)
-    total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("node", (F.col("score") / total).alias("score"))
-
-
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

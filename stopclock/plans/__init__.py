@@ -4,3 +4,21 @@ A query that stands for a job runs the job on a new store in the shared scratch
 then be read from it. The input folder is never written to. Beside the code of each area lies plain SQL that
 states what its queries return; see `definitions`.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all areas, by name."""
+    packages = [area.name for area in pkgutil.iter_modules(__path__, f"{__name__}.") if area.ispkg]
+    return {
+        name: function
+        for area in map(importlib.import_module, packages)
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -15,7 +15,7 @@ from stopclock.plans import inputs
 from stopclock.sources import feeds
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.scratch import scratch_path
-from stopclock.sources.store import LOAD_NUMBER
+from stopclock.sources.tables import LOAD_NUMBER
 from stopclock.streaming import collector
 
 
@@ -35,7 +35,9 @@ def feed_response_audit(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(feeds.audit_responses(dataset.table(mode.responses_table), mode) for mode in MODES)
 
 
-def tracked_scope_coverage(spark: SparkSession, folder: str, routes: tuple[str, ...] = TRACKED_TRAIN_ROUTES) -> DataFrame:
+def tracked_scope_coverage(
+    spark: SparkSession, folder: str, routes: tuple[str, ...] = TRACKED_TRAIN_ROUTES
+) -> DataFrame:
     """Tracked places against the raw logs, to find silent places and rows outside the scope."""
     return scope_coverage(inputs.logs(spark, folder), inputs.scope(spark, folder, routes))
 

@@ -11,6 +11,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the input tables."""
     parts: dict[str, str] = {}

@@ -12,7 +12,7 @@ from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope
 from stopclock.session import run_together
 from stopclock.sources.dataset import Dataset, Timetable
 from stopclock.sources.scratch import materialize, scratch_path
-from stopclock.sources.store import Store, append_load
+from stopclock.sources.store import Store
 
 # The moment that queries take for "now" unless they are given another.
 AS_OF = datetime(2024, 3, 12, 8)
@@ -54,5 +54,5 @@ def empty_store(spark: SparkSession) -> Store:
 def loaded_store(spark: SparkSession, folder: str) -> Store:
     """A new store whose raw logs hold all rows of the folder's two raw tables."""
     store = empty_store(spark)
-    run_together(spark, [partial(append_load, store.raw(mode), raw) for mode, raw in logs(spark, folder).items()])
+    run_together(spark, [partial(store.raw(mode).append_load, raw) for mode, raw in logs(spark, folder).items()])
     return store

@@ -66,7 +66,8 @@ def publish_gate(spark: SparkSession, folder: str) -> DataFrame:
 
     as_given = inputs.logs(spark, folder)
     cleaned = as_given.map(lambda raw, mode: raw.where(~quality.would_block(mode)))
-    return union_all(run_together(spark, [partial(attempt, "as_given", as_given), partial(attempt, "cleaned", cleaned)]))
+    attempts = [partial(attempt, "as_given", as_given), partial(attempt, "cleaned", cleaned)]
+    return union_all(run_together(spark, attempts))
 
 
 def mart_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.jobs import marts, publish
-from stopclock.modes import BUS, MODES, TRAIN
+from stopclock.modes import BUS, TRAIN
 from stopclock.operators import on_time, quality, staging, visits
 from stopclock.operators.relational import union_all
 from stopclock.plans import inputs
@@ -69,9 +69,9 @@ def unaccepted_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The kind, rows and failed checks of each of the six models after a full build."""
-    store = inputs.empty_store(spark)
-    verdict = publish.build_and_check(store, inputs.logs(spark, folder))
-    views = [(mode.staged_model, "view", spark.table(mode.staged_model)) for mode in MODES]
+    store, logs = inputs.empty_store(spark), inputs.logs(spark, folder)
+    verdict = publish.build_and_check(store, logs)
+    views = [(name, "view", rows) for name, rows in marts.staged_models(logs).items()]
     tables = [(name, "table", store.mart(name).read()) for name in MARTS]
     return union_all(
         rows.agg(

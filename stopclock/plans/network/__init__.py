@@ -33,7 +33,9 @@ def fewest_rides(spark: SparkSession, folder: str, origin: str = HUB_STOP) -> Da
     return network.fewest_rides(inputs.timetable(spark, folder), origin)
 
 
-def earliest_arrival(spark: SparkSession, folder: str, origin: str = HUB_STOP, start: datetime = DEPARTURE) -> DataFrame:
+def earliest_arrival(
+    spark: SparkSession, folder: str, origin: str = HUB_STOP, start: datetime = DEPARTURE
+) -> DataFrame:
     """The earliest time at which the timetable gets a rider from the origin to every stop."""
     return network.earliest_arrival(inputs.timetable(spark, folder), origin, start)
 

@@ -84,4 +84,5 @@ def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """How many vehicles each route had under way at once on each day, and when."""
-    return trips.peak_vehicles(materialize(vehicle_trips(spark, folder).select("mode", "route", "vehicle", "started_at", "ended_at")))
+    spans = vehicle_trips(spark, folder).select("mode", "route", "vehicle", "started_at", "ended_at")
+    return trips.peak_vehicles(materialize(spans))

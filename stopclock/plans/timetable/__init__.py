@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.analytics import adherence, outages, timetable, timetable_versions, trip_matching
-from stopclock.jobs.timetables import load_timetables
+from stopclock.jobs.timetables import load_timetables, stored_scheduled_arrivals
 from stopclock.plans import inputs
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.scratch import materialize
@@ -22,8 +22,9 @@ def gtfs_zip_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def gtfs_static_load(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled arrivals of all feeds, after their archives were loaded into the six tables."""
-    load_timetables(inputs.empty_store(spark), _archives(spark, folder))
-    return spark.table("gtfs_scheduled_arrivals")
+    store = inputs.empty_store(spark)
+    load_timetables(store, _archives(spark, folder))
+    return stored_scheduled_arrivals(store)
 
 
 def gtfs_version_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,9 @@ class Folder:
         entries = self._matching(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(name)).getLength()
+    def size(self, pattern: str) -> int:
+        """The bytes in the files that fit a glob pattern."""
+        return sum(entry.getLen() for entry in self._matching(pattern))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

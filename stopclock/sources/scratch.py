@@ -3,16 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -26,14 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(context: SparkContext, parent: str) -> str:
-    return Folder(SparkSession(context), parent).create_temporary_folder("stopclock")
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, parent).create_temporary_folder("stopclock")
+    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

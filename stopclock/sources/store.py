@@ -1,23 +1,18 @@
 """Where one deployment keeps its raw logs, marts, exports, archive and stream state."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from stopclock import schemas
 from stopclock.modes import MODES, Mode, RawLogs
 from stopclock.operators.relational import union_all
-from stopclock.sources.tables import DatedTable, Notes, Table
+from stopclock.sources.tables import LOAD_NUMBER, DatedTable, LogTable, Table, tables_in
 
 MARTS = ("arrival_history", "headways", "headway_stats", "on_time_by_route_hour")
 EXPORTED_MARTS = ("on_time_by_route_hour", "arrival_history", "headway_stats")
 
-# Stored raw rows carry the number of the load that brought them. Raw rows have no key and may repeat or
-# come late, so this is how a job tells the rows it has already handled from new ones that look the same.
-LOAD_NUMBER = "load_number"
-
 # Schema, date folder and the column that gives a row its date.
 _DATED_MARTS = {
     "arrival_history": (schemas.ARRIVAL_HISTORY, "arrival_date", "predicted_arrival"),
@@ -41,14 +36,14 @@ class Store:
         self.export_root = export_root or f"{root}/exports"
         self.archive_root = archive_root or f"{root}/archive"
 
-    def raw(self, mode: Mode) -> DatedTable:
-        return self._log(f"{self.root}/raw", mode)
+    def raw(self, mode: Mode) -> LogTable:
+        return LogTable(self.spark, f"{self.root}/raw/{mode.raw_table}", mode.schema)
 
-    def archive(self, mode: Mode) -> DatedTable:
-        return self._log(self.archive_root, mode)
+    def archive(self, mode: Mode) -> LogTable:
+        return LogTable(self.spark, f"{self.archive_root}/{mode.raw_table}", mode.schema)
 
-    def quarantine(self, mode: Mode) -> DatedTable:
-        return self._log(f"{self.root}/quarantine", mode)
+    def quarantine(self, mode: Mode) -> LogTable:
+        return LogTable(self.spark, f"{self.root}/quarantine/{mode.raw_table}", mode.schema)
 
     def mart(self, name: str) -> Table:
         if name == "on_time_by_route_hour":
@@ -88,17 +83,18 @@ class Store:
 
     def row_counts(self) -> DataFrame:
         """The rows of each of the `tables`, 0 where nothing has been written."""
-        return union_all(
-            table.read().agg(F.lit(area).alias("area"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        counts = (
+            table.read().agg(F.lit(area), F.lit(name), F.count("*")).toDF("area", "table_name", "row_count")
             for (area, name), table in self.tables().items()
         )
-
-    def _log(self, root: str, mode: Mode) -> DatedTable:
-        schema = StructType([*mode.schema, StructField(LOAD_NUMBER, schemas.LONG)])
-        return DatedTable(self.spark, f"{root}/{mode.raw_table}", schema, "collected_date", "collected_at")
-
-
-def append_load(log: DatedTable, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-    """Add rows to a raw log as one numbered load, repeats and all, and return them as stored."""
-    numbered = rows.withColumn(LOAD_NUMBER, F.lit(log.version + 1))
-    return log.append(numbered, notes).drop(LOAD_NUMBER)
+        return union_all(counts)
+
+    def superseded_folders(self, grace: timedelta) -> list[str]:
+        """The data folders of all tables that have been out of use for `grace`, and may be removed."""
+        areas = [f"{self.root}/{area}" for area in ("raw", "quarantine", "timetable", "state")]
+        return [
+            folder
+            for area in (*areas, self.mart_root, self.export_root, self.archive_root)
+            for table in tables_in(self.spark, area)
+            for folder in table.superseded_folders(grace)
+        ]

@@ -13,20 +13,26 @@ the last stream batch applied, which therefore always agree with the rows. Nothi
 """
 
 import json
+import time
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stopclock.functions.clock import date_of
+from stopclock.schemas import LONG
 from stopclock.sources.files import Folder
 
 Notes = dict[str, Any]
 
+# Stored raw rows carry the number of the load that brought them. Raw rows have no key and may repeat or
+# come late, so this is how a job tells the rows it has already handled from new ones that look the same.
+LOAD_NUMBER = "load_number"
+
 # Spark's folder name for a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,25 +55,29 @@ class Table:
         self.spark = spark
         self._declared_schema = schema
         self._root = Folder(spark, path)
-        latest = self._root.last_name("_version-*.json")
-        state = json.loads(self._root.read_text(latest)) if latest else {}
+        self._state = self._latest_state()
         self.path = self._root.uri
-        self.version: int = state.get("version", 0)
-        self.folders: list[str] = state.get("folders", [])
-        self.notes: Notes = state.get("notes", {})
-        self.schema = StructType.fromJson(state["schema"]) if state and schema is None else schema
+        self.schema = StructType.fromJson(self._state["schema"]) if self.exists and schema is None else schema
+
+    @property
+    def version(self) -> int:
+        return self._state["version"]
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
     @property
-    def locations(self) -> list[str]:
-        """The plain Parquet folders that hold the current rows."""
-        return [f"{self.path}/{folder}" for folder in self.folders]
+    def notes(self) -> Notes:
+        return self._state["notes"]
+
+    @property
+    def folders(self) -> list[str]:
+        """The plain Parquet folders, below `path`, that hold the current rows."""
+        return self._state["folders"]
 
     def size_bytes(self) -> int:
-        return sum(map(self._root.size, self.folders))
+        return sum(self._root.size(f"{folder}/*.parquet") for folder in self.folders)
 
     def read(self) -> DataFrame:
         return self._read(self.folders)
@@ -75,33 +85,39 @@ class Table:
     def create_if_missing(self) -> None:
         """Create the table, empty and with its declared schema."""
         if not self.exists:
-            self._commit([], None)
+            self._commit([], [], {})
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self.schema = self._declared_schema or rows.schema
-        self._commit(self._write(rows), notes)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither the current version nor a write still under way can need."""
-        current, next_write = set(self.folders), _write_prefix(self.version + 1)
-        return [
-            f"{self.path}/{folder}"
-            for folder in self._folders_of("write=*")
-            if folder < next_write and folder not in current
-        ]
+        self._commit(self._write(rows), self.folders, notes or {})
+
+    def superseded_folders(self, grace: timedelta = timedelta(days=1)) -> list[str]:
+        """The folders that have been out of use for longer than any reader or writer runs."""
+        horizon = time.time() - grace.total_seconds()
+        needed, state = set(self.folders), self._state
+        while state["version"] > 1 and state["committed_at"] > horizon:
+            state = json.loads(self._root.read_text(_version_file(state["version"] - 1)))
+            needed.update(state["folders"])
+        dated = set(self._root.names("write=*/*=*"))
+        found = dated | set(self._root.names("write=*")).difference(folder.partition("/")[0] for folder in dated)
+        return [f"{self.path}/{folder}" for folder in sorted(found - needed) if folder < _write_prefix(horizon)]
+
+    def _latest_state(self) -> dict[str, Any]:
+        latest = self._root.last_name("_version-*.json")
+        return json.loads(self._root.read_text(latest)) if latest else {"version": 0, "folders": [], "notes": {}}
 
     def _read(self, folders: list[str]) -> DataFrame:
         if self.schema is None:
             raise MissingTableError(f"No table has been written at {self.path}.")
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(self.schema)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{_write_prefix(self.version + 1)}-{uuid4().hex[:12]}"
+        folder = f"{_write_prefix(time.time())}-{uuid4().hex[:12]}"
         self._save(rows.to(self.schema), f"{self.path}/{folder}")
         return self._folders_of(folder)
 
@@ -111,14 +127,20 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         return self._root.names(write)
 
-    def _commit(self, folders: list[str], notes: Notes | None) -> None:
-        version, notes = self.version + 1, self.notes | (notes or {})
-        state = {"version": version, "folders": folders, "notes": notes, "schema": self.schema.jsonValue()}
+    def _commit(self, added: list[str], removed: list[str], notes: Notes) -> None:
+        state = {
+            "version": self.version + 1,
+            "committed_at": time.time(),
+            "folders": sorted(set(self.folders).difference(removed).union(added)),
+            "notes": self.notes | notes,
+            "schema": self.schema.jsonValue(),
+        }
+        text = json.dumps(state)
         try:
-            self._root.create_text(f"_version-{version:010d}.json", json.dumps(state))
+            self._root.create_text(_version_file(state["version"]), text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job.") from error
-        self.version, self.folders, self.notes = version, folders, notes
+        self._state = json.loads(text)
 
 
 class DatedTable(Table):
@@ -137,20 +159,21 @@ class DatedTable(Table):
         return sorted({day for day in map(_date_of_folder, self.folders) if day and first <= day <= last})
 
     def read_dates(self, dates: Iterable[date | None]) -> DataFrame:
-        wanted = set(dates)
-        return self._read([folder for folder in self.folders if _date_of_folder(folder) in wanted])
+        return self._read(self._folders_on(dates))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored."""
         added = self._write(rows)
-        self._commit(self.folders + added, notes)
+        self._commit(added, [], notes or {})
         return self._read(added)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date | None], notes: Notes | None = None) -> None:
         """Drop all rows of the given dates and add `rows`, in one step."""
-        dropped = set(dates)
-        kept = [folder for folder in self.folders if _date_of_folder(folder) not in dropped]
-        self._commit(kept + self._write(rows), notes)
+        self._commit(self._write(rows), self._folders_on(dates), notes or {})
+
+    def _folders_on(self, dates: Iterable[date | None]) -> list[str]:
+        wanted = set(dates)
+        return [folder for folder in self.folders if _date_of_folder(folder) in wanted]
 
     def _save(self, rows: DataFrame, path: str) -> None:
         dated = rows.withColumn(self.date_column, date_of(self.dated_by))
@@ -161,13 +184,55 @@ class DatedTable(Table):
         return self._root.names(f"{write}/{self.date_column}=*")
 
 
+class LogTable(DatedTable):
+    """Raw rows by collection date, each with its `LOAD_NUMBER`.
+
+    The collector may append while a refresh moves other rows out; only changes to the same rows or the same
+    notes conflict.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, raw_schema: StructType):
+        schema = StructType([*raw_schema, StructField(LOAD_NUMBER, LONG)])
+        super().__init__(spark, path, schema, "collected_date", "collected_at")
+
+    @property
+    def last_load(self) -> int:
+        return self.notes.get("last_load", 0)
+
+    def append_load(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Add raw rows as the next load, repeats and all, and return them as stored."""
+        load = self.last_load + 1
+        return self.append(rows.withColumn(LOAD_NUMBER, F.lit(load)), {"last_load": load, **(notes or {})})
+
+    def _commit(self, added: list[str], removed: list[str], notes: Notes) -> None:
+        try:
+            super()._commit(added, removed, notes)
+        except ConcurrentWriteError:
+            latest = self._latest_state()
+            same_notes = all(latest["notes"].get(key) == self.notes.get(key) for key in notes)
+            if not (same_notes and set(removed) <= set(latest["folders"])):
+                raise
+            self._state = latest
+            self._commit(added, removed, notes)
+
+
+def tables_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables that lie directly below a folder."""
+    first_versions = Folder(spark, folder).names(f"*/{_version_file(1)}")
+    return [Table(spark, f"{folder}/{name.partition('/')[0]}") for name in first_versions]
+
+
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     """The dates that occur in a column. Their number depends on the calendar, not on the number of rows."""
     return {row[0] for row in rows.select(date_of(column)).distinct().collect()}
 
 
-def _write_prefix(version: int) -> str:
-    return f"write=v{version:010d}"
+def _version_file(version: int) -> str:
+    return f"_version-{version:010d}.json"
+
+
+def _write_prefix(seconds: float) -> str:
+    return f"write=t{int(seconds * 1000):015d}"
 
 
 def _date_of_folder(folder: str) -> date | None:
