@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stopclock import RawLogs, schemas
+from stopclock import BUS, RawLogs, schemas
 from stopclock.plans.definitions import sql_definition
+from stopclock.sources.feeds import FEED_KEYS
 from stopclock.sources.files import Folder
 
 MONDAY = "2024-01-08"
@@ -54,13 +55,8 @@ def bus(due: str | datetime, made: str | None = None, seen: str | datetime | Non
 
 def bus_payload(*rows: dict) -> str:
     """The bus feed's response that holds the given raw rows."""
-    keys = {"vid": "vehicle_id", "rt": "route", "rtdir": "route_direction", "stpid": "stop_id", "dly": "is_delayed"}
-    times = {"prdtm": "predicted_arrival", "tmstmp": "prediction_made_at"}
-    elements = [
-        {key: row[name] for key, name in keys.items()} | {k: f"{row[name]:%Y%m%d %H:%M}" for k, name in times.items()}
-        for row in rows
-    ]
-    return json.dumps({"bustime-response": {"prd": elements}})
+    elements = [{key: row[name] for name, key in FEED_KEYS[BUS].items()} for row in rows]
+    return json.dumps({"bustime-response": {"prd": elements}}, default=lambda time: f"{time:%Y%m%d %H:%M}")
 
 
 def zipped(members: dict[str, str | bytes]) -> bytes:
