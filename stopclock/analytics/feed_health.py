@@ -10,6 +10,7 @@ from stopclock.operators import staging, visits
 from stopclock.operators.quantiles import exact_median
 from stopclock.operators.relational import first_per_key, null_safe_join, union_all
 from stopclock.operators.sequences import with_running
+from stopclock.sources.scratch import materialize
 
 # One poll is due in every slot of the clock.
 SLOT = 10 * clock.MINUTE
@@ -128,7 +129,7 @@ def vanished_arrivals(arrivals: DataFrame, logs: RawLogs, margin: int = 5 * cloc
     That poll must lie at least `margin` after the last sighting and as long before the predicted arrival.
     """
     shown = ["mode", "vehicle", "stop_id", "predicted_arrival", "route", "destination"]
-    suspects = (
+    suspects = materialize(
         arrivals.dropna(subset=["vehicle", "stop_id"])
         .where(clock.elapsed("collected_at", "predicted_arrival") >= 2 * margin)
         .select(*shown, F.col("collected_at").alias("last_seen_at"))

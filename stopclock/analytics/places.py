@@ -8,6 +8,7 @@ from stopclock.functions import clock, geo
 from stopclock.modes import BUS, TRAIN, Mode
 from stopclock.operators.graphs import connected_components
 from stopclock.operators.proximity import pairs_within, spanning_links
+from stopclock.operators.relational import spread
 from stopclock.operators.sequences import as_of_join
 from stopclock.sources.scratch import materialize
 
@@ -60,7 +61,8 @@ def transfer_waits(arrivals: DataFrame, stops: DataFrame, miles: float = WALKING
         return points.select(F.col("stop_id").alias(f"{mode.name}_stop_id"), "point")
 
     soonest, latest = TRANSFER_WINDOW
-    riders = times(TRAIN).join(pairs_within(served(TRAIN), served(BUS), miles), "train_stop_id")
+    trains = spread(times(TRAIN), "train_stop_id", "predicted_arrival")
+    riders = trains.join(pairs_within(served(TRAIN), served(BUS), miles), "train_stop_id")
     ready_at = clock.shifted("predicted_arrival", soonest)
     buses = times(BUS).drop("count")
     waited = as_of_join(riders, buses, ["bus_stop_id"], ready_at, "predicted_arrival", ahead=latest - soonest)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions import clock, parsing
 from stopclock.operators.headways import is_headway
-from stopclock.operators.relational import union_all
+from stopclock.operators.relational import spread, union_all
 from stopclock.schemas import WEEKDAY_COLUMNS
 from stopclock.sources.dataset import Timetable
 
@@ -87,7 +87,8 @@ def daily_calls(timetable: Timetable, *trip_columns: str) -> DataFrame:
 def on_dates(calls: DataFrame, dates: DataFrame) -> DataFrame:
     """Repeat daily calls on their services' dates, adding `service_date` and `scheduled_at`."""
     scheduled_at = clock.shifted(clock.midnight("service_date"), F.col("seconds") * clock.SECOND)
-    return calls.join(dates, "service_id").withColumn("scheduled_at", scheduled_at)
+    repeated = spread(calls, "trip_id", "stop_id", "seconds").join(dates, "service_id")
+    return repeated.withColumn("scheduled_at", scheduled_at)
 
 
 def dated_timetable(timetable: Timetable, first: date, last: date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.arithmetic import whole_quotient
 from stopclock.operators.relational import null_safe_join
+from stopclock.sources.scratch import materialize
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
@@ -18,7 +19,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: in
     binned = rows.dropna(subset=[value]).withColumn("_bin", whole_quotient(value, bin_width))
     bins = binned.groupBy(*keys, "_bin").count()
     whole = {"_total": F.sum("count").over(Window.partitionBy(*keys)), "_below": F.lit(0)}
-    middle_bins = _middle(bins.withColumns(whole), keys, "_bin").drop("count")
+    middle_bins = materialize(_middle(bins.withColumns(whole), keys, "_bin").drop("count"))
     inside = null_safe_join(binned, middle_bins, [*keys, "_bin"])
     values = inside.groupBy(*keys, "_bin", "_total", "_below", value).count()
     middle_values = _middle(values, [*keys, "_bin"], value)

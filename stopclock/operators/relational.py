@@ -34,6 +34,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Left to itself, Spark would size their tasks by the input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the target rows whose key occurs in the delta, and add the whole delta."""
     return null_safe_join(target, delta.select(*keys), keys, "left_anti").unionByName(delta)

@@ -67,19 +67,14 @@ def as_of_join(
         .withColumn("_block", _blocks(at - (ahead or 0), at + (back or 0), length))
     )
 
-    def last_passed(direction: Column, tolerance: int) -> Column:
-        sweep = Window.partitionBy("_block", *keys).orderBy(direction, F.desc_nulls_last("_event"))
-        so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        passed_at = F.last(F.when(F.col("_event").isNotNull(), at), ignorenulls=True).over(so_far)
-        return F.when(F.abs(at - passed_at) <= tolerance, F.last("_event", ignorenulls=True).over(so_far))
-
-    found = {}
-    if back is not None:
-        found["earlier"] = last_passed(at.asc(), back)
-    if ahead is not None:
-        found["later"] = last_passed(at.desc(), ahead)
-    swept = union_all([probes, candidates]).withColumns(found)
-    return swept.where(F.col("_event").isNull()).drop("_at", "_block", "_event")
+    sweeps, in_reach = {}, {}
+    for name, direction, reach in (("earlier", at.asc(), back), ("later", at.desc(), ahead)):
+        if reach is not None:
+            sweep = Window.partitionBy("_block", *keys).orderBy(direction, F.desc_nulls_last("_event"))
+            sweeps[name] = F.last("_event", ignorenulls=True).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
+            in_reach[name] = F.when(F.abs(clock.micros(F.col(name)[event_time]) - at) <= reach, F.col(name))
+    swept = union_all([probes, candidates]).withColumns(sweeps).where(F.col("_event").isNull())
+    return swept.withColumns(in_reach).drop("_at", "_block", "_event")
 
 
 def with_running(

@@ -86,7 +86,7 @@ def trip_schedule_matching(spark: SparkSession, folder: str) -> DataFrame:
 
 def outage_arrival_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """The arrivals that outages and failed polls hid, each with the inflated gap that it breaks up."""
-    arrivals = inputs.stored_arrivals(spark, folder, "route", "destination", "stop_name")
+    arrivals = inputs.stored_arrivals(spark, folder, "route", "destination", "stop_name", "collected_at")
     return outages.with_gaps(materialize(_missed_arrivals(spark, folder, arrivals)), arrivals)
 
 

@@ -13,6 +13,10 @@ Result = TypeVar("Result")
 TUNING = {
     # The logs compress to a few bytes a row, so a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "128k",
+    # For the same reason, judging by file size alone would have Spark broadcast millions of rows.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Split a hot key's share of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
