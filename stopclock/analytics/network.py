@@ -14,7 +14,7 @@ from stopclock.analytics.places import complex_members
 from stopclock.analytics.timetable import daily_calls, running_dates, trip_stops
 from stopclock.functions import clock
 from stopclock.operators.pagerank import pagerank
-from stopclock.operators.relational import union_all
+from stopclock.operators.relational import lookup, union_all
 from stopclock.operators.sequences import with_position
 from stopclock.session import run_together
 from stopclock.sources.dataset import Timetable
@@ -38,9 +38,10 @@ def fewest_rides(timetable: Timetable, origin: str) -> DataFrame:
         frontier = reached.where(F.col("rides") == rides)
         if frontier.isEmpty():
             return complexes.join(reached, "complex_id", "left").select("stop_id", "rides")
-        boardable = passes.join(frontier, "complex_id")
-        boarded = boardable.groupBy("trip_id", "rides").agg(F.min("first_call").alias("boarded"))
-        further = passes.join(boarded, "trip_id").where("last_call > boarded").selectExpr("complex_id", "rides + 1")
+        boardable = passes.join(frontier, "complex_id", "left_semi")
+        boarded = boardable.groupBy("trip_id").agg(F.min("first_call").alias("boarded"))
+        onward = lookup(passes, boarded, ["trip_id"]).where("last_call > boarded")
+        further = onward.select("complex_id", F.lit(rides + 1))
         reached = materialize(reached.union(further).groupBy("complex_id").agg(F.min("rides").alias("rides")))
 
 
@@ -103,14 +104,14 @@ def _ride(frontier: DataFrame, calls: DataFrame) -> DataFrame:
     useful = boardings.withColumn("best_before", F.min("boarded_at").over(earlier)).where(
         "best_before IS NULL OR boarded_at < best_before"
     )
-    onward = calls.join(useful, "trip_id").where("stop_sequence > boarded AND seconds >= boarded_at")
+    onward = lookup(calls, useful, ["trip_id"]).where("stop_sequence > boarded AND seconds >= boarded_at")
     return onward.groupBy("stop_id").agg(F.min("seconds").alias("at"))
 
 
 def _improve(best: DataFrame, arrived: DataFrame, complexes: DataFrame) -> DataFrame:
     """Merge new arrivals, and the walks on from them, into the best times, and flag what `improved`."""
     on_foot = arrived.join(complexes, "stop_id").groupBy("complex_id").agg((F.min("at") + WALK_SECONDS).alias("at"))
-    walked = complexes.join(on_foot, "complex_id").select("stop_id", "at")
+    walked = lookup(complexes, on_foot, ["complex_id"]).select("stop_id", "at")
     options = union_all([best.selectExpr("stop_id", "at", "at AS before"), arrived, walked])
     improved = ~F.min("at").eqNullSafe(F.min("before"))
     return materialize(options.groupBy("stop_id").agg(F.min("at").alias("at"), improved.alias("improved")))

@@ -8,7 +8,7 @@ from stopclock.functions import clock, geo
 from stopclock.modes import BUS, TRAIN, Mode
 from stopclock.operators.graphs import connected_components
 from stopclock.operators.proximity import pairs_within, spanning_links
-from stopclock.operators.relational import spread
+from stopclock.operators.relational import lookup, spread
 from stopclock.operators.sequences import as_of_join
 from stopclock.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def stop_complexes(stops: DataFrame, miles: float = SHORT_WALK_MILES) -> DataFra
     """Every stop with its transfer complex and the number of stops in that."""
     members = complex_members(stops, miles)
     sizes = members.groupBy("complex_id").agg(F.count("*").alias("complex_size"))
-    return members.join(sizes, "complex_id").select("stop_id", "complex_id", "complex_size")
+    return lookup(members, sizes, ["complex_id"]).select("stop_id", "complex_id", "complex_size")
 
 
 def transfer_waits(arrivals: DataFrame, stops: DataFrame, miles: float = WALKING_MILES) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stopclock.analytics.regularity import day_type
 from stopclock.functions import clock
 from stopclock.models.holdout import Holdout, area_under_roc, compare
-from stopclock.operators.relational import union_all
+from stopclock.operators.relational import lookup, union_all
 from stopclock.sources.scratch import materialize
 
 # Other arrivals are evidence only if they were both due and collected at least this long before.
@@ -93,7 +93,7 @@ def with_evidence(coming: DataFrame, past: DataFrame) -> DataFrame:
             .groupBy("period", *keys)
             .agg((F.sum("delayed") / (F.sum("seen") + 1)).alias(name))
         )
-        rows = rows.join(shares, ["period", *keys], "left")
+        rows = lookup(rows, shares, ["period", *keys], "left")
     return rows.fillna(0.0, list(RECENT))
 
 

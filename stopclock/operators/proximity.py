@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions import geo
-from stopclock.operators.relational import union_all
+from stopclock.operators.relational import lookup, union_all
 from stopclock.sources.scratch import materialize
 
 # Two cells are compared point by point if that takes no more comparisons than this; otherwise they are split.
@@ -40,7 +40,7 @@ def spanning_links(points: DataFrame, miles: float, direct_comparisons: int = DI
     side = geo.chord(miles) / 2
     placed = points.withColumn("cell", _cell(side))
     anchors = placed.groupBy("cell").agg(F.min("node").alias("anchor"))
-    anchored = materialize(placed.join(anchors, "cell"))
+    anchored = materialize(lookup(placed, anchors, ["cell"]))
     links = [anchored.select(F.col("node").alias("a"), F.col("anchor").alias("b"))]
     spots = anchored.select("anchor", "point").distinct()
 

@@ -19,6 +19,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have very many, to something that was just computed per key.
+
+    Spark splits a hot key's share of a join only if both sides come straight from a shuffle. `per_key` is
+    already partitioned by the key and would skip its shuffle, so it is dealt out afresh.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys), how)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of every key, numbered in a `position` column.
 
