@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.jobs import marts, publish, refresh, retention, timetables
+from stopclock.jobs import marts, publish, refresh, retention, summaries, timetables
 from stopclock.operators import dashboard, quality
 from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope
 from stopclock.plans import named_queries
@@ -16,7 +16,13 @@ from stopclock.sources import gtfs
 from stopclock.sources.dataset import Dataset
 from stopclock.sources.store import Store
 from stopclock.sources.tables import MissingTableError
-from stopclock.streaming import collector, worker
+from stopclock.streaming import collector, monitoring, worker
+
+MONITORS = {
+    "delay_alerts": monitoring.stream_delay_alerts,
+    "vehicle_status": monitoring.stream_vehicle_status,
+    "closed_visits": monitoring.stream_closed_visits,
+}
 
 Arguments = argparse.Namespace
 # A command returns False if it ran but did not succeed.
@@ -37,15 +43,31 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _collect(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest newly landed responses into the raw logs."""
-    landing = Dataset(spark, arguments.landing, arguments.files_per_batch)
-    scope = Scope(landing.table("tracked_stops"), arguments.train_routes)
-    run = worker.run_worker if arguments.live_marts else collector.collect
-    _print_counts(run(landing, _store(spark, arguments), scope, arguments.every), "inserted")
+    landing, scope = _landing(spark, arguments)
+    _print_counts(collector.collect(landing, _store(spark, arguments), scope, arguments.every), "inserted")
+
+
+def _worker(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest newly landed responses, and update, check and export the marts after each batch."""
+    landing, scope = _landing(spark, arguments)
+    inserted = worker.run_worker(landing, _store(spark, arguments), scope, arguments.every, arguments.quarantine)
+    _print_counts(inserted, "inserted")
+
+
+def _monitor(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep a live table current from the landed responses."""
+    predictions = collector.prediction_streams(*_landing(spark, arguments))
+    MONITORS[arguments.table](predictions, _store(spark, arguments), arguments.every)
+
+
+def _import_logs(spark: SparkSession, arguments: Arguments) -> None:
+    """Add existing raw tables to the store's logs. Importing them twice adds them twice."""
+    collector.import_logs(_store(spark, arguments), Dataset(spark, arguments.tables).raw_logs())
 
 
 def _load_timetables(spark: SparkSession, arguments: Arguments) -> None:
-    """Load GTFS zip files, laid out as <archives>/<feed name>/*.zip."""
-    archives = gtfs.read_archive_folder(spark, arguments.archives)
+    """Load GTFS zip files, laid out as <zips>/<feed name>/*.zip."""
+    archives = gtfs.read_archive_folder(spark, arguments.zips)
     _print_counts(timetables.load_timetables(_store(spark, arguments), archives), "loaded")
 
 
@@ -58,11 +80,22 @@ def _build(spark: SparkSession, arguments: Arguments) -> bool:
 def _refresh(spark: SparkSession, arguments: Arguments) -> bool:
     """Quarantine bad rows, update the marts, check, export, archive and trim."""
     store = _store(spark, arguments)
-    report = refresh.refresh(store, arguments.as_of, arguments.retention_days, not arguments.no_quarantine)
+    report = refresh.refresh(store, arguments.as_of, arguments.retention_days, arguments.quarantine)
     _print_counts(report.quarantined_rows, "quarantined")
-    for table, outcome in report.retention.items():
-        print(f"{table}: {outcome.error or f'{outcome.archived_rows} rows archived, {outcome.deleted_rows} trimmed'}")
-    return _report(store, report.verdict) and report.succeeded
+    return _report(store, report.verdict) and _report_retention(report.retention)
+
+
+def _trim(spark: SparkSession, arguments: Arguments) -> bool:
+    """Archive the expired raw rows and remove them from the logs."""
+    cutoff = retention.retention_cutoff(arguments.as_of, arguments.retention_days)
+    return _report_retention(retention.archive_and_trim(_store(spark, arguments), cutoff))
+
+
+def _summarize(spark: SparkSession, arguments: Arguments) -> None:
+    """Update the daily headway histograms and fleet sketches."""
+    store = _store(spark, arguments)
+    summaries.update_headway_summaries(store, store.mart("headways").read())
+    summaries.update_fleet_summaries(store, store.raw_logs())
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -109,6 +142,12 @@ def _store(spark: SparkSession, arguments: Arguments) -> Store:
     return Store(spark, arguments.store, arguments.exports, arguments.archive)
 
 
+def _landing(spark: SparkSession, arguments: Arguments) -> tuple[Dataset, Scope]:
+    landing = Dataset(spark, arguments.landing, arguments.files_per_batch)
+    places = spark.read.csv(arguments.places, header=True) if arguments.places else landing.table("tracked_stops")
+    return landing, Scope(places, arguments.train_routes)
+
+
 def _print_counts(counts: dict[str, int], what: str) -> None:
     for table, count in counts.items():
         print(f"{table}: {count} rows {what}")
@@ -121,6 +160,13 @@ def _report(store: Store, verdict: publish.Verdict) -> bool:
     return verdict.passed
 
 
+def _report_retention(outcomes: dict[str, retention.Retention]) -> bool:
+    for table, outcome in outcomes.items():
+        moved = f"{outcome.archived_rows} rows archived, {outcome.deleted_rows} trimmed"
+        print(f"{table}: {outcome.error or moved}")
+    return not any(outcome.error for outcome in outcomes.values())
+
+
 def _emit(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
@@ -128,47 +174,68 @@ def _emit(rows: DataFrame, arguments: Arguments) -> None:
         rows.show(arguments.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_store = argparse.ArgumentParser(add_help=False)
-    on_store.add_argument("--store", required=True, help="root folder of the store")
-    on_store.add_argument("--exports", help="export folder, if it is not within the store")
-    on_store.add_argument("--archive", help="archive folder, if it is not within the store")
-    with_output = argparse.ArgumentParser(add_help=False)
-    with_output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    with_output.add_argument("--rows", type=int, default=200, help="rows to print otherwise")
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("store", "landing", "expiry", "output")}
+
+    option = groups["store"].add_argument
+    option("--store", required=True, help="root folder of the store")
+    option("--exports", help="export folder, if it is not within the store")
+    option("--archive", help="archive folder, if it is not within the store")
+
+    option = groups["landing"].add_argument
+    option("--landing", required=True, help="folder with the two tables of landed responses")
+    option("--places", help="CSV file with mode and place_id; by default the landing folder's tracked_stops")
+    option("--train-routes", nargs="*", default=TRACKED_TRAIN_ROUTES, help="routes to keep; none keeps all")
+    option("--every", type=int, nargs="?", const=collector.POLL_SECONDS, metavar="SECONDS", help="keep running")
+    option("--files-per-batch", type=int, help="most files of a feed to take in one batch")
+
+    option = groups["expiry"].add_argument
+    option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the operator's wall-clock time")
+    option("--retention-days", type=int, default=retention.RETENTION_DAYS)
 
+    option = groups["output"].add_argument
+    option("--output", help="new folder to write the whole result to, as Parquet")
+    option("--rows", type=int, default=200, help="rows to print otherwise")
+    return groups
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stopclock", description="Transit reliability analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    shared = _shared_options()
 
-    def command(name: str, run: Command, shared: argparse.ArgumentParser) -> Callable:
-        own = commands.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Command, *groups: str) -> Callable:
+        parents = [shared[group] for group in groups]
+        own = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         return own.add_argument
 
-    option = command("collect", _collect, on_store)
-    option("--landing", required=True, help="folder with the two response tables and tracked_stops")
-    option("--train-routes", nargs="*", default=TRACKED_TRAIN_ROUTES, help="routes to keep; none keeps all")
-    option("--every", type=int, nargs="?", const=collector.POLL_SECONDS, metavar="SECONDS", help="keep running")
-    option("--files-per-batch", type=int, help="most files of a feed to take in one batch")
-    option("--live-marts", action="store_true", help="update, check and export the marts after each batch")
+    command("collect", _collect, "store", "landing")
+    for option in (command("refresh", _refresh, "store", "expiry"), command("worker", _worker, "store", "landing")):
+        option("--no-quarantine", dest="quarantine", action="store_false", help="let bad rows block the export")
+    command("trim", _trim, "store", "expiry")
+    command("summarize", _summarize, "store")
+    command("build", _build, "store")
+    command("publish", _publish, "store")
+    command("status", _status, "store")
 
-    command("load-timetables", _load_timetables, on_store)("--archives", required=True)
-    command("build", _build, on_store)
+    option = command("monitor", _monitor, "store", "landing")
+    option("table", choices=MONITORS)
 
-    option = command("refresh", _refresh, on_store)
-    option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the operator's wall-clock time")
-    option("--retention-days", type=int, default=retention.RETENTION_DAYS)
-    option("--no-quarantine", action="store_true", help="let bad rows block the export")
+    option = command("import-logs", _import_logs, "store")
+    option("--tables", required=True, help="folder with the two raw tables")
+
+    option = command("load-timetables", _load_timetables, "store")
+    option("--zips", required=True, help="folder with a subfolder of zip files per feed")
 
-    option = command("backfill", _backfill, on_store)
+    option = command("backfill", _backfill, "store")
     option("first", type=date.fromisoformat)
     option("last", type=date.fromisoformat)
 
-    command("publish", _publish, on_store)
-    command("status", _status, on_store)
-    command("superseded", _superseded, on_store)("--grace-hours", type=float, default=24)
+    option = command("superseded", _superseded, "store")
+    option("--grace-hours", type=float, default=24, help="the longest that any reader or writer runs")
 
-    option = command("dashboard", _dashboard, with_output)
+    option = command("dashboard", _dashboard, "output")
     for name in ("--marts", "--mode", "--route", "--destination", "--stop"):
         option(name, required=True)
     option("--window", choices=dashboard.TIME_WINDOWS, default="all_time")
@@ -177,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--trend-days", type=int, nargs="*", default=(), help="days of the week, Sunday being 0")
     option("--trend-hours", type=int, nargs=2, default=(0, 23), metavar=("FIRST", "LAST"))
 
-    option = command("query", _query, with_output)
+    option = command("query", _query, "output")
     option("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     option("--tables", required=True, help="folder of input tables")
     return parser

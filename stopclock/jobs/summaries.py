@@ -1,6 +1,8 @@
-"""Keeping the daily summaries in the store."""
+"""Keeping the daily summaries in the store.
 
-from datetime import date
+Like the headway mart, each table is recomputed from the day before its latest date on, so older summaries
+outlive the rows that they came from.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +10,26 @@ from pyspark.sql.types import StructType
 
 from stopclock.analytics import summaries
 from stopclock.modes import RawLogs
+from stopclock.operators.headways import lookback_start
 from stopclock.sources.store import Store
 from stopclock.sources.tables import DatedTable
 
 
-def update_headway_summaries(store: Store, headways: DataFrame, since: date | None = None) -> DataFrame:
-    """Store the daily headway histograms, all of them or those from a date on, and return the whole table."""
-    histograms = summaries.headway_summaries(headways)
-    return _update(store, "headway_summaries", summaries.HEADWAY_SUMMARIES, histograms, since)
+def update_headway_summaries(store: Store, headways: DataFrame) -> DataFrame:
+    """Bring the daily headway histograms up to date, and return all that are stored."""
+    return _update(store, "headway_summaries", summaries.HEADWAY_SUMMARIES, summaries.headway_summaries(headways))
 
 
-def update_fleet_summaries(store: Store, logs: RawLogs, since: date | None = None) -> DataFrame:
-    """Store the daily fleet sketches, all of them or those from a date on, and return the whole table."""
-    return _update(store, "fleet_summaries", summaries.FLEET_SUMMARIES, summaries.fleet_summaries(logs), since)
+def update_fleet_summaries(store: Store, logs: RawLogs) -> DataFrame:
+    """Bring the daily sketches of vehicles and stops up to date, and return all that are stored."""
+    return _update(store, "fleet_summaries", summaries.FLEET_SUMMARIES, summaries.fleet_summaries(logs))
 
 
-def _update(store: Store, name: str, schema: StructType, rows: DataFrame, since: date | None) -> DataFrame:
+def _update(store: Store, name: str, schema: StructType, rows: DataFrame) -> DataFrame:
     table = DatedTable(store.spark, f"{store.mart_root}/{name}", schema, "collected_date", "collected_date")
-    if since is None:
-        table.replace(rows)
+    if table.dates():
+        start = lookback_start(table.dates()[-1])
+        table.replace_dates(rows.where(F.col("collected_date") >= start), table.dates(start))
     else:
-        table.replace_dates(rows.where(F.col("collected_date") >= since), table.dates(since))
+        table.replace(rows)
     return table.read()

@@ -1,5 +1,6 @@
 """Loading the timetable archives of many operators into six shared tables."""
 
+import logging
 import re
 from collections.abc import Iterable
 from functools import partial
@@ -16,6 +17,8 @@ from stopclock.sources.dataset import Timetable
 from stopclock.sources.scratch import materialize
 from stopclock.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 # Records which archive each feed's rows of each table came from.
 ORIGINS = "gtfs_origins"
 _ORIGIN = ["feed_name", "member", "archive_id", "fetched_at"]
@@ -39,23 +42,18 @@ def load_timetables(store: Store, archives: DataFrame) -> dict[str, int]:
     names = fresh.select("member", F.explode_outer("header").alias("name"))
     headers = dict(names.groupBy("member").agg(F.collect_set("name")).collect())
     loads = [partial(_load_member, store, member, unpacked, fresh, headers.get(member)) for member in gtfs.MEMBERS]
-    counts = run_together(store.spark, loads)
+    loaded = dict(zip(map(gtfs.table_name, gtfs.MEMBERS), run_together(store.spark, loads), strict=True))
     if headers:
         origins.replace(newest.select(*_ORIGIN))
     stored_scheduled_arrivals(store).createOrReplaceTempView("gtfs_scheduled_arrivals")
-    return dict(zip(map(gtfs.table_name, gtfs.MEMBERS), counts, strict=True))
+    logger.info("Rows loaded: %s", loaded)
+    return loaded
 
 
 def stored_timetable(store: Store, feed_name: str | None = None) -> Timetable:
-    """The loaded tables of one feed or of all. A standard column that no file had is null."""
-
-    def read(name: str) -> DataFrame:
-        rows = store.timetable(name).read()
-        missing = [column for column in schemas.INPUTS[name].names if column not in rows.columns]
-        complete = rows.withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
-        return complete if feed_name is None else complete.where(F.col("feed_name") == feed_name)
-
-    return Timetable(*(read(f"gtfs_{name}") for name in Timetable._fields))
+    """The loaded tables of one feed or of all."""
+    wanted = F.lit(True) if feed_name is None else F.col("feed_name") == feed_name
+    return Timetable.of(lambda name: store.timetable(name).read().where(wanted))
 
 
 def stored_scheduled_arrivals(store: Store) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions import clock, labels
+from stopclock.functions import labels
 from stopclock.functions.arithmetic import rounded_ratio, rounded_ratio_half_even, tenths
 from stopclock.operators.relational import nulls_last, union_all
 

@@ -1,7 +1,6 @@
 """What the named queries start from."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +8,10 @@ from stopclock.modes import RawLogs
 from stopclock.operators import staging, visits
 from stopclock.operators.headways import headways_of
 from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope
-from stopclock.session import run_together
 from stopclock.sources.dataset import Dataset, Timetable
 from stopclock.sources.scratch import materialize, scratch_path
 from stopclock.sources.store import Store
+from stopclock.streaming.collector import import_logs
 
 # The moment that queries take for "now" unless they are given another.
 AS_OF = datetime(2024, 3, 12, 8)
@@ -54,5 +53,5 @@ def empty_store(spark: SparkSession) -> Store:
 def loaded_store(spark: SparkSession, folder: str) -> Store:
     """A new store whose raw logs hold all rows of the folder's two raw tables."""
     store = empty_store(spark)
-    run_together(spark, [partial(store.raw(mode).append_load, raw) for mode, raw in logs(spark, folder).items()])
+    import_logs(store, logs(spark, folder))
     return store

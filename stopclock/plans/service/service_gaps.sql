@@ -2,7 +2,9 @@
 WITH gap_slots AS (
     SELECT mode, route, stop_id, destination, previous_arrival AS gap_start, predicted_arrival AS gap_end,
         gap_minutes,
-        unnest(range(ceil(epoch(previous_arrival) / 600)::BIGINT, floor(epoch(predicted_arrival) / 600)::BIGINT)) AS slot
+        unnest(range(
+            ceil(epoch(previous_arrival) / 600)::BIGINT, floor(epoch(predicted_arrival) / 600)::BIGINT
+        )) AS slot
     FROM arrival_gaps
     WHERE gap_minutes > 120
 )

@@ -1,9 +1,13 @@
 """A folder of input tables, read with their declared schemas."""
 
+from __future__ import annotations
+
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.modes import RawLogs
@@ -20,6 +24,17 @@ class Timetable(NamedTuple):
     calendar: DataFrame
     calendar_dates: DataFrame
 
+    @classmethod
+    def of(cls, read: Callable[[str], DataFrame]) -> Timetable:
+        """Read each table by its name, such as `gtfs_stops`. A standard column that it lacks is null."""
+
+        def complete(name: str) -> DataFrame:
+            rows = read(name)
+            missing = [column for column in schemas.INPUTS[name].names if column not in rows.columns]
+            return rows.withColumns(dict.fromkeys(missing, F.lit(None).cast("string"))) if missing else rows
+
+        return cls(*(complete(f"gtfs_{field}") for field in cls._fields))
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -55,4 +70,4 @@ class Dataset:
         return RawLogs.of(lambda mode: self.stream(mode.raw_table))
 
     def timetable(self) -> Timetable:
-        return Timetable(*(self.table(f"gtfs_{name}") for name in Timetable._fields))
+        return Timetable.of(self.table)

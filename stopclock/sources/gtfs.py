@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from stopclock.schemas import LONG, TEXT, TIME, schema
+from stopclock.schemas import INPUTS, LONG, TEXT, TIME, schema
 from stopclock.sources import unzip
+from stopclock.sources.dataset import Timetable
+from stopclock.sources.files import Folder
 from stopclock.sources.unzip import MEMBERS, QUOTED_FIELD, RECORD
 
 # The module travels with the tasks, so executors need no installed copy of this package.
@@ -40,9 +42,16 @@ def table_name(member: str) -> str:
     return f"gtfs_{member.removesuffix('.txt')}"
 
 
-def read_text_file(spark: SparkSession, path: str) -> DataFrame:
-    """One unzipped timetable file, with every header column as text."""
-    return spark.read.csv(path, header=True, escape='"', multiLine=True)
+def read_text_folder(spark: SparkSession, folder: str) -> Timetable:
+    """One unzipped feed, with every header column as text. A missing file gives an empty table."""
+    files = {table_name(member): f"{folder}/{member}" for member in Folder(spark, folder).names("*.txt")}
+
+    def read(name: str) -> DataFrame:
+        if name not in files:
+            return spark.createDataFrame([], INPUTS[name])
+        return spark.read.csv(files[name], header=True, escape='"', multiLine=True)
+
+    return Timetable.of(read)
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:

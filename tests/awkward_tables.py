@@ -28,7 +28,7 @@ LOGGED_AROUND = [
 LANDED_AROUND = [datetime(2024, 3, 12, 9), datetime(2024, 3, 12, 17), datetime(2024, 3, 13)]
 
 # The last two sort differently by code point and by UTF-16 unit.
-NAMES = ["Grand Interchange"] * 6 + ["Café", "Café", " mill", None, "Ａ", "\U0001f68c"]
+NAMES = ["Grand Interchange"] * 6 + ["Caf\u00e9", "Cafe\u0301", " mill", None, "\uff21", "\U0001f68c"]
 BUS_STOPS = ["1000"] * 5 + ["2", "2", "02", "3", "", None]
 TRAIN_STOPS = ["30"] * 4 + ["31", "1000", None]
 BUS_ROUTES = ["17"] * 12 + ["8", "018", "X9", "", None]

@@ -1,35 +1,65 @@
-"""A day in the life of a small made-up deployment, through the command line."""
+"""Small made-up deployments, run through the command line."""
 
+import pytest
+
+from stopclock import BUS
 from stopclock.cli import main
-from tests.support import at, bus, bus_payload, land, zipped
+from stopclock.jobs.publish import open_mart
+from tests.support import at, bus, bus_payload, land, train, tuples, values, zipped
 
 
-def test_collect_refresh_and_look_at_a_stop(spark, tmp_path, capsys):
-    def run(*arguments, status=0) -> str:
+@pytest.fixture
+def run(spark, capsys):
+    def run_command(*arguments, status=0) -> str:
         assert main([str(argument) for argument in arguments]) == status
-        return capsys.readouterr().out.replace(" ", "")
+        return "|".join(cell.strip(" ") for cell in capsys.readouterr().out.split("|"))
+
+    return run_command
 
+
+def test_collect_refresh_and_look_at_a_stop(run, tmp_path):
     store = ("--store", tmp_path / "store", "--exports", tmp_path / "public")
     stop = ("--mode", "bus", "--route", "8", "--destination", "Northbound", "--stop", "Main")
-    assert "noheadway_statsmart" in run("dashboard", "--marts", tmp_path / "public", *stop, status=1)
+    assert "no headway_stats mart" in run("dashboard", "--marts", tmp_path / "public", *stop, status=1)
 
     land(tmp_path, "tracked_stops", [("5", "bus")])
     land(tmp_path, "bus_responses", [(1, bus_payload(bus("10:05"), bus("10:17", vehicle_id="2")), at("10:00"))])
-    assert "raw_bus_predictions:2rowsinserted" in run("collect", *store, "--landing", tmp_path)
-    assert "2rowsarchived,2trimmed" in run("refresh", *store, "--as-of", "2024-02-01T00:00")
-    assert "Allcheckspassed" in run("build", *store)
+    assert "raw_bus_predictions: 2 rows inserted" in run("collect", *store, "--landing", tmp_path)
+    assert "2 rows archived, 2 trimmed" in run("refresh", *store, "--as-of", "2024-02-01T00:00")
     assert "|archive|raw_bus_predictions|2|" in run("status", *store)
     assert "|summary|1|NULL|NULL|NULL|1|12.0|12.0|12|" in run("dashboard", "--marts", tmp_path / "public", *stop)
     assert "raw/raw_bus_predictions" in run("superseded", *store, "--grace-hours", 0)
 
 
-def test_load_timetables_from_a_folder(spark, tmp_path, capsys):
+def test_imported_logs_can_be_built_from_after_they_were_archived(spark, run, store, tmp_path):
+    land(tmp_path, "raw_train_arrivals", [train("10:05"), train("10:12", run_number="2")])
+    land(tmp_path, "raw_bus_predictions", [])
+    run("import-logs", "--store", store.root, "--tables", tmp_path)
+    assert "2 trimmed" in run("trim", "--store", store.root)
+    assert "All checks passed" in run("build", "--store", store.root)
+    assert "|headway_stats|1|1|" in run("publish", "--store", store.root)
+    run("summarize", "--store", store.root)
+    assert open_mart(spark, store.mart_root, "headway_summaries").first().histogram == {7: 1}
+
+
+def test_the_worker_sets_bad_rows_aside_and_a_monitor_follows_the_same_responses(spark, run, store, tmp_path):
+    (tmp_path / "places.csv").write_text("mode,place_id\nbus,5\n")
+    payload = bus_payload(bus("10:05"), bus("10:17", vehicle_id="2", route=None))
+    land(tmp_path, "bus_responses", [(1, payload, at("10:00"))])
+    options = ("--store", store.root, "--landing", tmp_path, "--places", tmp_path / "places.csv")
+    run("worker", *options)
+    assert values(store.export("arrival_history").read(), "vehicle_id") == ["1201"]
+    assert values(store.quarantine(BUS).read(), "vehicle_id") == ["2"]
+    run("monitor", "vehicle_status", *options)
+    assert tuples(open_mart(spark, store.mart_root, "vehicle_status"), "vehicle") == [("1201",), ("2",)]
+
+
+def test_load_timetables_from_a_folder(run, store, tmp_path):
     (tmp_path / "zips" / "metro").mkdir(parents=True)
     (tmp_path / "zips" / "metro" / "feed.zip").write_bytes(zipped({"stops.txt": "stop_id\n1\n2\n"}))
-    assert main(["load-timetables", "--store", str(tmp_path / "store"), "--archives", str(tmp_path / "zips")]) == 0
-    assert "gtfs_stops: 2 rows loaded" in capsys.readouterr().out
+    assert "gtfs_stops: 2 rows loaded" in run("load-timetables", "--store", store.root, "--zips", tmp_path / "zips")
 
 
-def test_a_named_query_can_be_written_out(spark, small_sample, tmp_path):
-    assert main(["query", "gtfs_integrity_checks", "--tables", small_sample, "--output", str(tmp_path / "out")]) == 0
+def test_a_named_query_can_be_written_out(spark, run, small_sample, tmp_path):
+    run("query", "gtfs_integrity_checks", "--tables", small_sample, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10

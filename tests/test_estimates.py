@@ -33,7 +33,7 @@ def test_fleet_counts_are_close_to_the_exact_ones(spark, awkward):
 
 def test_hotspots_stand_out_among_more_pairs_than_the_sketches_hold(spark):
     stop = "CASE WHEN id < 60000 THEN 'hub' WHEN id < 62000 THEN 'edge' WHEN id < 62999 THEN 'low' ELSE string(id) END"
-    snapshots = spark.range(200_000).selectExpr("'bus' AS mode", "'8' AS route", f"{stop} AS stop_id", "true is_delayed")
+    snapshots = spark.sql(f"SELECT 'bus' mode, '8' route, {stop} stop_id, true is_delayed FROM range(200000)")
     found = tuples(summaries.delay_hotspots(snapshots, min_share=0.01), "stop_id", "delayed_estimate", "mode_total")
     assert found == [("edge", pytest.approx(2000, abs=1000), 200_000), ("hub", pytest.approx(60000, abs=1000), 200_000)]
 

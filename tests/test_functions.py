@@ -72,4 +72,5 @@ def test_ratios_are_rounded_exactly(spark):
 def test_routes_sort_numbers_first_and_then_by_label(spark):
     ordered = ["0", "8", "018", "18", "152", "9" * 45, "", "Brn", "P", "Red", "X9"]
     routes = frame(spark, [(route,) for route in sorted(ordered)], "route string")
-    assert [row.route for row in routes.orderBy(*labels.natural_order(labels.route_label("route"))).collect()] == ordered
+    in_order = routes.orderBy(*labels.natural_order(labels.route_label("route")))
+    assert [row.route for row in in_order.collect()] == ordered

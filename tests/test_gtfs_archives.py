@@ -15,7 +15,7 @@ from stopclock.sources import gtfs
 from tests.support import frame, tuples, values, zipped
 
 TRICKY_STOPS = (
-    "﻿\r\nstop_name,stop_id,stop_lat\r\n"
+    "\ufeff\r\nstop_name,stop_id,stop_lat\r\n"
     '"Mill, ""Old""\r\nRoad",007,41.5\r\n\r\n'
     'back\\slash\\,"",  \n'
     '12" gauge,8,"\n"\n'
@@ -31,15 +31,16 @@ def damaged(content: bytes) -> bytes:
     return content[:45] + bytes([content[45] ^ 255]) + content[46:]
 
 
+JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
 MADE_UP = [
-    (5, "", datetime(2024, 1, 1), zipped({"stops.txt": TRICKY_STOPS, "trips.txt": TRIPS, "stop_times.txt": STOP_TIMES})),
-    (4, "", datetime(2024, 2, 1), zipped({"old/stops.txt": "stop_id\n1\n", "trips.txt": "route_id,trip_id,x\n17,t,\n"})),
-    (6, "", datetime(2024, 2, 1), zipped({"trips.txt": TRIPS + "t,18\nu,17\n,19\n", "routes.txt": "route_id\n"})),
-    (3, "", datetime(2024, 3, 1), damaged(zipped({"stops.txt": "stop_id\n" + "1\n" * 50}))),
-    (2, "b", datetime(2024, 1, 1), zipped({"trips.txt": TRIPS, "calendar.txt": ""})),
-    (1, "b", datetime(2024, 2, 1), zipped({"trips.txt": "trip_id\n"})),
-    (7, "b", datetime(2024, 3, 1), zipped({"trips.txt": TRIPS})[:-9]),
-    (8, "c", datetime(2024, 3, 1), None),
+    (5, "", JAN, zipped({"stops.txt": TRICKY_STOPS, "trips.txt": TRIPS, "stop_times.txt": STOP_TIMES})),
+    (4, "", FEB, zipped({"old/stops.txt": "stop_id\n1\n", "trips.txt": "route_id,trip_id,x\n17,t,\n"})),
+    (6, "", FEB, zipped({"trips.txt": TRIPS + "t,18\nu,17\n,19\n", "routes.txt": "route_id\n"})),
+    (3, "", MAR, damaged(zipped({"stops.txt": "stop_id\n" + "1\n" * 50}))),
+    (2, "b", JAN, zipped({"trips.txt": TRIPS, "calendar.txt": ""})),
+    (1, "b", FEB, zipped({"trips.txt": "trip_id\n"})),
+    (7, "b", MAR, zipped({"trips.txt": TRIPS})[:-9]),
+    (8, "c", MAR, None),
 ]
 
 
@@ -156,7 +157,8 @@ def test_archives_can_come_from_a_folder(spark, tmp_path):
     assert tuples(archive_contents(archives).dropna(), "member", "row_count") == [("trips.txt", 1)]
 
 
-def test_a_loose_file_is_read_as_text(spark, tmp_path):
-    (tmp_path / "stops.txt").write_bytes('﻿stop_id,stop_name\r\n007,"A ""B"",\nC\\"\r\n8,\r\n'.encode())
-    stops = gtfs.read_text_file(spark, str(tmp_path / "stops.txt"))
-    assert tuples(stops, "stop_id", "stop_name") == [("007", 'A "B",\nC\\'), ("8", None)]
+def test_an_unzipped_feed_is_read_as_text(spark, tmp_path):
+    (tmp_path / "stops.txt").write_bytes('\ufeffstop_id,stop_name\r\n007,"A ""B"",\nC\\"\r\n8,\r\n'.encode())
+    feed = gtfs.read_text_folder(spark, str(tmp_path))
+    assert tuples(feed.stops, "stop_id", "stop_name", "stop_lat") == [("007", 'A "B",\nC\\', None), ("8", None, None)]
+    assert feed.calendar_dates.isEmpty()

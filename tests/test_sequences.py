@@ -60,7 +60,8 @@ def test_running_aggregates_carry_across_blocks(spark, aggregate):
 
 
 def test_positions_run_through_all_blocks(spark):
-    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, NULL, xxhash64(id)) AS leading", "sha1(string(id)) AS pad")
+    leading = "if(id % 3 = 0, NULL, xxhash64(id)) AS leading"
+    rows = spark.range(300_000).selectExpr("id", leading, "sha1(string(id)) AS padding")
     order = [F.desc_nulls_last("leading"), F.col("id")]
     numbered = sequences.with_position(rows, order).withColumn("expected", F.row_number().over(Window.orderBy(*order)))
     assert tuple(numbered.agg(F.count("*"), F.count_if(F.expr("position = expected"))).first()) == (300_000, 300_000)
@@ -72,7 +73,8 @@ def test_the_median_is_exact_wherever_the_bins_fall(spark):
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
-    medians = exact_median(frame(spark, [*rows, ("2", None), ("none", None)], "key string, value long"), ["key"], "value", 10)
+    with_nulls = frame(spark, [*rows, ("2", None), ("none", None)], "key string, value long")
+    medians = exact_median(with_nulls, ["key"], "value", bin_width=10)
     assert dict(tuples(medians)) == {key: statistics.median(group) for key, group in groups.items()}
 
 
