@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -50,7 +51,8 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
 def _worker(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest newly landed responses, and update, check and export the marts after each batch."""
     landing, scope = _landing(spark, arguments)
-    inserted = worker.run_worker(landing, _store(spark, arguments), scope, arguments.every, arguments.quarantine)
+    options = {"quarantine": arguments.quarantine, "publish_every": timedelta(hours=arguments.publish_hours)}
+    inserted = worker.run_worker(landing, _store(spark, arguments), scope, arguments.every, **options)
     _print_counts(inserted, "inserted")
 
 
@@ -175,7 +177,7 @@ def _emit(rows: DataFrame, arguments: Arguments) -> None:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("store", "landing", "expiry", "output")}
+    groups = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
 
     option = groups["store"].add_argument
     option("--store", required=True, help="root folder of the store")
@@ -193,10 +195,13 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the operator's wall-clock time")
     option("--retention-days", type=int, default=retention.RETENTION_DAYS)
 
+    option = groups["screening"].add_argument
+    option("--no-quarantine", dest="quarantine", action="store_false", help="let bad rows block the export")
+
     option = groups["output"].add_argument
     option("--output", help="new folder to write the whole result to, as Parquet")
     option("--rows", type=int, default=200, help="rows to print otherwise")
-    return groups
+    return dict(groups)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -211,14 +216,16 @@ def _parser() -> argparse.ArgumentParser:
         return own.add_argument
 
     command("collect", _collect, "store", "landing")
-    for option in (command("refresh", _refresh, "store", "expiry"), command("worker", _worker, "store", "landing")):
-        option("--no-quarantine", dest="quarantine", action="store_false", help="let bad rows block the export")
+    command("refresh", _refresh, "store", "expiry", "screening")
     command("trim", _trim, "store", "expiry")
     command("summarize", _summarize, "store")
     command("build", _build, "store")
     command("publish", _publish, "store")
     command("status", _status, "store")
 
+    option = command("worker", _worker, "store", "landing", "screening")
+    option("--publish-hours", type=float, default=0, help="least time between two exports")
+
     option = command("monitor", _monitor, "store", "landing")
     option("table", choices=MONITORS)
 

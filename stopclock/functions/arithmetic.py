@@ -39,15 +39,3 @@ def tenths(value: ColumnOrName) -> Column:
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """An unrounded percentage, null when the whole is zero."""
     return F.try_divide(100 * as_column(part), whole)
-
-
-def sorted_percentile(values: ColumnOrName, percent: int) -> Column:
-    """The percentile of a sorted, non-empty integer array, to one decimal with halves up.
-
-    It is interpolated linearly at position percent / 100 * (n - 1).
-    """
-    position = (F.size(values) - 1) * percent
-    index, fraction = whole_quotient(position, 100).cast("int"), position % 100
-    below = F.get(values, index)
-    above = F.coalesce(F.get(values, index + 1), below)
-    return rounded_ratio(below * (100 - fraction) + above * fraction, F.lit(100))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.functions import clock
-from stopclock.functions.arithmetic import rounded_ratio, sorted_percentile
+from stopclock.functions.arithmetic import rounded_ratio
 from stopclock.modes import RawLogs
 from stopclock.operators import visits
 from stopclock.operators.relational import first_per_key, nulls_last
@@ -46,17 +46,29 @@ def headways(arrivals: DataFrame) -> DataFrame:
 def headway_stats(headway_rows: DataFrame) -> DataFrame:
     """Count, mean, exact 90th percentile and maximum of the headways per stop, hour, weekday and date.
 
-    A series has at most one headway a minute, so the list that one hour's group collects is short.
+    The percentile is interpolated at position 0.9 * (n - 1), which in tenths is a whole number. A group is one
+    hour of a series, so its window is short and needs no shuffle beyond that of `headways`.
     """
-    groups = headway_rows.groupBy(*_SERIES_SORT, "stop_name", "hour_of_day", "day_of_week", "collected_date")
-    measured = groups.agg(
-        F.count("*").alias("observation_count"),
-        rounded_ratio(F.sum("headway_minutes"), F.count("*")).alias("avg_headway_minutes"),
-        F.sort_array(F.collect_list("headway_minutes")).alias("minutes"),
-        F.max("headway_minutes").alias("max_headway_minutes"),
+    group = [*_SERIES_SORT, "stop_name", "hour_of_day", "day_of_week", "collected_date"]
+    minutes, count = F.col("headway_minutes"), F.col("observation_count")
+    ascending = Window.partitionBy(*group).orderBy(minutes)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = headway_rows.select(
+        *group,
+        minutes,
+        (F.row_number().over(ascending) - 1).alias("rank"),
+        F.zeroifnull(F.lead(minutes).over(ascending) - minutes).alias("step_to_next"),
+        F.count("*").over(whole).alias("observation_count"),
+        F.sum(minutes).over(whole).alias("total_minutes"),
+        F.max(minutes).over(whole).alias("max_headway_minutes"),
     )
-    derived = {"day_name": clock.day_name("day_of_week"), "p90_headway_minutes": sorted_percentile("minutes", 90)}
-    return measured.withColumns(derived).select(*schemas.HEADWAY_STATS.names)
+    tenths_past_rank = 9 * (count - 1) - 10 * F.col("rank")
+    derived = {
+        "day_name": clock.day_name("day_of_week"),
+        "avg_headway_minutes": rounded_ratio(F.col("total_minutes"), count),
+        "p90_headway_minutes": (10 * minutes + tenths_past_rank * F.col("step_to_next")) / 10,
+    }
+    return ranked.where(tenths_past_rank.between(0, 9)).withColumns(derived).select(*schemas.HEADWAY_STATS.names)
 
 
 def headways_of(logs: RawLogs) -> DataFrame:

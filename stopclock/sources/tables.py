@@ -76,6 +76,9 @@ class Table:
         """The plain Parquet folders, below `path`, that hold the current rows."""
         return self._state["folders"]
 
+    def changed_within(self, duration: timedelta) -> bool:
+        return self.exists and self._state["committed_at"] > time.time() - duration.total_seconds()
+
     def size_bytes(self) -> int:
         return sum(self._root.size(f"{folder}/*.parquet") for folder in self.folders)
 

@@ -1,11 +1,13 @@
 """Streams fed in several batches, with late rows and stops, must end like a build over all rows."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from stopclock import BUS, MODES, TRAIN, Dataset
+from stopclock.jobs import retention
 from stopclock.operators.scope import Scope
 from stopclock.sources.store import MARTS
 from stopclock.streaming import collector, live_marts, monitoring, worker
@@ -17,6 +19,7 @@ from tests.support import (
     defined,
     frame,
     land,
+    logs_of,
     stopped_before_commit,
     tuples,
     values,
@@ -138,3 +141,14 @@ def test_a_failed_check_stops_the_export_but_not_the_worker(spark, store, tmp_pa
         worker.run_worker(Dataset(spark, str(tmp_path)), store, bus_scope)
     assert tuples(store.mart("arrival_history").read(), "route") == [("8",), (None,)]
     assert tuples(store.export("arrival_history").read(), "route") == [("8",)]
+
+
+def test_a_worker_that_takes_over_a_store_counts_its_archive_and_can_space_out_exports(
+    spark, store, tmp_path, bus_scope
+):
+    collector.import_logs(store, logs_of(spark, [bus("08:05")]))
+    retention.archive_and_trim(store, at("09:00"))
+    for number, due in enumerate(("10:05", "12:05")):
+        land(tmp_path, BUS.responses_table, [(number, bus_payload(bus(due)), at(due))])
+        worker.run_worker(Dataset(spark, str(tmp_path)), store, bus_scope, publish_every=timedelta(hours=2))
+    assert [table("arrival_history").read().count() for table in (store.mart, store.export)] == [3, 2]
