@@ -5,7 +5,8 @@ zone, which moves times that fall in a clock change. Subtracting two zoneless ti
 everything here is measured from a fixed origin.
 """
 
-from datetime import datetime
+from collections.abc import Collection, Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def shifted(time: ColumnOrName, duration: Column | int) -> Column:
 
 
 def micros(time: ColumnOrName) -> Column:
-    """Microseconds since the start of the calendar. Never negative, so whole division rounds down."""
+    """Microseconds since the start of the calendar. Never negative, so that whole division is a floor."""
     return elapsed(wall_time(datetime.min), time)
 
 
@@ -80,8 +81,19 @@ def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
-def midnight(date: ColumnOrName) -> Column:
-    return as_column(date).cast("timestamp_ntz")
+def falls_on(time: ColumnOrName, dates: Collection[date | None]) -> Column:
+    """Whether a time's date is among the given ones. None among them stands for a null time."""
+    on_real_date = date_of(time).isin(sorted(day for day in dates if day))
+    return on_real_date | as_column(time).isNull() if None in dates else on_real_date
+
+
+def widened(dates: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """The dates, each with some days before and after it."""
+    return {day + timedelta(days=offset) for day in dates for offset in range(-before, after + 1)}
+
+
+def midnight(day: ColumnOrName) -> Column:
+    return as_column(day).cast("timestamp_ntz")
 
 
 def hour_of_day(time: ColumnOrName) -> Column:

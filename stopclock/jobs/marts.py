@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.clock import wall_time
+from stopclock.functions.clock import date_of, wall_time, widened
 from stopclock.modes import RawLogs
 from stopclock.operators import headways, on_time, staging, visits
 from stopclock.operators.relational import upsert
 from stopclock.session import run_together
 from stopclock.sources.scratch import cached
 from stopclock.sources.store import Store
+from stopclock.sources.tables import distinct_dates
 
 
 def staged_models(logs: RawLogs) -> dict[str, DataFrame]:
@@ -58,10 +59,16 @@ def update_headway_stats(store: Store, headway_rows: DataFrame) -> DataFrame:
 
 
 def backfill_headway_stats(store: Store, logs: RawLogs, first: date, last: date) -> DataFrame:
-    """Replace an inclusive range of dates by what the logs now give, and leave all other dates alone."""
+    """Replace an inclusive range of dates by what a full build of the logs gives, and leave the others alone.
+
+    Only the dates that the rows collected in the range predict are worked through, with the day before each,
+    on which a gap may begin.
+    """
     mart = store.dated_mart("headway_stats")
-    in_range = headways.headways_of(logs).where(F.col("collected_date").between(first, last))
-    mart.replace_dates(headways.headway_stats(in_range), mart.dates(first, last))
+    collected = logs.where(date_of("collected_at").between(first, last))
+    dates = widened(distinct_dates(staging.snapshots(collected), "predicted_arrival"), before=1)
+    rows = headways.headways(visits.arrivals_on(logs, dates)).where(F.col("collected_date").between(first, last))
+    mart.replace_dates(headways.headway_stats(rows), mart.dates(first, last))
     return mart.read()
 
 

@@ -1,4 +1,4 @@
-"""Judging a model on a later period than it learnt from."""
+"""Scoring a model on a later period than it learnt from."""
 
 import logging
 from dataclasses import dataclass
@@ -38,10 +38,12 @@ def compare(rows: DataFrame, metric: str, model_loss: Column, baseline_loss: Col
 def area_under_roc(rows: DataFrame, probability: str, label: str) -> DataFrame:
     """One row of scores with the chance that a positive outranks a negative. Any constant answer gets 0.5."""
     bins = rows.groupBy(F.floor(F.col(probability) * ROC_BINS).alias("bin")).agg(
-        F.count_if(label).cast("double").alias("positives"), F.count_if(~F.col(label)).cast("double").alias("negatives")
+        F.count_if(label).cast("double").alias("positives"),
+        F.count_if(~F.col(label)).cast("double").alias("negatives"),
     )
-    labelled = bins.withColumn("metric", F.lit("area_under_roc"))
-    outranked = F.sum("negatives").over(Window.partitionBy("metric").orderBy("bin")) - F.col("negatives") / 2
+    # The window has one row per bin, however many rows were scored.
+    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
     area = F.try_divide(F.sum(F.col("positives") * F.col("outranked")), F.sum("positives") * F.sum("negatives"))
-    ranked = labelled.withColumn("outranked", outranked)
-    return ranked.groupBy("metric").agg(area.alias("model"), F.lit(0.5).alias("baseline"))
+    return bins.withColumn("outranked", outranked).agg(
+        F.lit("area_under_roc").alias("metric"), area.alias("model"), F.lit(0.5).alias("baseline")
+    )

@@ -8,6 +8,9 @@ and its last snapshot. Spans merge in any order and any number of times with the
 what lets map tasks, and the batches of a stream, each do part of the work.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from stopclock import schemas
 from stopclock.functions import clock
 from stopclock.modes import MODES, RawLogs
 from stopclock.operators import staging
-from stopclock.operators.relational import nulls_last
+from stopclock.operators.relational import null_safe_join, nulls_last
+from stopclock.sources.scratch import materialize
 
 VISIT_GAP = clock.HOUR
 
@@ -107,6 +111,23 @@ def arrivals(logs: RawLogs) -> DataFrame:
     return staging.with_dimensions(unpack_snapshot(merge_spans(hourly_spans(staging.snapshots(logs)))))
 
 
+def arrivals_on(logs: RawLogs, dates: Collection[date]) -> DataFrame:
+    """Exactly the `arrivals` that are predicted for the given dates, without shuffling the whole history.
+
+    Visits are built from those dates and one on either side. Only a visit that lasts about a day can reach
+    beyond them, and just the vehicles and stops that have one are then built from all their snapshots.
+    """
+    snapshots = staging.snapshots(logs)
+    near = snapshots.where(clock.falls_on("predicted_arrival", clock.widened(dates, before=1, after=1)))
+    spans = materialize(merge_spans(hourly_spans(near)))
+    is_long = clock.elapsed("earliest_predicted", "latest_predicted") >= clock.DAY - VISIT_GAP
+    if not spans.where(is_long).isEmpty():
+        keys = materialize(spans.where(is_long).select(*VISIT_KEY).distinct())
+        rebuilt = merge_spans(hourly_spans(null_safe_join(snapshots, keys, VISIT_KEY, "left_semi")))
+        spans = null_safe_join(spans, keys, VISIT_KEY, "left_anti").unionByName(rebuilt)
+    return staging.with_dimensions(unpack_snapshot(spans)).where(clock.falls_on("predicted_arrival", dates))
+
+
 def to_history(arrival_rows: DataFrame) -> DataFrame:
     """Arrivals in the layout of the `arrival_history` mart, where each mode has its own vehicle column."""
     vehicles = {mode.vehicle: F.when(F.col("mode") == mode.name, F.col("vehicle")) for mode in MODES}

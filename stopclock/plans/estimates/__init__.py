@@ -1,4 +1,4 @@
-"""Estimates: answers from mergeable summaries, and models judged on a held-out period."""
+"""Estimates: answers from mergeable summaries, and models scored on a held-out period."""
 
 import logging
 from datetime import date
@@ -16,7 +16,7 @@ from stopclock.plans import inputs
 
 logger = logging.getLogger(__name__)
 
-# Models learn from what lies before this date, and are judged on the rest.
+# Models learn from what lies before this date, and are scored on the rest.
 SPLIT_DATE = date(2024, 3, 5)
 
 
@@ -54,7 +54,7 @@ def headway_forecast(spark: SparkSession, folder: str, split: date = SPLIT_DATE)
 
 def model_scores(spark: SparkSession, folder: str, split: date = SPLIT_DATE) -> DataFrame:
     """The held-out scores of the three predictive models, each beside its baseline's."""
-    holdouts = (judge(spark, folder, split) for judge in (_arrival_correction, _delay_risk, _headway_forecast))
+    holdouts = (run(spark, folder, split) for run in (_arrival_correction, _delay_risk, _headway_forecast))
     return union_all(holdout.scores.select(F.lit(holdout.name).alias("task"), "*") for holdout in holdouts)
 
 

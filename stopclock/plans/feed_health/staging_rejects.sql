@@ -1,2 +1,2 @@
--- uses: judged_rows
-SELECT mode, collected_at::DATE AS collected_date, outcome, count(*) AS row_count FROM judged_rows GROUP BY ALL
+-- uses: screened_rows
+SELECT mode, collected_at::DATE AS collected_date, outcome, count(*) AS row_count FROM screened_rows GROUP BY ALL

@@ -23,7 +23,8 @@ from stopclock.sources.unzip import MEMBERS, QUOTED_FIELD, RECORD
 # The module travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
 
-BLOCK_BYTES = 1 << 20
+# Spark reads stored blocks several thousand at a time, so they are kept small.
+BLOCK_BYTES = 32 << 10
 
 _FIELD = rf",((?:{QUOTED_FIELD})?+[^,]*+)"
 

@@ -22,6 +22,7 @@ _PIECE = rf'[^"\r\n]++|\r(?!\n)|(?<=[^,\n])"|{QUOTED_FIELD}'
 RECORD = rf'(?:{_PIECE}|")++'
 _WHOLE_RECORDS = re.compile(rf"(?:(?:{_PIECE})*+\r?\n)*+".encode())
 
+_BATCH_BYTES = 4 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
@@ -35,14 +36,14 @@ def unpack_batches(
             for part in _parts(archive.pop("zip_bytes"), members, block_bytes):
                 rows.append(archive | part)
                 size += len(part.get("text", ""))
-                if size >= block_bytes:
+                if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _parts(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    archive = _open_intact(content, block_bytes)
+    archive = _open_intact(content)
     for member in members:
         if archive is None or member not in archive.namelist():
             yield {"member": member, "status": "absent" if archive else "unreadable"}
@@ -57,13 +58,13 @@ def _parts(content: bytes | None, members: Sequence[str], block_bytes: int) -> I
         yield loaded
 
 
-def _open_intact(content: bytes | None, block_bytes: int) -> zipfile.ZipFile | None:
+def _open_intact(content: bytes | None) -> zipfile.ZipFile | None:
     """The archive, if all its timetable members pass their checksums, so that none is ever half loaded."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         for member in set(MEMBERS).intersection(archive.namelist()):
             with archive.open(member) as stream:
-                while stream.read(block_bytes):
+                while stream.read(_BATCH_BYTES):
                     pass
     except _DAMAGE:
         return None

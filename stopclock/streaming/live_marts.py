@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopclock.functions import clock
+from stopclock.functions.clock import falls_on, widened
 from stopclock.modes import RawLogs
 from stopclock.operators import headways, on_time, staging, visits
 from stopclock.operators.relational import null_safe_join
@@ -24,7 +25,7 @@ from stopclock.schemas import DATE, FLAG, LONG, TIME, schema
 from stopclock.sources.scratch import cached
 from stopclock.sources.store import Store
 from stopclock.sources.tables import DatedTable, Notes, distinct_dates
-from stopclock.streaming.batches import caught_up, changed, falls_on, pending_dates, run_stream, widened
+from stopclock.streaming.batches import caught_up, changed, pending_dates, run_stream
 
 _SNAPSHOT = schema(
     *("mode", "vehicle", "route", "stop_id", "stop_name", "destination"),
@@ -120,8 +121,8 @@ def follow_visits(store: Store) -> None:
 def follow_arrivals(store: Store) -> None:
     """Bring `headways` up to date. A changed arrival also changes the next gap, which may end a day later."""
     history, table = store.dated_mart("arrival_history"), store.dated_mart("headways")
-    if dates := widened(pending_dates(history, table), 1):
-        arrivals = visits.from_history(history.read_dates(widened(dates, -1)))
+    if dates := widened(pending_dates(history, table), after=1):
+        arrivals = visits.from_history(history.read_dates(widened(dates, before=1)))
         rows = headways.headways(arrivals).where(falls_on("predicted_arrival", dates))
         before, after = (side.read_dates(dates).select("collected_at") for side in (table, history))
         collected_dates = distinct_dates(before.union(after), "collected_at")

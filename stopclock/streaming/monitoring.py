@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.functions import clock
+from stopclock.functions.clock import falls_on, widened
 from stopclock.modes import RawLogs
 from stopclock.operators import staging, visits
 from stopclock.operators.relational import upsert
@@ -12,7 +13,7 @@ from stopclock.schemas import FLAG, LONG, TIME, schema
 from stopclock.sources.scratch import cached
 from stopclock.sources.store import Store
 from stopclock.sources.tables import DatedTable, Table, distinct_dates
-from stopclock.streaming.batches import Batch, caught_up, changed, falls_on, pending_dates, run_stream, widened
+from stopclock.streaming.batches import Batch, caught_up, changed, pending_dates, run_stream
 
 ALERT_PERIOD = "30 minutes"
 ALERT_STEP = "10 minutes"
@@ -64,8 +65,8 @@ def stream_delay_alerts(logs: RawLogs, store: Store, every_seconds: int | None =
             with cached(_step_counts(snapshots)) as counts:
                 steps.append(counts, batch.note | changed(steps, distinct_dates(counts, "step")))
         alerts = alert_table(store)
-        if dates := widened(pending_dates(steps, alerts), -1):
-            rows = _alerts(steps.read_dates(widened(dates, 1))).where(falls_on("period_start", dates))
+        if dates := widened(pending_dates(steps, alerts), before=1):
+            rows = _alerts(steps.read_dates(widened(dates, after=1))).where(falls_on("period_start", dates))
             alerts.replace_dates(rows, dates, caught_up(steps))
 
     flags = staging.snapshots(logs).select("mode", "route", "vehicle", "collected_at", "is_delayed")

@@ -1,6 +1,6 @@
 """Hand-worked cases for staging, visits, headways, on-time rates and the dashboard."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +47,24 @@ def test_the_last_snapshot_collected_becomes_the_arrival(spark):
     assert tuples(arrivals, "predicted_arrival", "route", "is_delayed") == [(at("10:07"), "Red", True)]
 
 
+def test_arrivals_of_some_dates_follow_visits_far_beyond_them(spark):
+    def hourly(first: str, hours: int, **columns):
+        return [bus(at(first) + timedelta(hours=hour), **columns) for hour in range(hours)]
+
+    # Each visit's last snapshot would be the late one for January 10, if its far end were overlooked.
+    rows = [
+        *hourly("2024-01-05 10:00", 122, vehicle_id=None),
+        bus("2024-01-05 10:00", seen="2024-02-01 00:00", vehicle_id=None),
+        bus("2024-01-10 10:00", seen="2024-01-20 00:00", vehicle_id=None),
+        *hourly("2024-01-10 23:00", 25, vehicle_id="just long enough"),
+        bus("2024-01-12 00:00", seen="2024-02-01 00:00", vehicle_id="just long enough"),
+        bus("2024-01-10 23:00", seen="2024-01-20 00:00", vehicle_id="just long enough"),
+        *(bus(f"2024-01-{day:02d} 23:50") for day in (9, 10, 11)),
+    ]
+    arrivals = visits.arrivals_on(logs_of(spark, rows), [date(2024, 1, 10)])
+    assert tuples(arrivals, "vehicle", "predicted_arrival") == [("1201", at("2024-01-10 23:50"))]
+
+
 def test_an_arrival_without_a_headway_still_precedes_the_next(spark):
     times = ("10:00:10", "10:00:50", "10:01:00", "12:01:00", "14:02:00", "14:09:00")
     logs = logs_of(spark, [train(due, run_number=due) for due in times])

@@ -61,6 +61,13 @@ def test_pagerank_of_a_one_way_ring_with_dead_ends(spark):
     assert dict(tuples(scores)) == pytest.approx(exact_pagerank(range(30), links), rel=2e-8)
 
 
+def test_pagerank_around_a_hub(spark, monkeypatch):
+    monkeypatch.setattr("stopclock.operators.pagerank.HUB_LINKS", 10)
+    links = [link for n in range(1, 50) for link in ((0, n, n), (n, 0, 1))]
+    scores = pagerank(spark.range(50).toDF("node"), frame(spark, links, "source long, target long, weight long"))
+    assert dict(tuples(scores)) == pytest.approx(exact_pagerank(range(50), links), rel=2e-8)
+
+
 def test_stop_importance_is_the_fixed_point_on_the_links_between_complexes(spark, awkward):
     complexes = sorted(set(defined("stop_complexes", awkward)["complex_id"].to_pylist()))
     links = tuples(defined("complex_links", awkward))
