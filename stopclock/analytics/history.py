@@ -45,6 +45,13 @@ def arrival_board(snapshots: DataFrame, lines: int = 3, memory: int = 15 * clock
     latest = first_per_key(known, [*board, "vehicle"], last_snapshot_first())
     coming = latest.where(F.col("predicted_arrival") >= F.col("board_time"))
     return top_per_key(coming, board, ["predicted_arrival", "vehicle"], lines).select(
-        *("board_time", "mode", "stop_id", "position", "vehicle", "route", "destination"),
-        *("predicted_arrival", "is_delayed"),
+        "board_time",
+        "mode",
+        "stop_id",
+        "position",
+        "vehicle",
+        "route",
+        "destination",
+        "predicted_arrival",
+        "is_delayed",
     )

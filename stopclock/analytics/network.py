@@ -53,7 +53,8 @@ def earliest_arrival(timetable: Timetable, origin: str, start: datetime) -> Data
     midnight = datetime.combine(start.date(), time.min)
     start_seconds = (start - midnight).seconds
     running = running_dates(timetable).where(F.col("service_date") == start.date())
-    todays = daily_calls(timetable).join(running, "service_id").select("trip_id", "stop_sequence", "stop_id", "seconds")
+    to_come = daily_calls(timetable).where(F.col("seconds") >= start_seconds).join(running, "service_id", "left_semi")
+    todays = to_come.select("trip_id", "stop_sequence", "stop_id", "seconds")
     complexes, calls = run_together(
         timetable.stops.sparkSession, [lambda: complex_members(timetable.stops), lambda: materialize(todays)]
     )
@@ -105,7 +106,8 @@ def _ride(frontier: DataFrame, calls: DataFrame) -> DataFrame:
         "best_before IS NULL OR boarded_at < best_before"
     )
     onward = lookup(calls, useful, ["trip_id"]).where("stop_sequence > boarded AND seconds >= boarded_at")
-    return onward.groupBy("stop_id").agg(F.min("seconds").alias("at"))
+    # Spark would add this filter for only one of the result's two uses, and then compute the rides twice.
+    return onward.where("stop_id IS NOT NULL").groupBy("stop_id").agg(F.min("seconds").alias("at"))
 
 
 def _improve(best: DataFrame, arrived: DataFrame, complexes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from stopclock.modes import RawLogs
 from stopclock.operators.headways import MAX_HEADWAY_MINUTES, SERIES, is_headway, with_previous_arrival
 from stopclock.operators.relational import null_safe_join, top_per_key, union_all
 from stopclock.operators.sequences import with_previous
+from stopclock.sources.scratch import materialize
 
 
 def day_type(day_of_week: Column | str = "day_of_week") -> Column:
@@ -115,8 +116,9 @@ def vehicle_bunching(arrivals: DataFrame, share_of_median: float = 0.25) -> Data
         .groupBy(*SERIES)
         .agg(F.percentile("gap_minutes", 0.5, F.col("count")).alias("median_headway_minutes"))
     )
+    close = pairs.where(F.col("gap_minutes") < MAX_HEADWAY_MINUTES * share_of_median)
     return (
-        null_safe_join(pairs, medians, SERIES)
+        null_safe_join(close, medians, SERIES)
         .where(F.col("gap_minutes") < F.col("median_headway_minutes") * share_of_median)
         .withColumns({"leader": F.col("previous.vehicle"), "follower": F.col("vehicle")})
         .select(*SERIES, "leader", "follower", "predicted_arrival", "gap_minutes", "median_headway_minutes")
@@ -129,7 +131,7 @@ def service_gaps(arrivals: DataFrame, logs: RawLogs) -> DataFrame:
     hours = arrivals.groupBy(*SERIES, clock.period("predicted_arrival", clock.HOUR)).agg(
         F.min("predicted_arrival").alias("gap_end"), F.max("predicted_arrival").alias("last_arrival")
     )
-    gaps = (
+    gaps = materialize(
         hours.withColumn("gap_start", F.lag("last_arrival").over(Window.partitionBy(*SERIES).orderBy("gap_end")))
         .withColumn("gap_minutes", clock.minute_boundaries("gap_start", "gap_end"))
         .where(F.col("gap_minutes") > MAX_HEADWAY_MINUTES)

@@ -64,7 +64,7 @@ def _monitor(spark: SparkSession, arguments: Arguments) -> None:
 
 def _import_logs(spark: SparkSession, arguments: Arguments) -> None:
     """Add existing raw tables to the store's logs. Importing them twice adds them twice."""
-    collector.import_logs(_store(spark, arguments), Dataset(spark, arguments.tables).raw_logs())
+    _store(spark, arguments).import_logs(Dataset(spark, arguments.tables).raw_logs())
 
 
 def _load_timetables(spark: SparkSession, arguments: Arguments) -> None:

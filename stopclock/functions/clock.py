@@ -28,13 +28,13 @@ def wall_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(sep=' ')}'")
 
 
-def _microsecond() -> Column:
-    return F.expr("INTERVAL '0.000001' SECOND")
+def _interval(duration: int) -> Column:
+    return F.expr(f"INTERVAL {duration} MICROSECONDS")
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from `start` to `end`."""
-    return whole_quotient(as_column(end) - as_column(start), _microsecond())
+    return whole_quotient(as_column(end) - as_column(start), _interval(1))
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -44,12 +44,12 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def shifted(time: ColumnOrName, duration: Column | int) -> Column:
     """The time `duration` microseconds later."""
-    return as_column(time) + _microsecond() * duration
+    return as_column(time) + (_interval(duration) if isinstance(duration, int) else _interval(1) * duration)
 
 
 def micros(time: ColumnOrName) -> Column:
     """Microseconds since the start of the calendar. Never negative, so that whole division is a floor."""
-    return elapsed(wall_time(datetime.min), time)
+    return period(time, 1)
 
 
 def from_micros(count: ColumnOrName) -> Column:
@@ -59,7 +59,7 @@ def from_micros(count: ColumnOrName) -> Column:
 
 def period(time: ColumnOrName, length: int) -> Column:
     """The number of the clock-aligned period of the given length in which a time falls."""
-    return whole_quotient(micros(time), length)
+    return whole_quotient(as_column(time) - wall_time(datetime.min), _interval(length))
 
 
 def period_start(number: ColumnOrName, length: int) -> Column:

@@ -1,11 +1,14 @@
 """Kinds of service, found by clustering stops on how their headways are distributed."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.headways import SERIES
+from stopclock.session import run_together
 from stopclock.sources.scratch import materialize
 
 # Inclusive ranges of headway minutes.
@@ -33,7 +36,8 @@ def cluster_profiles(profile_rows: DataFrame, clusters: int = 4) -> DataFrame:
     if rows.isEmpty():
         return rows.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(rows)
-    model = min((KMeans(k=clusters, seed=seed, maxIter=100).fit(vectors) for seed in SEEDS), key=_badness)
+    fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100).fit, vectors) for seed in SEEDS]
+    model = min(run_together(rows.sparkSession, fits), key=_badness)
 
     middles = [sum(band) / 2 for band in BANDS]
     typical_gaps = [float(centre @ middles) for centre in model.clusterCenters()]

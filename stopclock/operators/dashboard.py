@@ -4,7 +4,7 @@ The panels combine the mart's rounded figures, weighted by their counts. Their 9
 mean of percentiles; `analytics.regularity.headway_percentiles` gives the true one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stopclock.functions import labels
 from stopclock.functions.arithmetic import rounded_ratio, rounded_ratio_half_even, tenths
 from stopclock.operators.relational import nulls_last, union_all
+from stopclock.sources.scratch import materialize
 
 # Days back from today, and days of the week, for each choice that a user has.
 TIME_WINDOWS = {"all_time": None, "last_7_days": 7, "last_30_days": 30}
@@ -71,7 +72,7 @@ def mode_catalog(stats: DataFrame) -> DataFrame:
 
 def route_catalog(stats: DataFrame) -> DataFrame:
     """The routes of each mode, with their labels and their positions in natural order."""
-    routes = stats.select("mode", "route").dropna().distinct()
+    routes = materialize(stats.select("mode", "route").dropna().distinct())
     in_order = Window.partitionBy("mode").orderBy(*labels.natural_order("route_label"), "route")
     numbered = routes.withColumn("route_label", labels.route_label("route")).withColumn(
         "route_position", F.row_number().over(in_order).cast("long")
@@ -182,7 +183,7 @@ def _destination_position() -> Column:
     return F.dense_rank().over(Window.partitionBy("mode", "route").orderBy("destination")).cast("long")
 
 
-def _measures(to_one_decimal) -> list[Column]:
+def _measures(to_one_decimal: Callable[[Column, Column], Column]) -> list[Column]:
     count = F.col("observation_count")
     means = [
         to_one_decimal(F.sum(tenths(name) * count), 10 * F.sum(count)).alias(name)

@@ -55,3 +55,8 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFram
 
 def nulls_last(*columns: str) -> list[Column]:
     return [F.col(column).asc_nulls_last() for column in columns]
+
+
+def nulls_last_fields(*columns: str) -> list[Column]:
+    """Struct fields that make `min` choose as `nulls_last` sorts: each column, preceded by whether it is null."""
+    return [field for column in columns for field in (F.isnull(column).alias(f"no_{column}"), F.col(column))]

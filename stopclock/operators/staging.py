@@ -17,18 +17,6 @@ MAX_MINUTES_AWAY = 90
 # This route does not run in the hour after midnight, so what the feed predicts for it then is spurious.
 DAYTIME_ROUTE = "P"
 
-_TIMES = ("predicted_arrival", "prediction_made_at", "collected_at")
-_KEPT_COLUMNS = {
-    TRAIN: (
-        *("run_number", "route", "stop_id", "station_id", "station_name", "stop_desc", "dest_name"),
-        *("direction", *_TIMES, "is_delayed", "is_scheduled", "is_fault", "heading"),
-    ),
-    BUS: (
-        *("vehicle_id", "route", "route_direction", "stop_id", "stop_name", "destination"),
-        *(*_TIMES, "is_delayed", "prediction_type"),
-    ),
-}
-
 
 def minutes_away() -> Column:
     return clock.minute_boundaries("prediction_made_at", "predicted_arrival")
@@ -71,7 +59,10 @@ def stage(raw: DataFrame, mode: Mode) -> DataFrame:
         "prediction_hour": clock.floor_to(mode.reporting_time, clock.HOUR),
         **clock.time_dimensions(mode.reporting_time),
     }
-    return valid_rows(raw, mode).select(*_KEPT_COLUMNS[mode]).withColumns(derived)
+    # The three times stand together in the staged models.
+    kept = [name for name in mode.schema.names if name not in ("dest_station_id", "collected_at")]
+    kept.insert(kept.index("prediction_made_at") + 1, "collected_at")
+    return valid_rows(raw, mode).select(kept).withColumns(derived)
 
 
 def conform(rows: DataFrame, mode: Mode) -> DataFrame:

@@ -18,7 +18,7 @@ from stopclock import schemas
 from stopclock.functions import clock
 from stopclock.modes import MODES, RawLogs
 from stopclock.operators import staging
-from stopclock.operators.relational import null_safe_join, nulls_last
+from stopclock.operators.relational import null_safe_join, nulls_last, nulls_last_fields
 from stopclock.sources.scratch import materialize
 
 VISIT_GAP = clock.HOUR
@@ -40,10 +40,8 @@ def last_snapshot_first(*details: str) -> list[Column]:
 def packed_snapshot() -> Column:
     """A snapshot as one struct that sorts like `last_snapshot_first`, so that `min` picks the last one."""
     # Negated times are never positive, so 1 stands for a null and sorts behind them all.
-    fields = [F.coalesce(-clock.micros(time), F.lit(1)).alias(time) for time in _TIMES]
-    for detail in _DETAILS:
-        fields += [F.isnull(detail).alias(f"no_{detail}"), F.col(detail)]
-    return F.struct(*fields)
+    times = [F.coalesce(-clock.micros(time), F.lit(1)).alias(time) for time in _TIMES]
+    return F.struct(*times, *nulls_last_fields(*_DETAILS))
 
 
 def unpack_snapshot(spans: DataFrame) -> DataFrame:

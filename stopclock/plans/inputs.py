@@ -11,7 +11,6 @@ from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope
 from stopclock.sources.dataset import Dataset, Timetable
 from stopclock.sources.scratch import materialize, scratch_path
 from stopclock.sources.store import Store
-from stopclock.streaming.collector import import_logs
 
 # The moment that queries take for "now" unless they are given another.
 AS_OF = datetime(2024, 3, 12, 8)
@@ -53,5 +52,5 @@ def empty_store(spark: SparkSession) -> Store:
 def loaded_store(spark: SparkSession, folder: str) -> Store:
     """A new store whose raw logs hold all rows of the folder's two raw tables."""
     store = empty_store(spark)
-    import_logs(store, logs(spark, folder))
+    store.import_logs(logs(spark, folder))
     return store

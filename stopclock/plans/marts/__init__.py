@@ -45,8 +45,16 @@ def headway_stats(spark: SparkSession, folder: str) -> DataFrame:
 def on_time_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The observations that on-time rates count: trains once a day, buses once per predicted time."""
     return staging.with_dimensions(on_time.observations(inputs.snapshots(spark, folder))).select(
-        *("mode", "vehicle", "stop_id", "predicted_arrival", "route", "is_delayed"),
-        *("hour_of_day", "day_of_week", "day_name", "collected_at"),
+        "mode",
+        "vehicle",
+        "stop_id",
+        "predicted_arrival",
+        "route",
+        "is_delayed",
+        "hour_of_day",
+        "day_of_week",
+        "day_name",
+        "collected_at",
     )
 
 

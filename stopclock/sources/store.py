@@ -1,6 +1,7 @@
 """Where one deployment keeps its raw logs, marts, exports, archive and stream state."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stopclock import schemas
 from stopclock.modes import MODES, Mode, RawLogs
 from stopclock.operators.relational import union_all
+from stopclock.session import run_together
 from stopclock.sources.tables import LOAD_NUMBER, DatedTable, LogTable, Table, tables_in
 
 MARTS = ("arrival_history", "headways", "headway_stats", "on_time_by_route_hour")
@@ -72,6 +74,10 @@ class Store:
 
         return RawLogs.of(read)
 
+    def import_logs(self, logs: RawLogs) -> None:
+        """Add raw rows that were collected elsewhere to the raw logs, as one load each."""
+        run_together(self.spark, [partial(self.raw(mode).append_load, raw) for mode, raw in logs.items()])
+
     def tables(self) -> dict[tuple[str, str], Table]:
         """The tables that a refresh maintains, by area and name."""
         logs = {"raw": self.raw, "quarantine": self.quarantine, "archive": self.archive}

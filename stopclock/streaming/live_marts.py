@@ -10,7 +10,8 @@ Merging the same snapshots twice changes nothing, and a table that missed a chan
 so a stream can stop between any two writes.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,12 @@ from stopclock.sources.tables import DatedTable, Notes, distinct_dates
 from stopclock.streaming.batches import caught_up, changed, pending_dates, run_stream
 
 _SNAPSHOT = schema(
-    *("mode", "vehicle", "route", "stop_id", "stop_name", "destination"),
+    "mode",
+    "vehicle",
+    "route",
+    "stop_id",
+    "stop_name",
+    "destination",
     predicted_arrival=TIME,
     prediction_made_at=TIME,
     collected_at=TIME,
@@ -36,7 +42,8 @@ _SNAPSHOT = schema(
 )
 _VISIT = StructType([*_SNAPSHOT, *schema(earliest_predicted=TIME, latest_predicted=TIME)])
 _DAILY_COUNTS = schema(
-    *("mode", "route"),
+    "mode",
+    "route",
     hour_of_day=LONG,
     day_of_week=LONG,
     arrival_date=DATE,
@@ -79,7 +86,7 @@ def stream_on_time(logs: RawLogs, store: Store, every_seconds: int | None = None
 
 
 def visit_table(store: Store) -> DatedTable:
-    """One span per visit, filed under the date on which it ends: no later snapshot can reach an earlier one."""
+    """One span per visit, filed under the date on which it ends, so a batch can skip all dates before its own."""
     return DatedTable(store.spark, store.state_path("visits"), _VISIT, "end_date", "latest_predicted")
 
 
@@ -93,20 +100,16 @@ def merge_visits(store: Store, snapshots: DataFrame, notes: Notes | None = None)
     """Let new snapshots start visits, extend them, replace their arrivals or join two of them."""
     table = visit_table(store)
     with cached(visits.merge_spans(visits.hourly_spans(snapshots))) as new:
-        start_dates, end_dates, arrival_dates = _dates_of(new)
-        if not start_dates:
+        dates = _SpanDates.of(new)
+        if not dates.starts:
             return
-        rows = new
-        if within_reach := table.dates(min(start_dates) - timedelta(days=1)):
-            stored = table.read_dates(within_reach).withColumn("snapshot", visits.packed_snapshot())
-            marked = _with_touched(stored.select(new.columns), new)
-            touched = marked.where("touched").drop("touched")
-            _, old_end_dates, old_arrival_dates = _dates_of(touched)
-            end_dates |= old_end_dates
-            arrival_dates |= old_arrival_dates
-            untouched = marked.where(~F.col("touched") & falls_on("latest_predicted", end_dates))
-            rows = visits.merge_spans(touched.unionByName(new)).unionByName(untouched.drop("touched"))
-        table.replace_dates(visits.unpack_snapshot(rows), end_dates, changed(table, arrival_dates) | (notes or {}))
+        spans = new
+        if within_reach := table.dates(min(dates.starts) - timedelta(days=1)):
+            touched, untouched = _split_by_reach(table.read_dates(within_reach), new)
+            dates = dates.union(_SpanDates.of(touched))
+            carried_over = untouched.where(falls_on("latest_predicted", dates.ends))
+            spans = visits.merge_spans(touched.unionByName(new)).unionByName(carried_over)
+        table.replace_dates(visits.unpack_snapshot(spans), dates.ends, changed(table, dates.arrivals) | (notes or {}))
 
 
 def follow_visits(store: Store) -> None:
@@ -156,21 +159,29 @@ def follow_observations(store: Store) -> None:
         mart.replace(on_time.rates(on_time.add_counts(daily.read())), caught_up(daily))
 
 
-def _dates_of(spans: DataFrame) -> list[set]:
-    """The dates on which the spans start, end and arrive. A merged span has each from one of its parts."""
-    times = ("earliest_predicted", "latest_predicted", "predicted_arrival")
-    dates = visits.unpack_snapshot(spans).agg(*(F.collect_set(clock.date_of(time)) for time in times))
-    return [set(found) for found in dates.first()]
+class _SpanDates(NamedTuple):
+    """The dates on which spans start, end and arrive. A merged span has each from one of its parts."""
 
+    starts: set[date]
+    ends: set[date]
+    arrivals: set[date]
 
-def _with_touched(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Flag the stored visits that lie within a visit gap of the new spans of their vehicle and stop."""
+    @classmethod
+    def of(cls, spans: DataFrame) -> Self:
+        times = ("earliest_predicted", "latest_predicted", "predicted_arrival")
+        dates = visits.unpack_snapshot(spans).agg(*(F.collect_set(clock.date_of(time)) for time in times))
+        return cls(*map(set, dates.first()))
+
+    def union(self, other: Self) -> Self:
+        return _SpanDates(*map(set.union, self, other))
+
+
+def _split_by_reach(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored visits that lie within a visit gap of the new spans of their vehicle and stop, and the rest."""
     reach = new.groupBy(*visits.VISIT_KEY).agg(
         clock.shifted(F.min("earliest_predicted"), -visits.VISIT_GAP).alias("reach_start"),
         clock.shifted(F.max("latest_predicted"), visits.VISIT_GAP).alias("reach_end"),
     )
-    overlaps = (F.col("latest_predicted") >= F.col("reach_start")) & (
-        F.col("earliest_predicted") <= F.col("reach_end")
-    )
-    joined = null_safe_join(stored, reach, visits.VISIT_KEY, "left")
-    return joined.select(*stored.columns, overlaps.eqNullSafe(True).alias("touched"))
+    spans = null_safe_join(stored.withColumn("snapshot", visits.packed_snapshot()), reach, visits.VISIT_KEY, "left")
+    in_reach = F.expr("(latest_predicted >= reach_start AND earliest_predicted <= reach_end) IS TRUE")
+    return spans.where(in_reach).select(new.columns), spans.where(~in_reach).select(new.columns)

@@ -8,7 +8,7 @@ from stopclock.functions import clock
 from stopclock.functions.clock import falls_on, widened
 from stopclock.modes import RawLogs
 from stopclock.operators import staging, visits
-from stopclock.operators.relational import upsert
+from stopclock.operators.relational import nulls_last_fields, upsert
 from stopclock.schemas import FLAG, LONG, TIME, schema
 from stopclock.sources.scratch import cached
 from stopclock.sources.store import Store
@@ -22,7 +22,8 @@ ALERT_MIN_SHARE = 0.25
 
 _STEP_COUNTS = schema("mode", "route", "delayed_vehicle", step=TIME, snapshot_count=LONG, delayed_count=LONG)
 _ALERTS = schema(
-    *("mode", "route"),
+    "mode",
+    "route",
     period_start=TIME,
     period_end=TIME,
     snapshot_count=LONG,
@@ -30,7 +31,11 @@ _ALERTS = schema(
     delayed_vehicles=LONG,
 )
 _STATUS = schema(
-    *("mode", "vehicle", "route", "destination", "stop_id"),
+    "mode",
+    "vehicle",
+    "route",
+    "destination",
+    "stop_id",
     predicted_arrival=TIME,
     prediction_made_at=TIME,
     collected_at=TIME,
@@ -78,14 +83,18 @@ def stream_vehicle_status(logs: RawLogs, store: Store, every_seconds: int | None
 
     Spark's state holds one row per vehicle and emits running totals, so a repeated batch upserts the same.
     """
-    rank = [(-clock.micros("prediction_made_at")).alias("newest"), F.col("predicted_arrival")]
-    rank.append((-clock.micros("collected_at")).alias("last_collected"))
-    for detail in ("stop_id", "route", "destination", "is_delayed"):
-        rank += [F.isnull(detail).alias(f"no_{detail}"), F.col(detail)]
+    latest_first = F.struct(
+        (-clock.micros("prediction_made_at")).alias("made_last"),
+        "predicted_arrival",
+        (-clock.micros("collected_at")).alias("collected_last"),
+        *nulls_last_fields("stop_id", "route", "destination", "is_delayed"),
+        "prediction_made_at",
+        "collected_at",
+    )
     status = (
         staging.snapshots(logs)
         .dropna(subset=["vehicle", "stop_id", "collected_at"])
-        .withColumn("latest", F.struct(*rank, "prediction_made_at", "collected_at"))
+        .withColumn("latest", latest_first)
         .groupBy("vehicle", "mode")
         .agg(F.min("latest").alias("latest"), F.count("*").alias("snapshot_count"))
         .select("mode", "vehicle", "latest.*", "snapshot_count")

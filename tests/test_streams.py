@@ -146,7 +146,7 @@ def test_a_failed_check_stops_the_export_but_not_the_worker(spark, store, tmp_pa
 def test_a_worker_that_takes_over_a_store_counts_its_archive_and_can_space_out_exports(
     spark, store, tmp_path, bus_scope
 ):
-    collector.import_logs(store, logs_of(spark, [bus("08:05")]))
+    store.import_logs(logs_of(spark, [bus("08:05")]))
     retention.archive_and_trim(store, at("09:00"))
     for number, due in enumerate(("10:05", "12:05")):
         land(tmp_path, BUS.responses_table, [(number, bus_payload(bus(due)), at(due))])
