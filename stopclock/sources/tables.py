@@ -121,7 +121,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{_write_prefix(time.time())}-{uuid4().hex[:12]}"
-        self._save(rows.to(self.schema), f"{self.path}/{folder}")
+        self._save(rows.select(self.schema.names).to(self.schema), f"{self.path}/{folder}")
         return self._folders_of(folder)
 
     def _save(self, rows: DataFrame, path: str) -> None:

@@ -85,10 +85,11 @@ def logs_of(spark: SparkSession, rows: Iterable[dict]) -> RawLogs:
 
 
 def land(folder: Path, table: str, rows: Iterable[dict | tuple]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It appears whole, as a running stream needs it to."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schemas.INPUTS[table]), files / f"{len(list(files.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(rows, schemas.INPUTS[table]), files / "_draft")
+    (files / "_draft").rename(files / f"{len(list(files.iterdir())):04d}.parquet")
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -1,5 +1,7 @@
 """Streams fed in several batches, with late rows and stops, must end like a build over all rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from stopclock.jobs import retention
 from stopclock.operators.scope import Scope
 from stopclock.sources.store import MARTS
 from stopclock.streaming import collector, live_marts, monitoring, worker
+from stopclock.streaming.batches import Batch
 from tests.support import (
     assert_same_rows,
     at,
@@ -113,6 +116,30 @@ def test_the_collector_takes_each_landed_response_once(spark, store, tmp_path, b
     assert [collect()[BUS.raw_table] for _ in range(2)] == [2, 0]
 
 
+def test_a_running_collector_picks_up_what_lands_later(spark, store, tmp_path, bus_scope):
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(collector.collect, Dataset(spark, str(tmp_path)), store, bus_scope, every_seconds=1)
+        try:
+            for number in (1, 2):
+                land(tmp_path, BUS.responses_table, [(number, bus_payload(bus("10:05")), at("10:00"))])
+                deadline = time.monotonic() + 120
+                while store.raw(BUS).last_load < number and time.monotonic() < deadline and not running.done():
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result()[BUS.raw_table] == store.raw(BUS).read().count() == 2
+
+
+def test_a_stream_that_lost_its_checkpoint_stops_rather_than_skip_rows(spark, store):
+    table = store.raw(BUS)
+    table.append_load(logs_of(spark, []).bus, Batch("collector", 5).note)
+    assert [Batch("collector", number).is_in(table) for number in (5, 6)] == [True, False]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        Batch("collector", 0).is_in(table)
+
+
 def test_the_worker_ends_with_the_marts_of_a_full_build(spark, store, awkward, tmp_path):
     def run():
         worker.run_worker(Dataset(spark, str(tmp_path)), store, Scope(Dataset(spark, awkward).table("tracked_stops")))
