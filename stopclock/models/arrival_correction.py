@@ -1,7 +1,7 @@
 """Correcting early predictions towards the time that the feed finally reports.
 
-The feeds are optimistic, the more so the further ahead they look, in the rush hours and for vehicles that
-are already delayed.
+The feeds are optimistic by some seconds for every minute that they look ahead, and by more in the rush hours
+and for vehicles that are already delayed. That drift is what the model learns.
 """
 
 from datetime import date
@@ -17,23 +17,28 @@ from stopclock.models.holdout import Holdout, compare
 from stopclock.models.medians import MedianModel
 from stopclock.sources.scratch import materialize
 
+# Within one poll of the arrival the drift changes from minute to minute; further ahead it is steady.
+NEAR_MINUTES = 10
+
 LEVELS = (
-    ("mode", "is_delayed", "horizon", "day_type", "hour_of_day"),
-    ("mode", "is_delayed", "horizon"),
-    ("is_delayed", "horizon"),
-    ("horizon",),
+    ("nearness", "is_delayed", "day_type", "hour_of_day", "mode", "horizon"),
+    ("nearness", "is_delayed", "day_type", "hour_of_day"),
+    ("nearness", "is_delayed"),
+    ("nearness",),
     ("mode",),
 )
 
 
 def fit(examples: DataFrame) -> MedianModel:
     """Learn from the output of `feed_health.prediction_errors`."""
-    return MedianModel.fit(_with_features(examples), "error_seconds", LEVELS, min_examples=20, decimals=0, default=0)
+    drifts = _with_features(examples).withColumn("drift", F.col("error_seconds") / F.col("minutes_ahead"))
+    return MedianModel.fit(drifts, "drift", LEVELS, min_examples=20, decimals=1, default=0)
 
 
 def correct(model: MedianModel, snapshots: DataFrame) -> DataFrame:
     """Add the `correction_seconds` by which each snapshot, with its time dimensions, is likely to be early."""
-    return model.predict(_with_features(snapshots), "correction_seconds").drop("horizon", "day_type")
+    correction = (F.col("drift") * F.col("minutes_ahead")).alias("correction_seconds")
+    return model.predict(_with_features(snapshots), "drift").select(*snapshots.columns, correction)
 
 
 def holdout(snapshots: DataFrame, split: date) -> Holdout:
@@ -51,4 +56,10 @@ def holdout(snapshots: DataFrame, split: date) -> Holdout:
 
 
 def _with_features(snapshots: DataFrame) -> DataFrame:
-    return snapshots.withColumns({"horizon": whole_quotient("minutes_away", 5), "day_type": day_type()})
+    features = {
+        "minutes_ahead": F.greatest("minutes_away", F.lit(1)),
+        "nearness": F.least("minutes_away", F.lit(NEAR_MINUTES + 1)),
+        "horizon": whole_quotient("minutes_away", 5),
+        "day_type": day_type(),
+    }
+    return snapshots.withColumns(features)
