@@ -44,7 +44,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply. Left to itself, Spark would size their tasks by the input."""
+    """Deal out rows that are about to multiply or are dear to parse. Spark would size their tasks by bytes."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

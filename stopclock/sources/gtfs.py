@@ -68,7 +68,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack(archives: DataFrame, members: Sequence[str] = MEMBERS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Open every archive. Pass the result to `inventory` and to `records`."""
-    wanted = archives.select("archive_id", "feed_name", "fetched_at", "zip_bytes")
+    wanted = archives.select("archive_id", "feed_name", "fetched_at", "zip_bytes").hint("rebalance", "archive_id")
     options = {"members": tuple(members), "block_bytes": block_bytes, "schema": to_arrow_schema(_UNPACKED)}
     return wanted.mapInArrow(partial(unzip.unpack_batches, **options), _UNPACKED).hint("rebalance")
 
