@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from stopclock.analytics import summaries
 from stopclock.modes import RawLogs
 from stopclock.operators.headways import lookback_start
+from stopclock.sources.scratch import cached
 from stopclock.sources.store import Store
-from stopclock.sources.tables import DatedTable
+from stopclock.sources.tables import DatedTable, distinct_dates
 
 
 def update_headway_summaries(store: Store, headways: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def update_fleet_summaries(store: Store, logs: RawLogs) -> DataFrame:
 def _update(store: Store, name: str, schema: StructType, rows: DataFrame) -> DataFrame:
     table = DatedTable(store.spark, f"{store.mart_root}/{name}", schema, "collected_date", "collected_date")
     if table.dates():
-        start = lookback_start(table.dates()[-1])
-        table.replace_dates(rows.where(F.col("collected_date") >= start), table.dates(start))
+        with cached(rows.where(F.col("collected_date") >= lookback_start(table.dates()[-1]))) as recent:
+            table.replace_dates(recent, distinct_dates(recent, "collected_date"))
     else:
         table.replace(rows)
     return table.read()

@@ -136,6 +136,6 @@ def test_exports_are_plain_parquet_and_replace_earlier_ones(spark, tmp_path):
 
 
 def test_daily_summaries_outlive_their_raw_rows(spark, store):
-    update_fleet_summaries(store, logs_of(spark, [*two_trains(8, 5), *two_trains(10, 5)]))
+    update_fleet_summaries(store, logs_of(spark, [*two_trains(8, 5), *two_trains(9, 5), *two_trains(10, 5)]))
     stored = update_fleet_summaries(store, logs_of(spark, two_trains(10, 5) * 2))
-    assert tuples(stored.select(F.day("collected_date"), "row_count")) == [(8, 2), (10, 4)]
+    assert tuples(stored.select(F.day("collected_date"), "row_count")) == [(8, 2), (9, 2), (10, 4)]
