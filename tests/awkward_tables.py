@@ -1,7 +1,7 @@
 """A small, made-up set of input tables that is dense in ties, nulls, repeats and boundary values.
 
 Values are drawn from short lists, so that keys collide. Times cluster around midnight, a clock change and the
-moments at which the named queries split their input. The corrupt payloads are corrupt on purpose.
+moments at which the named queries split their input. Payloads and archives are corrupted on purpose.
 """
 
 import json
@@ -12,7 +12,7 @@ from pathlib import Path
 from stopclock import BUS, TRAIN
 from stopclock.modes import Mode
 from stopclock.sources.feeds import ENVELOPES, FEED_KEYS
-from tests.support import land
+from tests.support import land, zipped
 
 LOGGED_AROUND = [
     datetime(2024, 2, 10, 23),
@@ -35,6 +35,35 @@ BUS_ROUTES = ["17"] * 12 + ["8", "018", "X9", "", None]
 TRAIN_ROUTES = ["Red"] * 8 + ["P", "P", "Brn", "Blue", "red ", None]
 FLAGS = [False] * 12 + [True, None]
 
+TRICKY_STOPS = (
+    "\ufeff\r\nstop_name,stop_id,stop_lat\r\n"
+    '"Mill, ""Old""\r\nRoad",007,41.5\r\n\r\n'
+    'back\\slash\\,"",  \n'
+    '12" gauge,8,"\n"\n'
+    '"""",\U0001f68c,\n'
+    "short\n"
+    "long,9,1,2"
+)
+TRIPS = "trip_id,route_id\nt,17\n"
+STOP_TIMES = "trip_id,stop_id,arrival_time\nt,007,25:10:00\nt,7,1:00:00\ngone,007,2:00:00\n"
+
+
+def _damaged(content: bytes) -> bytes:
+    return content[:45] + bytes([content[45] ^ 255]) + content[46:]
+
+
+JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
+ARCHIVES = [
+    (5, "", JAN, zipped({"stops.txt": TRICKY_STOPS, "trips.txt": TRIPS, "stop_times.txt": STOP_TIMES})),
+    (4, "", FEB, zipped({"old/stops.txt": "stop_id\n1\n", "trips.txt": "route_id,trip_id,x\n17,t,\n"})),
+    (6, "", FEB, zipped({"trips.txt": TRIPS + "t,18\nu,17\n,19\n", "routes.txt": "route_id\n"})),
+    (3, "", MAR, _damaged(zipped({"stops.txt": "stop_id\n" + "1\n" * 50}))),
+    (2, "b", JAN, zipped({"trips.txt": TRIPS, "calendar.txt": ""})),
+    (1, "b", FEB, zipped({"trips.txt": "trip_id\n"})),
+    (7, "b", MAR, zipped({"trips.txt": TRIPS})[:-9]),
+    (8, "c", MAR, None),
+]
+
 
 def write(folder: Path, seed: int) -> None:
     dice = random.Random(seed)
@@ -43,6 +72,7 @@ def write(folder: Path, seed: int) -> None:
         land(folder, mode.responses_table, _responses(dice, mode))
     places = [("1000", "bus"), ("1000", "bus"), ("2", "bus"), ("quiet", "bus"), ("40", "train"), ("3", "train")]
     land(folder, "tracked_stops", places)
+    land(folder, "gtfs_archives", ARCHIVES)
     for table, rows in _timetable(dice).items():
         land(folder, table, rows)
 

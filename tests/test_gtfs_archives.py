@@ -12,43 +12,15 @@ from stopclock import Dataset
 from stopclock.analytics.timetable_versions import ID_COLUMNS, archive_contents, version_changes
 from stopclock.jobs import timetables
 from stopclock.sources import gtfs
+from tests.awkward_tables import ARCHIVES, TRIPS
 from tests.support import frame, tuples, values, zipped
 
-TRICKY_STOPS = (
-    "\ufeff\r\nstop_name,stop_id,stop_lat\r\n"
-    '"Mill, ""Old""\r\nRoad",007,41.5\r\n\r\n'
-    'back\\slash\\,"",  \n'
-    '12" gauge,8,"\n"\n'
-    '"""",\U0001f68c,\n'
-    "short\n"
-    "long,9,1,2"
-)
-TRIPS = "trip_id,route_id\nt,17\n"
-STOP_TIMES = "trip_id,stop_id,arrival_time\nt,007,25:10:00\nt,7,1:00:00\ngone,007,2:00:00\n"
-
-
-def damaged(content: bytes) -> bytes:
-    return content[:45] + bytes([content[45] ^ 255]) + content[46:]
-
-
-JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
-MADE_UP = [
-    (5, "", JAN, zipped({"stops.txt": TRICKY_STOPS, "trips.txt": TRIPS, "stop_times.txt": STOP_TIMES})),
-    (4, "", FEB, zipped({"old/stops.txt": "stop_id\n1\n", "trips.txt": "route_id,trip_id,x\n17,t,\n"})),
-    (6, "", FEB, zipped({"trips.txt": TRIPS + "t,18\nu,17\n,19\n", "routes.txt": "route_id\n"})),
-    (3, "", MAR, damaged(zipped({"stops.txt": "stop_id\n" + "1\n" * 50}))),
-    (2, "b", JAN, zipped({"trips.txt": TRIPS, "calendar.txt": ""})),
-    (1, "b", FEB, zipped({"trips.txt": "trip_id\n"})),
-    (7, "b", MAR, zipped({"trips.txt": TRIPS})[:-9]),
-    (8, "c", MAR, None),
-]
-
 
 @pytest.fixture(params=["made_up", "sample"])
 def archives(request, spark, medium_sample):
     if request.param == "sample":
         return Dataset(spark, medium_sample).table("gtfs_archives")
-    return frame(spark, MADE_UP, "gtfs_archives")
+    return frame(spark, ARCHIVES, "gtfs_archives")
 
 
 def read_plainly(archives):
@@ -136,7 +108,7 @@ def test_later_loads_replace_only_their_own_feed_and_never_with_an_older_version
 @pytest.mark.parametrize("block_bytes", [1, 16])
 def test_cutting_members_into_blocks_changes_no_record(spark, block_bytes):
     def records(size):
-        unpacked = gtfs.unpack(frame(spark, MADE_UP, "gtfs_archives"), block_bytes=size)
+        unpacked = gtfs.unpack(frame(spark, ARCHIVES, "gtfs_archives"), block_bytes=size)
         return Counter((row.archive_id, row.member, *row["values"]) for row in gtfs.records(unpacked).collect())
 
     assert records(block_bytes) == records(gtfs.BLOCK_BYTES)
