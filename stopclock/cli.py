@@ -125,6 +125,20 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run Spark SQL on the store's raw logs, staging views, marts and timetables."""
+    publish.expose_store(_store(spark, arguments))
+    _emit(spark.sql(arguments.statement), arguments)
+
+
+def _catalog(spark: SparkSession, arguments: Arguments) -> None:
+    """List the modes, routes, destinations and stops that the dashboard can show."""
+    stats = publish.open_mart(spark, arguments.marts, "headway_stats")
+    entries = dashboard.route_catalog(stats).join(dashboard.stop_catalog(stats), ["mode", "route"])
+    order = [f"{level}_position" for level in ("mode", "route", "destination", "stop")]
+    _emit(entries.orderBy(order).drop(*order), arguments)
+
+
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Show one stop's heatmap, summary and trend from a folder of marts or exports."""
     selection = dashboard.Selection(arguments.mode, arguments.route, arguments.destination, arguments.stop)
@@ -242,6 +256,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command("superseded", _superseded, "store")
     option("--grace-hours", type=float, default=24, help="the longest that any reader or writer runs")
 
+    option = command("sql", _sql, "store", "output")
+    option("statement")
+
+    option = command("catalog", _catalog, "output")
+    option("--marts", required=True, help="a store's marts folder, or an export folder")
+
     option = command("dashboard", _dashboard, "output")
     for name in ("--marts", "--mode", "--route", "--destination", "--stop"):
         option(name, required=True)

@@ -45,7 +45,7 @@ def load_timetables(store: Store, archives: DataFrame) -> dict[str, int]:
     loaded = dict(zip(map(gtfs.table_name, gtfs.MEMBERS), run_together(store.spark, loads), strict=True))
     if headers:
         origins.replace(newest.select(*_ORIGIN))
-    stored_scheduled_arrivals(store).createOrReplaceTempView("gtfs_scheduled_arrivals")
+    expose_scheduled_arrivals(store)
     logger.info("Rows loaded: %s", loaded)
     return loaded
 
@@ -61,9 +61,14 @@ def stored_scheduled_arrivals(store: Store) -> DataFrame:
     return scheduled_arrivals(stored_timetable(store), within=["feed_name"])
 
 
+def expose_scheduled_arrivals(store: Store) -> None:
+    stored_scheduled_arrivals(store).createOrReplaceTempView("gtfs_scheduled_arrivals")
+
+
 def _load_member(
     store: Store, member: str, unpacked: DataFrame, fresh: DataFrame, header: list[str] | None
 ) -> int:
+    """Swap in the `fresh` versions of one table. `header` has all their column names, or is None without any."""
     name = gtfs.table_name(member)
     table = store.timetable(name)
     if header is None and table.exists:

@@ -35,6 +35,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.mart_root = f"{root}/marts"
+        self.timetable_root = f"{root}/timetable"
         self.export_root = export_root or f"{root}/exports"
         self.archive_root = archive_root or f"{root}/archive"
 
@@ -59,7 +60,7 @@ class Store:
         return Table(self.spark, f"{self.export_root}/{name}", self.mart(name).schema)
 
     def timetable(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/timetable/{name}")
+        return Table(self.spark, f"{self.timetable_root}/{name}")
 
     def state_path(self, name: str) -> str:
         """The place for a job's own working table or stream checkpoint."""
@@ -97,10 +98,10 @@ class Store:
 
     def superseded_folders(self, grace: timedelta) -> list[str]:
         """The data folders of all tables that have been out of use for `grace`, and may be removed."""
-        areas = [f"{self.root}/{area}" for area in ("raw", "quarantine", "timetable", "state")]
+        areas = [f"{self.root}/{area}" for area in ("raw", "quarantine", "state")]
         return [
             folder
-            for area in (*areas, self.mart_root, self.export_root, self.archive_root)
-            for table in tables_in(self.spark, area)
+            for area in (*areas, self.mart_root, self.timetable_root, self.export_root, self.archive_root)
+            for table in tables_in(self.spark, area).values()
             for folder in table.superseded_folders(grace)
         ]

@@ -219,10 +219,10 @@ class LogTable(DatedTable):
             self._commit(added, removed, notes)
 
 
-def tables_in(spark: SparkSession, folder: str) -> list[Table]:
-    """The tables that lie directly below a folder."""
-    first_versions = Folder(spark, folder).names(f"*/{_version_file(1)}")
-    return [Table(spark, f"{folder}/{name.partition('/')[0]}") for name in first_versions]
+def tables_in(spark: SparkSession, folder: str) -> dict[str, Table]:
+    """The tables that lie directly below a folder, by name."""
+    names = [path.partition("/")[0] for path in Folder(spark, folder).names(f"*/{_version_file(1)}")]
+    return {name: Table(spark, f"{folder}/{name}") for name in names}
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:

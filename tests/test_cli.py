@@ -28,6 +28,7 @@ def test_collect_refresh_and_look_at_a_stop(run, tmp_path):
     assert "2 rows archived, 2 trimmed" in run("refresh", *store, "--as-of", "2024-02-01T00:00")
     assert "|archive|raw_bus_predictions|2|" in run("status", *store)
     assert "|summary|1|NULL|NULL|NULL|1|12.0|12.0|12|" in run("dashboard", "--marts", tmp_path / "public", *stop)
+    assert "|bus|8|Bus|8|Northbound|Main|5|1|" in run("catalog", "--marts", tmp_path / "public")
     assert "raw/raw_bus_predictions" in run("superseded", *store, "--grace-hours", 0)
 
 
@@ -38,6 +39,8 @@ def test_imported_logs_can_be_built_from_after_they_were_archived(spark, run, st
     assert "2 trimmed" in run("trim", "--store", store.root)
     assert "All checks passed" in run("build", "--store", store.root)
     assert "|headway_stats|1|1|" in run("publish", "--store", store.root)
+    counts = "SELECT headway_minutes, (SELECT count(*) FROM stg_train_arrivals) FROM headways"
+    assert "|7|0|" in run("sql", counts, "--store", store.root)
     run("summarize", "--store", store.root)
     assert open_mart(spark, store.mart_root, "headway_summaries").first().histogram == {7: 1}
 
@@ -58,6 +61,8 @@ def test_load_timetables_from_a_folder(run, store, tmp_path):
     (tmp_path / "zips" / "metro").mkdir(parents=True)
     (tmp_path / "zips" / "metro" / "feed.zip").write_bytes(zipped({"stops.txt": "stop_id\n1\n2\n"}))
     assert "gtfs_stops: 2 rows loaded" in run("load-timetables", "--store", store.root, "--zips", tmp_path / "zips")
+    unserved = "SELECT feed_name, stop_id FROM gtfs_stops ANTI JOIN gtfs_scheduled_arrivals USING (feed_name, stop_id)"
+    assert "|metro|2|" in run("sql", unserved, "--store", store.root)
 
 
 def test_a_named_query_can_be_written_out(spark, run, small_sample, tmp_path):

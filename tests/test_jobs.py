@@ -131,7 +131,7 @@ def test_exports_are_plain_parquet_and_replace_earlier_ones(spark, tmp_path):
     for export in manifest.collect():
         assert export.size_bytes == sum(file.stat().st_size for file in Path(export.location).glob("*.parquet")) > 0
         assert_same_rows(pq.read_table(export.location, partitioning=None), store.mart(export.mart).read())
-    assert sorted(publish.expose_marts(spark, store.export_root)) == sorted(EXPORTED_MARTS)
+    assert sorted(publish.expose_tables(spark, store.export_root)) == sorted(EXPORTED_MARTS)
     assert spark.table("headway_stats").schema == schemas.HEADWAY_STATS
 
 
