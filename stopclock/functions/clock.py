@@ -6,7 +6,7 @@ everything here is measured from a fixed origin.
 """
 
 from collections.abc import Collection, Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+EPOCH = datetime(1970, 1, 1)
+
 # Indexed by day_of_week.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
@@ -83,13 +85,15 @@ def date_of(time: ColumnOrName) -> Column:
 
 def falls_on(time: ColumnOrName, dates: Collection[date | None]) -> Column:
     """Whether a time's date is among the given ones. None among them stands for a null time."""
-    on_real_date = date_of(time).isin(sorted(day for day in dates if day))
+    # Days are compared by number, because PySpark cannot make a literal of a date from a badly wrong clock.
+    on_real_date = F.unix_date(date_of(time)).isin(sorted((day - EPOCH.date()).days for day in dates if day))
     return on_real_date | as_column(time).isNull() if None in dates else on_real_date
 
 
 def widened(dates: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
-    """The dates, each with some days before and after it."""
-    return {day + timedelta(days=offset) for day in dates for offset in range(-before, after + 1)}
+    """The dates, each with some days before and after it, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in dates for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def midnight(day: ColumnOrName) -> Column:

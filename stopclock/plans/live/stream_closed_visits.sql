@@ -1,7 +1,8 @@
 -- uses: visit_snapshots
--- A visit stays open for an hour after its latest predicted time, and the watermark trails by two hours.
+-- A visit stays open for an hour after its latest predicted time. The watermark starts at 1970 and trails by two hours.
 SELECT * EXCLUDE (vehicle, recency, visit_start)
 FROM visit_snapshots
 WINDOW visit AS (PARTITION BY mode, vehicle, stop_id, visit_start)
 QUALIFY recency = min(recency) OVER visit
+    AND max(predicted_arrival) OVER visit + INTERVAL 1 HOUR > '1970-01-01'
     AND max(predicted_arrival) OVER visit + INTERVAL 3 HOURS <= max(predicted_arrival) OVER ()

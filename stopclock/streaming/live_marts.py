@@ -10,7 +10,7 @@ Merging the same snapshots twice changes nothing, and a table that missed a chan
 so a stream can stop between any two writes.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -104,7 +104,7 @@ def merge_visits(store: Store, snapshots: DataFrame, notes: Notes | None = None)
         if not dates.starts:
             return
         spans = new
-        if within_reach := table.dates(min(dates.starts) - timedelta(days=1)):
+        if within_reach := table.dates(min(widened(dates.starts, before=1))):
             touched, untouched = _split_by_reach(table.read_dates(within_reach), new)
             dates = dates.union(_SpanDates.of(touched))
             carried_over = untouched.where(falls_on("latest_predicted", dates.ends))

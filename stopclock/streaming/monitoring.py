@@ -113,12 +113,12 @@ def stream_closed_visits(
 ) -> None:
     """Append each visit's arrival once, when the feeds have moved `patience` beyond it.
 
-    This suits consumers that cannot take corrections, and its state is bounded. In return, a snapshot that
-    comes after its visit was closed is lost; `live_marts.stream_visits` loses none. Predicted times lie up
-    to 90 minutes ahead, so the patience must be longer than that.
+    This suits consumers that cannot take corrections, and its state is bounded. In return it loses the snapshots
+    that lie behind the watermark, which starts at 1970 and which one clock far ahead drags along;
+    `live_marts.stream_visits` loses none. Predictions look 90 minutes ahead, so the patience must be longer.
     """
     # A watermark needs a zoned timestamp. Counting from the epoch keeps clock changes out of it.
-    since_epoch = clock.elapsed(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), "predicted_arrival")
+    since_epoch = clock.elapsed(clock.wall_time(clock.EPOCH), "predicted_arrival")
     closed = (
         staging.snapshots(logs)
         .withColumns({"due": F.timestamp_micros(since_epoch), "snapshot": visits.packed_snapshot()})

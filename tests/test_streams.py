@@ -77,6 +77,13 @@ def test_a_visit_that_chains_over_days_stays_one_arrival(spark, store, tmp_path)
     assert values(store.mart("arrival_history").read(), "predicted_arrival") == [at("2024-01-12 23:30")]
 
 
+def test_rows_from_a_badly_wrong_clock_do_not_stop_a_stream(spark, store, tmp_path):
+    days = ("0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31")
+    land(tmp_path, BUS.raw_table, [bus(f"{day} {due}", vehicle_id=due) for day in days for due in ("10:00", "10:07")])
+    live_marts.stream_headways(Dataset(spark, str(tmp_path)).raw_streams(), store)
+    assert values(store.mart("headways").read(), "predicted_arrival") == [at(f"{day} 10:07") for day in days]
+
+
 def test_late_punctual_rows_withdraw_an_alert(spark, store, tmp_path):
     def alerts_after(rows):
         land(tmp_path, BUS.raw_table, rows)
