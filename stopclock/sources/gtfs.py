@@ -18,7 +18,7 @@ from stopclock.schemas import INPUTS, LONG, TEXT, TIME, schema
 from stopclock.sources import unzip
 from stopclock.sources.dataset import Timetable
 from stopclock.sources.files import Folder
-from stopclock.sources.unzip import MEMBERS, QUOTED_FIELD, RECORD
+from stopclock.sources.unzip import FIELD_AFTER_COMMA, MEMBERS, RECORD
 
 # The module travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
@@ -26,8 +26,6 @@ cloudpickle.register_pickle_by_value(unzip)
 # Spark reads stored blocks several thousand at a time, so they are kept small.
 BLOCK_BYTES = 32 << 10
 
-_FIELD = rf",((?:{QUOTED_FIELD})?+[^,]*+)"
-
 _UNPACKED = schema(
     archive_id=LONG,
     feed_name=TEXT,
@@ -85,7 +83,7 @@ def records(unpacked: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     explode = F.explode_outer if keep_empty else F.explode
     lines = unpacked.withColumn("text", explode(F.regexp_extract_all("text", F.lit(RECORD), 0)))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_AFTER_COMMA), 1)
     values = F.transform(F.slice(fields, 1, F.array_size("header")), _unquote)
     return lines.withColumn("values", values).drop("text")
 

@@ -1,7 +1,6 @@
 """Inflating zip archives into blocks of whole CSV records. This is the only Python that executors run."""
 
 import codecs
-import csv
 import io
 import lzma
 import re
@@ -17,9 +16,10 @@ MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "stop_times.txt", "calendar.t
 
 # These patterns mean the same in Python and in Java. A record is made of ordinary text, of quotes in the
 # middle of a field, which are ordinary too, and of quoted fields, which may hold line breaks.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_PIECE = rf'[^"\r\n]++|\r(?!\n)|(?<=[^,\n])"|{QUOTED_FIELD}'
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_PIECE = rf'[^"\r\n]++|\r(?!\n)|(?<=[^,\n])"|{_QUOTED_FIELD}'
 RECORD = rf'(?:{_PIECE}|")++'
+FIELD_AFTER_COMMA = rf",((?:{_QUOTED_FIELD})?+[^,]*+)"
 _WHOLE_RECORDS = re.compile(rf"(?:(?:{_PIECE})*+\r?\n)*+".encode())
 
 _BATCH_BYTES = 4 << 20
@@ -52,12 +52,17 @@ def _parts(content: bytes | None, members: Sequence[str], block_bytes: int) -> I
         with archive.open(member) as stream:
             for text in _blocks(stream, block_bytes):
                 if not loaded["header"] and (first := re.search(RECORD, text)):
-                    loaded["header"] = next(csv.reader(io.StringIO(first[0], newline="")))
+                    loaded["header"] = _column_names(first[0])
                     text = text[first.end() :]
                 yield loaded | {"text": text}
         yield loaded
 
 
+def _column_names(header: str) -> list[str]:
+    fields = re.findall(FIELD_AFTER_COMMA, f",{header}")
+    return [field[1:-1].replace('""', '"') if re.fullmatch(_QUOTED_FIELD, field) else field for field in fields]
+
+
 def _open_intact(content: bytes | None) -> zipfile.ZipFile | None:
     """The archive, if all its timetable members pass their checksums, so that none is ever half loaded."""
     try:

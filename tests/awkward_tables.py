@@ -36,7 +36,7 @@ TRAIN_ROUTES = ["Red"] * 8 + ["P", "P", "Brn", "Blue", "red ", None]
 FLAGS = [False] * 12 + [True, None]
 
 TRICKY_STOPS = (
-    "\ufeff\r\nstop_name,stop_id,stop_lat\r\n"
+    '\ufeff\r\nstop_name,"stop_id",stop_lat\r\n'
     '"Mill, ""Old""\r\nRoad",007,41.5\r\n\r\n'
     'back\\slash\\,"",  \n'
     '12" gauge,8,"\n"\n'
