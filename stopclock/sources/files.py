@@ -52,6 +52,12 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry. Only for entries that the caller itself made, under a unique name, in this run."""
+        if not name:
+            raise ValueError("A folder never removes itself.")
+        self._files.delete(self._path(name), True)
+
     def create_temporary_folder(self, purpose: str) -> str:
         """Make a new, uniquely named subfolder that goes away when this application ends."""
         name = f"{purpose}-{uuid4().hex}"

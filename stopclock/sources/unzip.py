@@ -1,4 +1,4 @@
-"""Inflating zip archives into blocks of whole CSV records. This is the only Python that executors run."""
+"""Inflating zip archives into blocks of whole CSV records. The transit jobs run no other Python in tasks."""
 
 import codecs
 import io
