@@ -120,11 +120,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def defined(name: str, folder: str | Path) -> pa.Table:
     """What the SQL definition of that name gives for a folder of input tables."""
+    return run_sql(sql_definition(name), folder)
+
+
+def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return pa.table(database.sql(sql_definition(name)))
+        return pa.table(database.sql(statement))
 
 
 @contextmanager
