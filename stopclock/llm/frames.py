@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from stopclock.llm.arrays import text_slices
 from stopclock.sources.scratch import materialize
 
+# Tables of short rows are broadcast up to this many.
+BROADCAST_ROWS = 100_000
+
 _STEP_SETTINGS = {
     # Nothing reads a step's shuffle files once its table is written, and they are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -37,6 +40,11 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def broadcast_if_few(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """Broadcast a table whose count of rows allows it. A larger one is joined by a shuffle, which splits hot keys."""
+    return F.broadcast(table) if (table.count() if rows is None else rows) <= BROADCAST_ROWS else table
+
+
 def set_aside(rows: DataFrame, *needed: str) -> DataFrame:
     """Rename all but the needed columns by their position, so that none can clash with a working column."""
     return rows.toDF(*_working_names(rows, needed))

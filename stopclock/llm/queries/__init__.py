@@ -6,12 +6,19 @@ it lies beside this file, and the tests compare the query with it.
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.llm.decontamination import find_contamination
 from stopclock.llm.jaccard_join import JaccardJoin
+from stopclock.llm.packing import SequencePacker
+from stopclock.llm.quality_classifier import SubwordClassifier
+from stopclock.llm.quality_rules import judge_quality
+from stopclock.llm.secret_scan import PATTERNS, scan_secrets
 from stopclock.llm.substring_dedup import remove_repeated_passages
+from stopclock.llm.toxicity import ToxicityModel
+from stopclock.llm.warc import read_archives, resolve_revisits, write_archives
+from stopclock.sources.scratch import scratch_path
 
 
 def sql_definition(name: str) -> str:
@@ -44,3 +51,65 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, equal payloads as revisits, and report per page what is read back."""
+    archives = scratch_path(spark, "warc")
+    write_archives(table(spark, folder, "pages"), archives, min_revisit_bytes=0)
+    records = resolve_revisits(read_archives(spark, archives))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, whose labels a model does not see."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the chance that its quality is good, learnt from the labels that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = SubwordClassifier.fit(docs, table(spark, folder, "labels").where(~_held_out()), "quality")
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text statistics and whether they are usual for its language and source."""
+    return judge_quality(table(spark, folder, "documents"), keep_text=False).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the counts and a digest of the secrets known by their form, and the spans of all its secrets."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document, with its place in a sequence of 1024 tokens and a checksum of its ids."""
+    pieces = SequencePacker(capacity=1024, end_id=0).pieces(table(spark, folder, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its expected severity and whether it is toxic, learnt from the labels that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = ToxicityModel.fit(docs, table(spark, folder, "labels").where(~_held_out()), "toxic")
+    return model.score(docs).select(
+        "doc_id", "is_toxic", "toxic_probability", "severity", "grade", _held_out().alias("held_out")
+    )
