@@ -5,7 +5,6 @@ stops to the trips that can be boarded there, and from those trips to their late
 """
 
 from datetime import datetime, time
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from stopclock.operators.relational import lookup, union_all
 from stopclock.operators.sequences import with_position
 from stopclock.session import run_together
 from stopclock.sources.dataset import Timetable
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import materialize, release
 
 # The time it takes to walk between any two stops of one complex.
 WALK_SECONDS = 300
@@ -33,16 +32,17 @@ def fewest_rides(timetable: Timetable, origin: str) -> DataFrame:
         .groupBy("trip_id", "complex_id")
         .agg(F.min("stop_sequence").alias("first_call"), F.max("stop_sequence").alias("last_call"))
     )
-    reached = complexes.where(F.col("stop_id") == origin).selectExpr("complex_id", "0L AS rides")
-    for rides in count():
-        frontier = reached.where(F.col("rides") == rides)
-        if frontier.isEmpty():
-            return complexes.join(reached, "complex_id", "left").select("stop_id", "rides")
+    reached = frontier = complexes.where(F.col("stop_id") == origin).selectExpr("complex_id", "0L AS rides")
+    rides = 0
+    while not frontier.isEmpty():
+        rides += 1
         boardable = passes.join(frontier, "complex_id", "left_semi")
         boarded = boardable.groupBy("trip_id").agg(F.min("first_call").alias("boarded"))
-        onward = lookup(passes, boarded, ["trip_id"]).where("last_call > boarded")
-        further = onward.select("complex_id", F.lit(rides + 1))
-        reached = materialize(reached.union(further).groupBy("complex_id").agg(F.min("rides").alias("rides")))
+        onward = lookup(passes, boarded, ["trip_id"]).where("last_call > boarded").select("complex_id").distinct()
+        frontier = materialize(onward.join(reached, "complex_id", "left_anti"))
+        reached = reached.union(frontier.select("complex_id", F.lit(rides)))
+    release(passes)
+    return complexes.join(reached, "complex_id", "left").select("stop_id", "rides")
 
 
 def earliest_arrival(timetable: Timetable, origin: str, start: datetime) -> DataFrame:
@@ -62,7 +62,9 @@ def earliest_arrival(timetable: Timetable, origin: str, start: datetime) -> Data
     there = complexes.where(F.col("stop_id") == origin).select("stop_id", F.lit(start_seconds).cast("long").alias("at"))
     best = _improve(there.limit(0), there, complexes)
     while not (frontier := best.where("improved")).isEmpty():
-        best = _improve(best, _ride(frontier, calls), complexes)
+        previous, best = best, _improve(best, _ride(frontier, calls), complexes)
+        release(previous)
+    release(calls)
     return complexes.join(best, "stop_id", "left").select(
         "stop_id",
         clock.shifted(clock.wall_time(midnight), F.col("at") * clock.SECOND).alias("earliest_at"),

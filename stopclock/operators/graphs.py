@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import materialize, release
 
 # Pointers followed between two writes: each step multiplies the distance covered by one more than this.
 JUMPS_PER_STEP = 3
@@ -15,7 +15,7 @@ def forest_roots(links: DataFrame) -> DataFrame:
     Nodes take over the pointer of the node that they point at, so the steps grow with the log of the depth.
     """
     start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "settled": F.lit(False)}
-    pointers = materialize(links.withColumns(start).select("node", *start))
+    pointers = stored = materialize(links.withColumns(start).select("node", *start))
     while True:
         onward = pointers.select(F.col("node").alias("root"), F.struct(*start).alias("next"))
         for _ in range(JUMPS_PER_STEP):
@@ -26,6 +26,8 @@ def forest_roots(links: DataFrame) -> DataFrame:
                 "coalesce(next.settled, true) AS settled",
             )
         pointers = materialize(pointers)
+        release(stored)
+        stored = pointers
         if pointers.where("NOT settled").isEmpty():
             return pointers.drop("settled")
 
@@ -36,10 +38,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     In each step every node joins its smallest neighbour and the resulting trees shrink to their roots.
     """
     labelled = nodes.select("node", F.col("node").alias("component"))
-    while not (links := materialize(_distinct_links(links))).isEmpty():
+    links = materialize(_distinct_links(links))
+    while not links.isEmpty():
         roots = forest_roots(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
         labelled = _to_roots(labelled, "component", roots)
-        links = _to_roots(_to_roots(links, "a", roots), "b", roots)
+        previous, links = links, materialize(_distinct_links(_to_roots(_to_roots(links, "a", roots), "b", roots)))
+        release(previous)
     return labelled
 
 

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.relational import lookup
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import materialize, release
 
 # Iterations between two writes to the shared folder.
 ITERATIONS_PER_STEP = 10
-# A node with more links than this is worth an extra shuffle per iteration, which lets Spark split its join.
-HUB_LINKS = 1_000_000
 
 _FLOWS = [f"flow_{index}" for index in range(ITERATIONS_PER_STEP + 1)]
 
@@ -33,17 +31,19 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     shares = lookup(links, outflow, ["source"]).select(F.col("source").alias("node"), "target", share)
     # A link to itself without a share carries a node's own columns through each iteration.
     shares = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share")))
-    has_hub = not shares.groupBy("node").count().where(F.col("count") > HUB_LINKS).isEmpty()
 
-    state = materialize(nodes.select("node")).selectExpr("node", "0D AS score", "1D AS flow_0")
+    stored = materialize(nodes.select("node"))
+    state = stored.selectExpr("node", "0D AS score", "1D AS flow_0")
     while not state.where(F.abs("flow_0") > tolerance * F.col("score")).isEmpty():
         for done, flow in enumerate(_FLOWS[1:], start=1):
             own = ["score", *_FLOWS[:done]]
             carried = [F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in own]
             inflow = F.expr(f"coalesce(sum(share * {_FLOWS[done - 1]}), 0) AS {flow}")
-            sent = lookup(shares, state, ["node"]) if has_hub else shares.join(state, "node")
-            state = sent.groupBy(F.col("target").alias("node")).agg(*carried, inflow)
-        state = _extrapolate(materialize(state))
+            state = lookup(shares, state, ["node"]).groupBy(F.col("target").alias("node")).agg(*carried, inflow)
+        previous, stored = stored, materialize(state)
+        release(previous)
+        state = _extrapolate(stored)
+    release(shares)
     total = state.agg(F.sum("score")).first()[0]
     return state.select("node", (F.col("score") / total).alias("score"))
 
