@@ -3,13 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from stopclock.operators.sequences import with_running
+
 logger = logging.getLogger(__name__)
 
-# Probabilities are ranked in this many bins for the area under the ROC curve.
-ROC_BINS = 10_000
+# Probabilities are ranked in this many blocks side by side.
+ROC_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,14 @@ def compare(rows: DataFrame, metric: str, model_loss: Column, baseline_loss: Col
 
 def area_under_roc(rows: DataFrame, probability: str, label: str) -> DataFrame:
     """One row of scores with the chance that a positive outranks a negative. Any constant answer gets 0.5."""
-    bins = rows.groupBy(F.floor(F.col(probability) * ROC_BINS).alias("bin")).agg(
+    ties = rows.groupBy(probability).agg(
         F.count_if(label).cast("double").alias("positives"),
         F.count_if(~F.col(label)).cast("double").alias("negatives"),
     )
-    # The window has one row per bin, however many rows were scored.
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
-    area = F.try_divide(F.sum(F.col("positives") * F.col("outranked")), F.sum("positives") * F.sum("negatives"))
-    return bins.withColumn("outranked", outranked).agg(
+    block = F.floor(F.col(probability) * ROC_BLOCKS)
+    ranked = with_running(ties, "so_far", F.sum, F.col("negatives"), keys=[], order=[probability], block=block)
+    outranked = F.col("so_far") - F.col("negatives") / 2
+    area = F.try_divide(F.sum(F.col("positives") * outranked), F.sum("positives") * F.sum("negatives"))
+    return ranked.agg(
         F.lit("area_under_roc").alias("metric"), area.alias("model"), F.lit(0.5).alias("baseline")
     )
