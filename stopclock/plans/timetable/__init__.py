@@ -14,6 +14,8 @@ from stopclock.sources.scratch import materialize
 FIRST_DATE = date(2024, 3, 4)
 LAST_DATE = date(2024, 3, 10)
 
+_SIGHTING = ("route", "destination", "stop_name", "collected_at", "is_delayed")
+
 
 def gtfs_zip_extract(spark: SparkSession, folder: str) -> DataFrame:
     """What each zip archive holds of the six timetable files."""
@@ -86,14 +88,13 @@ def trip_schedule_matching(spark: SparkSession, folder: str) -> DataFrame:
 
 def outage_arrival_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """The arrivals that outages and failed polls hid, each with the inflated gap that it breaks up."""
-    arrivals = inputs.stored_arrivals(spark, folder, "route", "destination", "stop_name", "collected_at")
+    arrivals = inputs.stored_arrivals(spark, folder, *_SIGHTING)
     return outages.with_gaps(materialize(_missed_arrivals(spark, folder, arrivals)), arrivals)
 
 
 def repaired_headways(spark: SparkSession, folder: str) -> DataFrame:
     """The headways once the arrivals that the collector missed are filled in."""
-    details = ("route", "destination", "stop_name", "collected_at", "hour_of_day", "day_of_week", "day_name")
-    arrivals = inputs.stored_arrivals(spark, folder, *details)
+    arrivals = inputs.stored_arrivals(spark, folder, *_SIGHTING, "hour_of_day", "day_of_week", "day_name")
     return outages.repaired_headways(_missed_arrivals(spark, folder, arrivals), arrivals)
 
 
