@@ -83,11 +83,18 @@ def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
-def falls_on(time: ColumnOrName, dates: Collection[date | None]) -> Column:
-    """Whether a time's date is among the given ones. None among them stands for a null time."""
-    # Days are compared by number, because PySpark cannot make a literal of a date from a badly wrong clock.
-    on_real_date = F.unix_date(date_of(time)).isin(sorted((day - EPOCH.date()).days for day in dates if day))
-    return on_real_date | as_column(time).isNull() if None in dates else on_real_date
+def falls_on(column: str, dates: Collection[date | None]) -> Column:
+    """Whether a column's date is among the given ones. None among them stands for a null.
+
+    Consecutive dates become one plain range on the column, which a scan can take over as a filter.
+    """
+    real = {day.toordinal() for day in dates if day}
+    firsts, lasts = (map(date.fromordinal, sorted(day for day in real if day + step not in real)) for step in (-1, 1))
+    tests = [
+        f"({column} >= TIMESTAMP_NTZ '{first}' AND {column} <= TIMESTAMP_NTZ '{last} 23:59:59.999999')"
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
+    return F.expr(" OR ".join([*tests, f"{column} IS NULL" if None in dates else "false"]))
 
 
 def widened(dates: Iterable[date], before: int = 0, after: int = 0) -> set[date]:

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def test_a_time_window_prunes_the_dates_of_the_stored_mart(spark, small_sample,
     assert re.search(r"PartitionFilters: \[[^\]]*collected_date#\d+ >= 2024-03-05", plan_of(recent))
 
 
+def test_sets_of_dates_reach_the_scan_as_ranges(spark, small_sample, store, capsys):
+    dates = {date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 7)}
+    inputs.snapshots(spark, small_sample).where(clock.falls_on("predicted_arrival", dates)).explain("formatted")
+    stored = marts.build_headways(store, inputs.arrivals(spark, small_sample))
+    stored.where(clock.falls_on("collected_date", dates)).explain("formatted")
+    pushed = re.findall(r"PushedFilters: .*GreaterThanOrEqual\((\w+),2024-03-01", capsys.readouterr().out)
+    assert pushed == ["predicted_arrival", "predicted_arrival", "collected_date"]
+
+
 def one_key_for_a_week(spark):
     due = clock.shifted(clock.wall_time(at("00:00")), F.col("id") * 6 * clock.SECOND)
     fixed = staging.snapshots(logs_of(spark, [bus("10:00")])).drop("predicted_arrival").first().asDict()
