@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.modes import RawLogs
-from stopclock.session import tune
 
 
 class Timetable(NamedTuple):
@@ -47,9 +46,6 @@ class Dataset:
     folder: str
     files_per_batch: int | None = None
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
