@@ -82,6 +82,11 @@ def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     return trips.segment_travel_times(inputs.arrivals(spark, folder))
 
 
+def journey_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long to allow between any two observed stops of a route, waiting included."""
+    return trips.journey_times(inputs.stored_arrivals(spark, folder, "route", "destination", "is_delayed"))
+
+
 def peak_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """How many vehicles each route had under way at once on each day, and when."""
     spans = vehicle_trips(spark, folder).select("mode", "route", "vehicle", "started_at", "ended_at")
