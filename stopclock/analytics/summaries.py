@@ -54,6 +54,12 @@ def fleet_summaries(logs: RawLogs) -> DataFrame:
     return seen.groupBy(*ROUTE_DAY).agg(F.count("*").alias("row_count"), *sketches)
 
 
+def merge_fleet_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per route and date, from any number."""
+    sketches = [F.hll_union_agg(name).alias(name) for name in ("vehicles", "stops")]
+    return summaries.groupBy(*ROUTE_DAY).agg(F.sum("row_count").alias("row_count"), *sketches)
+
+
 def fleet_counts_from_summaries(summaries: DataFrame) -> DataFrame:
     """Distinct vehicles and stops per route for each date and, under a null date, over all of them."""
     return summaries.groupingSets([ROUTE_DAY, ROUTE_DAY[:2]], *ROUTE_DAY).agg(

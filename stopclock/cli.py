@@ -8,21 +8,23 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.jobs import marts, publish, refresh, retention, summaries, timetables
+from stopclock.jobs import audit, marts, publish, refresh, retention, summaries, timetables
 from stopclock.operators import dashboard, quality
 from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope
 from stopclock.plans import named_queries
 from stopclock.session import build_session
 from stopclock.sources import gtfs
 from stopclock.sources.dataset import Dataset
+from stopclock.sources.files import OWN_FILES
+from stopclock.sources.scratch import materialize
 from stopclock.sources.store import Store
 from stopclock.sources.tables import MissingTableError
-from stopclock.streaming import collector, monitoring, worker
+from stopclock.streaming import closed_visits, collector, monitoring, worker
 
 MONITORS = {
     "delay_alerts": monitoring.stream_delay_alerts,
     "vehicle_status": monitoring.stream_vehicle_status,
-    "closed_visits": monitoring.stream_closed_visits,
+    "closed_visits": closed_visits.stream_closed_visits,
 }
 
 Arguments = argparse.Namespace
@@ -34,6 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stopclock").setLevel(logging.INFO)
+    OWN_FILES.forget()
     try:
         succeeded = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
     except MissingTableError as error:
@@ -49,19 +52,46 @@ def _collect(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _worker(spark: SparkSession, arguments: Arguments) -> None:
-    """Ingest newly landed responses, and update, check and export the marts after each batch."""
+    """Ingest newly landed responses; after each batch update, check and export the marts, and trim the logs."""
     landing, scope = _landing(spark, arguments)
-    options = {"quarantine": arguments.quarantine, "publish_every": timedelta(hours=arguments.publish_hours)}
-    inserted = worker.run_worker(landing, _store(spark, arguments), scope, arguments.every, **options)
+    inserted = worker.run_worker(
+        landing,
+        _store(spark, arguments),
+        scope,
+        arguments.every,
+        quarantine=arguments.quarantine,
+        publish_every=timedelta(hours=arguments.publish_hours),
+        retention_days=arguments.retention_days,
+    )
     _print_counts(inserted, "inserted")
 
 
+def _periodic_worker(spark: SparkSession, arguments: Arguments) -> bool:
+    """Ingest newly landed responses, and run a whole refresh every few hours."""
+    landing, scope = _landing(spark, arguments)
+    turns = worker.run_periodic_worker(
+        landing,
+        _store(spark, arguments),
+        scope,
+        arguments.turns,
+        every_seconds=arguments.every,
+        refresh_every=timedelta(hours=arguments.refresh_hours),
+        retention_days=arguments.retention_days,
+    )
+    return all(turn.report and turn.report.succeeded for turn in turns)
+
+
 def _monitor(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a live table current from the landed responses."""
     predictions = collector.prediction_streams(*_landing(spark, arguments))
     MONITORS[arguments.table](predictions, _store(spark, arguments), arguments.every)
 
 
+def _flush_visits(spark: SparkSession, arguments: Arguments) -> None:
+    """Emit the visits that the closed_visits monitor still holds open."""
+    closed_visits.flush(_store(spark, arguments))
+
+
 def _import_logs(spark: SparkSession, arguments: Arguments) -> None:
     """Add existing raw tables to the store's logs. Importing them twice adds them twice."""
     _store(spark, arguments).import_logs(Dataset(spark, arguments.tables).raw_logs())
@@ -93,11 +123,23 @@ def _trim(spark: SparkSession, arguments: Arguments) -> bool:
     return _report_retention(retention.archive_and_trim(_store(spark, arguments), cutoff))
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of the raw logs."""
+    retention.compact_logs(_store(spark, arguments))
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """Show where the stored marts differ from a full rebuild, and the dates that need a backfill."""
+    drift = materialize(audit.audit_marts(_store(spark, arguments)))
+    _emit(drift.where("NOT in_sync"), arguments)
+    print("Dates to backfill:", *audit.dates_to_backfill(drift) or ["none"])
+
+
 def _summarize(spark: SparkSession, arguments: Arguments) -> None:
     """Update the daily headway histograms and fleet sketches."""
     store = _store(spark, arguments)
-    summaries.update_headway_summaries(store, store.mart("headways").read())
-    summaries.update_fleet_summaries(store, store.raw_logs())
+    summaries.update_headway_summaries(store)
+    summaries.update_fleet_summaries(store)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -207,6 +249,8 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
     option = groups["expiry"].add_argument
     option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the operator's wall-clock time")
+
+    option = groups["retention"].add_argument
     option("--retention-days", type=int, default=retention.RETENTION_DAYS)
 
     option = groups["screening"].add_argument
@@ -230,16 +274,23 @@ def _parser() -> argparse.ArgumentParser:
         return own.add_argument
 
     command("collect", _collect, "store", "landing")
-    command("refresh", _refresh, "store", "expiry", "screening")
-    command("trim", _trim, "store", "expiry")
+    command("refresh", _refresh, "store", "expiry", "retention", "screening")
+    command("trim", _trim, "store", "expiry", "retention")
+    command("compact", _compact, "store")
+    command("audit", _audit, "store", "output")
+    command("flush-visits", _flush_visits, "store")
     command("summarize", _summarize, "store")
     command("build", _build, "store")
     command("publish", _publish, "store")
     command("status", _status, "store")
 
-    option = command("worker", _worker, "store", "landing", "screening")
+    option = command("worker", _worker, "store", "landing", "retention", "screening")
     option("--publish-hours", type=float, default=0, help="least time between two exports")
 
+    option = command("periodic-worker", _periodic_worker, "store", "landing", "retention")
+    option("--refresh-hours", type=float, default=worker.REFRESH_EVERY / timedelta(hours=1))
+    option("--turns", type=datetime.fromisoformat, nargs="+", help="refresh once as of each of these times instead")
+
     option = command("monitor", _monitor, "store", "landing")
     option("table", choices=MONITORS)
 
@@ -260,7 +311,7 @@ def _parser() -> argparse.ArgumentParser:
     option("statement")
 
     option = command("catalog", _catalog, "output")
-    option("--marts", required=True, help="a store's marts folder, or an export folder")
+    option("--marts", required=True, help="a store's marts folder, an export folder, or plain Parquet")
 
     option = command("dashboard", _dashboard, "output")
     for name in ("--marts", "--mode", "--route", "--destination", "--stop"):

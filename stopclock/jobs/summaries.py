@@ -1,36 +1,58 @@
 """Keeping the daily summaries in the store.
 
-Like the headway mart, each table is recomputed from the day before its latest date on, so older summaries
-outlive the rows that they came from.
+Each run adds the raw loads that the summaries have not seen, whatever their dates. So late rows count, and the
+summaries outlive the rows that they came from.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopclock.analytics import summaries
+from stopclock.jobs.retention import unseen_loads
 from stopclock.modes import RawLogs
-from stopclock.operators.headways import lookback_start
+from stopclock.operators import staging
 from stopclock.sources.scratch import cached
 from stopclock.sources.store import Store
-from stopclock.sources.tables import DatedTable, distinct_dates
+from stopclock.sources.tables import DatedTable, Notes, distinct_dates
+from stopclock.streaming import live_marts
 
 
-def update_headway_summaries(store: Store, headways: DataFrame) -> DataFrame:
-    """Bring the daily headway histograms up to date, and return all that are stored."""
-    return _update(store, "headway_summaries", summaries.HEADWAY_SUMMARIES, summaries.headway_summaries(headways))
+def update_headway_summaries(store: Store) -> DataFrame:
+    """Bring the daily headway histograms up to date with the store's logs, and return all that are stored."""
+    return add_to_headway_summaries(store, *unseen_loads(store, live_marts.visit_table(_workspace(store))))
 
 
-def update_fleet_summaries(store: Store, logs: RawLogs) -> DataFrame:
-    """Bring the daily sketches of vehicles and stops up to date, and return all that are stored."""
-    return _update(store, "fleet_summaries", summaries.FLEET_SUMMARIES, summaries.fleet_summaries(logs))
+def update_fleet_summaries(store: Store) -> DataFrame:
+    """Bring the daily sketches of vehicles and stops up to date with the store's logs, and return all of them."""
+    return add_to_fleet_summaries(store, *unseen_loads(store, _fleet_table(store)))
 
 
-def _update(store: Store, name: str, schema: StructType, rows: DataFrame) -> DataFrame:
-    table = DatedTable(store.spark, f"{store.mart_root}/{name}", schema, "collected_date", "collected_date")
-    if table.dates():
-        with cached(rows.where(F.col("collected_date") >= lookback_start(table.dates()[-1]))) as recent:
-            table.replace_dates(recent, distinct_dates(recent, "collected_date"))
-    else:
-        table.replace(rows)
+def add_to_headway_summaries(store: Store, new_rows: RawLogs, notes: Notes | None = None) -> DataFrame:
+    """A late row can move an arrival, so the visits are kept, and the dates whose headways change are redone."""
+    own, table = _workspace(store), _table(store, "headway_summaries", summaries.HEADWAY_SUMMARIES)
+    live_marts.merge_visits(own, staging.snapshots(new_rows), notes)
+    live_marts.follow_visits(own)
+    live_marts.follow_arrivals(own)
+    live_marts.follow_headways(own, table, summaries.headway_summaries)
     return table.read()
+
+
+def add_to_fleet_summaries(store: Store, new_rows: RawLogs, notes: Notes | None = None) -> DataFrame:
+    """Merge the sketches of new rows into those of their dates."""
+    table = _fleet_table(store)
+    with cached(summaries.fleet_summaries(new_rows)) as new:
+        dates = distinct_dates(new, "collected_date")
+        table.replace_dates(summaries.merge_fleet_summaries(table.read_dates(dates).unionByName(new)), dates, notes)
+    return table.read()
+
+
+def _workspace(store: Store) -> Store:
+    return store.workspace("headway_summaries")
+
+
+def _fleet_table(store: Store) -> DatedTable:
+    return _table(store, "fleet_summaries", summaries.FLEET_SUMMARIES)
+
+
+def _table(store: Store, name: str, schema: StructType) -> DatedTable:
+    return DatedTable(store.spark, f"{store.mart_root}/{name}", schema, "collected_date", "collected_date")

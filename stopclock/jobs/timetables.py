@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stopclock import schemas
@@ -27,8 +27,8 @@ _ORIGIN = ["feed_name", "member", "archive_id", "fetched_at"]
 def load_timetables(store: Store, archives: DataFrame) -> dict[str, int]:
     """Give every feed the newest readable version of each table, and count the rows loaded per table.
 
-    An absent member, an unreadable archive or an older archive leaves the feed's table as it is. Afterwards
-    the joined view `gtfs_scheduled_arrivals` is available to SQL.
+    An absent member, an unreadable archive or an older archive leaves the feed's table as it is, and the files of
+    other feeds are not touched. Afterwards the joined view `gtfs_scheduled_arrivals` is available to SQL.
     """
     unpacked = materialize(gtfs.unpack(archives))
     offered = gtfs.inventory(unpacked).where(F.col("status") == "loaded").select(*_ORIGIN, "header")
@@ -73,15 +73,18 @@ def _load_member(
     table = store.timetable(name)
     if header is None and table.exists:
         return 0
-    chosen = fresh.where(F.col("member") == member)
+    chosen, before = fresh.where(F.col("member") == member), set(table.folders)
     columns = _column_names(header or [], schemas.INPUTS[name].names)
     blocks = unpacked.where(F.col("member") == member).join(chosen, "archive_id", "left_semi")
-    rows = gtfs.records(blocks).select(
-        "feed_name", *(gtfs.value_of(source).alias(column) for source, column in columns.items())
-    )
-    kept = [table.read().join(chosen, "feed_name", "left_anti")] if table.exists else []
-    table.replace(union_all([*kept, rows]))
-    return table.read().join(chosen, "feed_name", "left_semi").count()
+    counts = Observation()
+    records = gtfs.records(blocks).observe(counts, F.count("*").alias("rows"), F.sum("surplus").alias("surplus"))
+    values = [gtfs.value_of(source).alias(column) for source, column in columns.items()]
+    table.replace_feeds(records.select("feed_name", *values), chosen)
+    # A plan that turns out to be empty reports no counts at all.
+    seen = counts.get if set(table.folders) - before else {}
+    if seen.get("surplus"):
+        logger.warning("%d fields of %s lie beyond their header and were left out.", seen["surplus"], member)
+    return seen.get("rows", 0)
 
 
 def _column_names(header: Iterable[str], standard: list[str]) -> dict[str, str]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.analytics.feed_health import collected_date
-from stopclock.functions.clock import wall_time
 from stopclock.jobs import marts
 from stopclock.modes import BUS, MODES, TRAIN, Mode
 from stopclock.operators.relational import union_all
@@ -14,7 +13,6 @@ from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope, scope_coverag
 from stopclock.plans import inputs
 from stopclock.sources import feeds
 from stopclock.sources.dataset import Dataset
-from stopclock.sources.scratch import scratch_path
 from stopclock.sources.tables import LOAD_NUMBER
 from stopclock.streaming import collector
 
@@ -42,18 +40,14 @@ def tracked_scope_coverage(
     return scope_coverage(inputs.logs(spark, folder), inputs.scope(spark, folder, routes))
 
 
-def collect_cycle(spark: SparkSession, folder: str, first_run: datetime = datetime(2024, 3, 12, 17)) -> DataFrame:
+def collect_cycle(spark: SparkSession, folder: str, first_run: datetime = inputs.FIRST_COLLECTION) -> DataFrame:
     """Stored and newly added raw rows per date, after two collector runs on logs that hold history.
 
     The first run finds the responses that had landed by `first_run`, and the second the rest.
     """
     store, scope = inputs.loaded_store(spark, folder), inputs.scope(spark, folder)
-    history = {mode: store.raw(mode).version for mode in MODES}
-    dataset, landing = Dataset(spark, folder), Dataset(spark, scratch_path(spark, "landing"))
-    is_early = F.col("collected_at") < wall_time(first_run)
-    for has_landed in (is_early, ~is_early):
-        for name in (mode.responses_table for mode in MODES):
-            dataset.table(name).where(has_landed).write.mode("append").parquet(landing.path(name))
+    history = {mode: store.raw(mode).last_load for mode in MODES}
+    for landing in inputs.landings(spark, folder, [first_run]):
         collector.collect(landing, store, scope)
     return union_all(
         store.raw(mode)

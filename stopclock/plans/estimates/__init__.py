@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.analytics import summaries
-from stopclock.jobs.summaries import update_fleet_summaries, update_headway_summaries
+from stopclock.jobs.summaries import add_to_fleet_summaries, add_to_headway_summaries
 from stopclock.models import arrival_correction, delay_risk, service_profiles
 from stopclock.models import headway_forecast as forecasting
 from stopclock.models.holdout import Holdout
@@ -22,13 +22,13 @@ SPLIT_DATE = date(2024, 3, 5)
 
 def approx_headway_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Headway percentiles per route and hour, merged from stored daily histograms."""
-    stored = update_headway_summaries(inputs.empty_store(spark), inputs.headways(spark, folder))
+    stored = add_to_headway_summaries(inputs.empty_store(spark), inputs.logs(spark, folder))
     return summaries.percentiles_from_summaries(stored)
 
 
 def approx_fleet_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct vehicles and stops per route, daily and overall, estimated from stored daily sketches."""
-    stored = update_fleet_summaries(inputs.empty_store(spark), inputs.logs(spark, folder))
+    stored = add_to_fleet_summaries(inputs.empty_store(spark), inputs.logs(spark, folder))
     return summaries.fleet_counts_from_summaries(stored)
 
 

@@ -1,10 +1,13 @@
 """What the named queries start from."""
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopclock.modes import RawLogs
+from stopclock.functions.clock import wall_time
+from stopclock.modes import MODES, RawLogs
 from stopclock.operators import staging, visits
 from stopclock.operators.headways import headways_of
 from stopclock.operators.scope import TRACKED_TRAIN_ROUTES, Scope
@@ -14,6 +17,8 @@ from stopclock.sources.store import Store
 
 # The moment that queries take for "now" unless they are given another.
 AS_OF = datetime(2024, 3, 12, 8)
+# Queries that replay two collector runs have the first at this time.
+FIRST_COLLECTION = datetime(2024, 3, 12, 17)
 
 
 def logs(spark: SparkSession, folder: str) -> RawLogs:
@@ -54,3 +59,14 @@ def loaded_store(spark: SparkSession, folder: str) -> Store:
     store = empty_store(spark)
     store.import_logs(logs(spark, folder))
     return store
+
+
+def landings(spark: SparkSession, folder: str, times: Sequence[datetime]) -> Iterator[Dataset]:
+    """Replay the landing of the responses: one folder as it was before each of the times, and then with all."""
+    source, landing = Dataset(spark, folder), Dataset(spark, scratch_path(spark, "landing"))
+    landed = F.lit(False)
+    for is_due in [*(F.col("collected_at") < wall_time(time) for time in times), F.lit(True)]:
+        for name in (mode.responses_table for mode in MODES):
+            source.table(name).where(is_due & ~landed).write.mode("append").parquet(landing.path(name))
+        landed = is_due.eqNullSafe(True)
+        yield landing

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock.operators import staging
 from stopclock.plans import inputs
 from stopclock.sources.dataset import Dataset
-from stopclock.streaming import collector, live_marts, monitoring, worker
+from stopclock.streaming import closed_visits, collector, live_marts, monitoring, worker
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,8 @@ def stream_vehicle_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """The arrivals of the visits that the watermark has closed, each emitted once and never corrected."""
+    """Every visit's arrival, emitted once when the feeds have moved past it or have ended."""
     store = inputs.empty_store(spark)
-    monitoring.stream_closed_visits(Dataset(spark, folder).raw_streams(), store)
-    return monitoring.closed_visit_table(store).read()
+    closed_visits.stream_closed_visits(Dataset(spark, folder).raw_streams(), store)
+    closed_visits.flush(store)
+    return closed_visits.closed_visit_table(store).read()

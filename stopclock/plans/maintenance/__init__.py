@@ -9,38 +9,48 @@ from pyspark.sql import functions as F
 
 from stopclock.analytics.feed_health import collected_date
 from stopclock.functions.clock import wall_time
-from stopclock.jobs import marts, publish, refresh, retention
+from stopclock.jobs import audit, marts, publish, refresh, retention
 from stopclock.modes import MODES, Mode, RawLogs
 from stopclock.operators import quality
 from stopclock.operators.headways import headways_of
 from stopclock.operators.relational import union_all
 from stopclock.plans import inputs
 from stopclock.session import run_together
+from stopclock.sources.scratch import materialize, scratch_path
 from stopclock.sources.store import EXPORTED_MARTS, Store
+from stopclock.streaming import collector, worker
 
 # The incremental queries replay a run at each of these times, and then one that sees the end of the logs.
 EARLIER_RUNS = (datetime(2024, 3, 1, 8), datetime(2024, 3, 6, 17))
+# The worker's replayed turns, and those during which the export folder cannot be reached.
+WORKER_TURNS = tuple(datetime(2024, 3, 13, hour) for hour in (6, 8, 10))
+EXPORT_OUTAGES = WORKER_TURNS[1:2]
 
 
 def on_time_incremental(spark: SparkSession, folder: str, runs: Sequence[datetime] = EARLIER_RUNS) -> DataFrame:
     """The on-time mart after several runs, each adding only what is newer than its high-water mark."""
-    store, logs = inputs.empty_store(spark), inputs.logs(spark, folder)
-    for run in runs:
-        marts.update_on_time(store, logs.where(_collected_by(run)))
-    return marts.update_on_time(store, logs)
+    return _replay_on_time_runs(inputs.empty_store(spark), inputs.logs(spark, folder), runs)
 
 
 def headway_stats_incremental(spark: SparkSession, folder: str, runs: Sequence[datetime] = EARLIER_RUNS) -> DataFrame:
     """The headway mart after several runs with a lookback, with the raw logs trimmed after each."""
-    return _replay_headway_runs(spark, folder, runs).mart("headway_stats").read()
+    return _replay_headway_runs(inputs.empty_store(spark), inputs.logs(spark, folder), runs)
 
 
 def headway_stats_backfill(
     spark: SparkSession, folder: str, first: date = date(2024, 2, 26), last: date = date(2024, 3, 3)
 ) -> DataFrame:
     """The incrementally built headway mart after a range of its frozen dates was recomputed from all rows."""
-    store = _replay_headway_runs(spark, folder, EARLIER_RUNS)
-    return marts.backfill_headway_stats(store, inputs.logs(spark, folder), first, last)
+    store, logs = inputs.empty_store(spark), inputs.logs(spark, folder)
+    _replay_headway_runs(store, logs, EARLIER_RUNS)
+    return marts.backfill_headway_stats(store, logs, first, last)
+
+
+def mart_drift_audit(spark: SparkSession, folder: str, runs: Sequence[datetime] = EARLIER_RUNS) -> DataFrame:
+    """Where the two incrementally built marts differ from a full build, per route and date."""
+    store, logs = inputs.empty_store(spark), inputs.logs(spark, folder)
+    run_together(spark, [partial(replay, store, logs, runs) for replay in (_replay_headway_runs, _replay_on_time_runs)])
+    return audit.audit_marts(store, logs)
 
 
 def publish_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +88,20 @@ def mart_export(spark: SparkSession, folder: str) -> DataFrame:
     return publish.export_manifest(store)
 
 
+def mart_scan(spark: SparkSession, folder: str, first_export: datetime = datetime(2024, 3, 5, 8)) -> DataFrame:
+    """The served marts as opened from the store, from an export made twice, and from a folder of plain Parquet."""
+    store, logs, plain = inputs.empty_store(spark), inputs.logs(spark, folder), scratch_path(spark, "plain")
+    for rows in (logs.where(F.col("collected_at") < wall_time(first_export)), logs):
+        marts.build_marts(store, rows)
+        publish.export_marts(store)
+    for name in ("headway_stats", "on_time_by_route_hour"):
+        store.mart(name).read().write.parquet(f"{plain}/{name}.parquet")
+    return union_all(
+        publish.scan_marts(spark, place).select(F.lit(source).alias("source"), "*")
+        for source, place in {"store": store.mart_root, "export": store.export_root, "plain": plain}.items()
+    )
+
+
 def raw_archive(
     spark: SparkSession, folder: str, runs: Sequence[datetime] = (inputs.AS_OF - timedelta(hours=2), inputs.AS_OF)
 ) -> DataFrame:
@@ -101,7 +125,7 @@ def raw_archive(
 def raw_trim(spark: SparkSession, folder: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
     """Per raw table and date, the rows that a trim retained and those that it moved to the archive."""
     store = inputs.loaded_store(spark, folder)
-    retention.archive_and_trim(store, retention.retention_cutoff(as_of))
+    _trim(store, as_of)
 
     def account(mode: Mode) -> DataFrame:
         retained = store.raw(mode).read().withColumn("retained", F.lit(True))
@@ -122,14 +146,61 @@ def raw_trim(spark: SparkSession, folder: str, as_of: datetime = inputs.AS_OF) -
 def refresh_and_publish(spark: SparkSession, folder: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
     """The rows in every table of a store after its first refresh."""
     store = inputs.loaded_store(spark, folder)
-    refresh.refresh(store, as_of)
-    return store.row_counts()
+    retention.raise_errors(refresh.refresh(store, as_of).retention)
+    return store.row_counts().drop("observation_total")
+
+
+def worker_with_retention(
+    spark: SparkSession,
+    folder: str,
+    turns: Sequence[datetime] = WORKER_TURNS,
+    export_outages: Sequence[datetime] = EXPORT_OUTAGES,
+) -> DataFrame:
+    """The rows in every table after each turn of the periodic worker, which carries on after a failed export."""
+    store, scope = inputs.loaded_store(spark, folder), inputs.scope(spark, folder)
+    cut_off = Store(spark, store.root, export_root="unreachable://exports")
+    counts = []
+    for number, (as_of, landing) in enumerate(zip(turns, inputs.landings(spark, folder, turns[:-1])), start=1):
+        (turn,) = worker.run_periodic_worker(landing, cut_off if as_of in export_outages else store, scope, [as_of])
+        if turn.report:
+            retention.raise_errors(turn.report.retention)
+        elif "unreachable" not in turn.error:
+            raise RuntimeError(turn.error)
+        counts.append(materialize(store.row_counts().select(F.lit(number).cast("long").alias("turn"), "*")))
+    return union_all(counts)
+
+
+def raw_compaction(spark: SparkSession, folder: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
+    """The rows, files and bytes of each raw log after two collector runs, a trim and a compaction."""
+    store, scope = inputs.loaded_store(spark, folder), inputs.scope(spark, folder)
+    for landing in inputs.landings(spark, folder, [inputs.FIRST_COLLECTION]):
+        collector.collect(landing, store, scope)
+    before = {mode: store.raw(mode).file_sizes() for mode in MODES}
+    _trim(store, as_of)
+    retention.compact_logs(store)
+
+    def account(mode: Mode) -> DataFrame:
+        log = store.raw(mode)
+        on_disk = spark.read.schema(log.schema).parquet(log.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        places = {"retained_rows": log.read(), "archived_rows": store.archive(mode).read(), "rows_on_disk": on_disk}
+        sizes = {"before": before[mode], "after": log.file_sizes()}
+        return union_all(rows.select(F.lit(place).alias("place")) for place, rows in places.items()).agg(
+            F.lit(mode.raw_table).alias("table_name"),
+            *(F.count_if(F.col("place") == place).alias(place) for place in places),
+            *(
+                F.lit(measure(sizes[moment])).cast("long").alias(f"{name}_{moment}")
+                for name, measure in (("files", len), ("bytes", sum))
+                for moment in sizes
+            ),
+        )
+
+    return union_all(map(account, MODES))
 
 
 def rebuild_from_archive(spark: SparkSession, folder: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
     """The headway mart rebuilt in full from the archive and the trimmed logs."""
     store = inputs.loaded_store(spark, folder)
-    retention.archive_and_trim(store, retention.retention_cutoff(as_of))
+    _trim(store, as_of)
     refresh.rebuild_from_archive(store)
     return store.mart("headway_stats").read()
 
@@ -138,14 +209,21 @@ def _collected_by(time: datetime) -> Column:
     return F.col("collected_at") <= wall_time(time)
 
 
-def _replay_headway_runs(spark: SparkSession, folder: str, runs: Sequence[datetime]) -> Store:
-    store = inputs.empty_store(spark)
-    retained = inputs.logs(spark, folder)
+def _trim(store: Store, as_of: datetime) -> None:
+    retention.raise_errors(retention.archive_and_trim(store, retention.retention_cutoff(as_of)))
+
+
+def _replay_on_time_runs(store: Store, logs: RawLogs, runs: Sequence[datetime]) -> DataFrame:
+    for run in runs:
+        marts.update_on_time(store, logs.where(_collected_by(run)))
+    return marts.update_on_time(store, logs)
+
+
+def _replay_headway_runs(store: Store, retained: RawLogs, runs: Sequence[datetime]) -> DataFrame:
     for run in runs:
         marts.update_headway_stats(store, headways_of(retained.where(_collected_by(run))))
         retained = retained.where(F.col("collected_at") >= wall_time(retention.retention_cutoff(run)))
-    marts.update_headway_stats(store, headways_of(retained))
-    return store
+    return marts.update_headway_stats(store, headways_of(retained))
 
 
 def _table_and_date(mode: Mode) -> list[Column]:

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import time
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,14 +26,15 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matching(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The file name of the last entry that fits a glob pattern."""
-        entries = self._matching(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes in each file that fits a glob pattern."""
+        return [entry.getLen() for entry in self._matching(pattern)]
 
     def size(self, pattern: str) -> int:
-        """The bytes in the files that fit a glob pattern."""
-        return sum(entry.getLen() for entry in self._matching(pattern))
+        return sum(self.sizes(pattern))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -52,6 +55,13 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, making any folders on the way. Nothing is overwritten."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri}.")
+
     def remove(self, name: str) -> None:
         """Delete an entry. Only for entries that the caller itself made, under a unique name, in this run."""
         if not name:
@@ -64,3 +74,37 @@ class Folder:
         self._files.mkdirs(self._path(name))
         self._files.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
+
+
+class OwnFiles:
+    """The uniquely named files and folders that this run wrote into tables. They are all that it may free."""
+
+    def __init__(self) -> None:
+        self._in_use: set[str] = set()
+        self._retired_at: dict[str, float] = {}
+
+    def add(self, path: str) -> None:
+        self._in_use.add(path)
+
+    def retire(self, path: str, moved_to: str | None = None) -> None:
+        """Note that no table needs a path any more. One that another run wrote is left to the user's clean-up."""
+        if path in self._in_use:
+            self._in_use.remove(path)
+            self._retired_at[moved_to or path] = time.time()
+
+    def free(self, spark: SparkSession, below: str, grace: timedelta) -> None:
+        """Delete the retired paths within a folder that have been out of use for `grace`."""
+        horizon = time.time() - grace.total_seconds()
+        for path, retired_at in list(self._retired_at.items()):
+            if retired_at <= horizon and path.startswith(below.rstrip("/") + "/"):
+                parent, _, name = path.rpartition("/")
+                Folder(spark, parent).remove(name)
+                self._retired_at.pop(path, None)
+
+    def forget(self) -> None:
+        """Begin a new run, which owns nothing that was written before."""
+        self._in_use.clear()
+        self._retired_at.clear()
+
+
+OWN_FILES = OwnFiles()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
@@ -54,11 +54,17 @@ def read_text_folder(spark: SparkSession, folder: str) -> Timetable:
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Zip files laid out as `<folder>/<feed name>/*.zip`, in the shape of the `gtfs_archives` table."""
+    """Zip files laid out as `<folder>/<feed name>/*.zip`, in the shape of the `gtfs_archives` table.
+
+    Among a feed's files with the same time, the ids rise in the order of the names.
+    """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("archive_id"),
-        F.element_at(F.split("path", "/"), -2).alias("feed_name"),
+    feed_name = F.element_at(F.split("path", "/"), -2)
+    place = F.row_number().over(Window.partitionBy(feed_name, "modificationTime").orderBy("path")).cast("long")
+    ids = files.select("path", (F.shiftleft(place, 48) + F.shiftrightunsigned(F.xxhash64("path"), 16)).alias("id"))
+    return files.join(ids, "path").select(
+        F.col("id").alias("archive_id"),
+        feed_name.alias("feed_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.col("content").alias("zip_bytes"),
     )
@@ -79,13 +85,15 @@ def inventory(unpacked: DataFrame) -> DataFrame:
 def records(unpacked: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per record, whose `values` line up with `header`. Only empty values are null.
 
-    With `keep_empty`, every archive and member also has one row with null `values`.
+    `surplus` counts its fields beyond the header, which no name could reach. With `keep_empty`, every archive and
+    member also has one row with null `values`.
     """
     explode = F.explode_outer if keep_empty else F.explode
     lines = unpacked.withColumn("text", explode(F.regexp_extract_all("text", F.lit(RECORD), 0)))
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_AFTER_COMMA), 1)
-    values = F.transform(F.slice(fields, 1, F.array_size("header")), _unquote)
-    return lines.withColumn("values", values).drop("text")
+    values = F.transform(F.slice("fields", 1, F.array_size("header")), _unquote)
+    surplus = F.greatest(F.array_size("fields") - F.array_size("header"), F.lit(0))
+    return lines.withColumn("fields", fields).withColumns({"values": values, "surplus": surplus}).drop("text", "fields")
 
 
 def value_of(column: Column | str) -> Column:

@@ -3,14 +3,16 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.modes import MODES, Mode, RawLogs
 from stopclock.operators.relational import union_all
 from stopclock.session import run_together
-from stopclock.sources.tables import LOAD_NUMBER, DatedTable, LogTable, Table, tables_in
+from stopclock.sources.exports import Export
+from stopclock.sources.files import OWN_FILES, Folder
+from stopclock.sources.tables import LOAD_NUMBER, DatedTable, FeedTable, LogTable, Table, tables_in
 
 MARTS = ("arrival_history", "headways", "headway_stats", "on_time_by_route_hour")
 EXPORTED_MARTS = ("on_time_by_route_hour", "arrival_history", "headway_stats")
@@ -56,11 +58,15 @@ class Store:
     def dated_mart(self, name: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.mart_root}/{name}", *_DATED_MARTS[name])
 
-    def export(self, name: str) -> Table:
-        return Table(self.spark, f"{self.export_root}/{name}", self.mart(name).schema)
+    def export(self, name: str) -> Export:
+        return Export(self.spark, self.export_root, name, self.mart(name).schema)
 
-    def timetable(self, name: str) -> Table:
-        return Table(self.spark, f"{self.timetable_root}/{name}")
+    def timetable(self, name: str) -> FeedTable:
+        return FeedTable(self.spark, f"{self.timetable_root}/{name}")
+
+    def workspace(self, job: str) -> "Store":
+        """A store within this one, for a job that keeps marts of its own."""
+        return Store(self.spark, f"{self.root}/workspaces/{job}")
 
     def state_path(self, name: str) -> str:
         """The place for a job's own working table or stream checkpoint."""
@@ -79,7 +85,7 @@ class Store:
         """Add raw rows that were collected elsewhere to the raw logs, as one load each."""
         run_together(self.spark, [partial(self.raw(mode).append_load, raw) for mode, raw in logs.items()])
 
-    def tables(self) -> dict[tuple[str, str], Table]:
+    def tables(self) -> dict[tuple[str, str], Table | Export]:
         """The tables that a refresh maintains, by area and name."""
         logs = {"raw": self.raw, "quarantine": self.quarantine, "archive": self.archive}
         return {
@@ -89,19 +95,30 @@ class Store:
         }
 
     def row_counts(self) -> DataFrame:
-        """The rows of each of the `tables`, 0 where nothing has been written."""
-        counts = (
-            table.read().agg(F.lit(area), F.lit(name), F.count("*")).toDF("area", "table_name", "row_count")
+        """The `totals` of each of the `tables`. There are 0 rows where nothing has been written."""
+        return union_all(
+            table.read().agg(F.lit(area).alias("area"), F.lit(name).alias("table_name"), *totals(table.schema.names))
             for (area, name), table in self.tables().items()
         )
-        return union_all(counts)
+
+    def free_superseded(self, grace: timedelta) -> None:
+        """Delete what this run wrote to the store and what has been out of use for `grace`."""
+        for root in (self.root, self.export_root, self.archive_root):
+            OWN_FILES.free(self.spark, root, grace)
 
     def superseded_folders(self, grace: timedelta) -> list[str]:
         """The data folders of all tables that have been out of use for `grace`, and may be removed."""
         areas = [f"{self.root}/{area}" for area in ("raw", "quarantine", "state")]
-        return [
-            folder
-            for area in (*areas, self.mart_root, self.timetable_root, self.export_root, self.archive_root)
-            for table in tables_in(self.spark, area).values()
-            for folder in table.superseded_folders(grace)
+        areas += [self.mart_root, self.timetable_root, self.archive_root]
+        owners = [
+            *(table for area in areas for table in tables_in(self.spark, area).values()),
+            *map(self.export, EXPORTED_MARTS),
+            *map(self.workspace, Folder(self.spark, f"{self.root}/workspaces").names("*")),
         ]
+        return [folder for owner in owners for folder in owner.superseded_folders(grace)]
+
+
+def totals(columns: list[str]) -> list[Column]:
+    """The `row_count` of a table with these columns, and its `observation_total` if it counts observations."""
+    observations = F.zeroifnull(F.sum("observation_count")) if "observation_count" in columns else F.lit(None)
+    return [F.count("*").alias("row_count"), observations.cast("long").alias("observation_total")]

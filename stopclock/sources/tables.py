@@ -8,12 +8,15 @@ then names the folders that make up the table:
     <table>/_version-0000000007.json
 
 A job that dies before that file appears has changed nothing. The file also holds the job's notes, such as
-the last stream batch applied, which therefore always agree with the rows. Nothing is deleted here:
-`superseded_folders` lists what a clean-up may remove.
+the last stream batch applied, which therefore always agree with the rows. A run can free the folders that
+it wrote and then replaced; `superseded_folders` lists the rest for a clean-up.
 """
 
 import json
+import re
 import time
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import Any
@@ -23,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stopclock.functions.clock import date_of
+from stopclock.functions.clock import EPOCH, date_of
 from stopclock.schemas import LONG
-from stopclock.sources.files import Folder
+from stopclock.sources.files import OWN_FILES, Folder
 
 Notes = dict[str, Any]
 
@@ -33,6 +36,9 @@ Notes = dict[str, Any]
 # come late, so this is how a job tells the rows it has already handled from new ones that look the same.
 LOAD_NUMBER = "load_number"
 
+# Compaction aims at files of this size, and leaves a date alone if all but one average the smaller size.
+TARGET_FILE_BYTES, SMALL_FILE_BYTES = 128_000_000, 16_000_000
+
 # Spark's folder name for a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -76,14 +82,24 @@ class Table:
         """The plain Parquet folders, below `path`, that hold the current rows."""
         return self._state["folders"]
 
-    def changed_within(self, duration: timedelta) -> bool:
-        return self.exists and self._state["committed_at"] > time.time() - duration.total_seconds()
-
-    def size_bytes(self) -> int:
-        return sum(self._root.size(f"{folder}/*.parquet") for folder in self.folders)
+    def file_sizes(self) -> list[int]:
+        """The bytes in each data file that is kept for the table, in use or not."""
+        return self._root.sizes("write=*/*.parquet") + self._root.sizes("write=*/*=*/*.parquet")
 
     def read(self) -> DataFrame:
-        return self._read(self.folders)
+        return self.read_folders(self.folders)
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        if self.schema is None:
+            raise MissingTableError(f"No table has been written at {self.path}.")
+        if not folders:
+            return empty_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
+
+    def note(self, notes: Notes) -> None:
+        """Commit notes without changing any rows."""
+        self._commit([], [], notes)
 
     def create_if_missing(self) -> None:
         """Create the table, empty and with its declared schema."""
@@ -104,23 +120,31 @@ class Table:
             needed.update(state["folders"])
         dated = set(self._root.names("write=*/*=*"))
         found = dated | set(self._root.names("write=*")).difference(folder.partition("/")[0] for folder in dated)
-        return [f"{self.path}/{folder}" for folder in sorted(found - needed) if folder < _write_prefix(horizon)]
+        return [f"{self.path}/{folder}" for folder in sorted(found - needed) if folder < write_prefix(horizon)]
+
+    def free_superseded(self, grace: timedelta = timedelta(0)) -> None:
+        """Delete the folders that this run wrote and that have been out of use for `grace`."""
+        OWN_FILES.free(self.spark, self.path, grace)
 
     def _latest_state(self) -> dict[str, Any]:
-        latest = self._root.last_name("_version-*.json")
-        return json.loads(self._root.read_text(latest)) if latest else {"version": 0, "folders": [], "notes": {}}
+        """Versions have no gaps, so the last is found by doubling and halving rather than by listing them all."""
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if self.schema is None:
-            raise MissingTableError(f"No table has been written at {self.path}.")
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
+        def is_missing(version: int) -> bool:
+            return not self._root.exists(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return {"version": 0, "folders": [], "notes": {}}
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return json.loads(self._root.read_text(_version_file(latest)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{_write_prefix(time.time())}-{uuid4().hex[:12]}"
+    def _new_write(self) -> str:
+        return new_write_name()
+
+    def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
+        folder = folder or self._new_write()
         self._save(rows.select(self.schema.names).to(self.schema), f"{self.path}/{folder}")
         return self._folders_of(folder)
 
@@ -144,6 +168,29 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job.") from error
         self._state = json.loads(text)
+        for folder in added:
+            OWN_FILES.add(f"{self.path}/{folder}")
+        for folder in removed:
+            OWN_FILES.retire(f"{self.path}/{folder}")
+
+
+class FeedTable(Table):
+    """A table with one folder per `feed_name`, and every column that any of its feeds has had."""
+
+    def replace_feeds(self, rows: DataFrame, feeds: DataFrame) -> None:
+        """Drop all rows of the `feeds` and add `rows`, in one step. The files of other feeds stay as they are."""
+        known = self.schema or StructType()
+        self.schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
+        keys = {key for (key,) in feeds.select(F.sha1("feed_name")).distinct().collect()} if self.folders else set()
+        replaced = [folder for folder in self.folders if folder.rpartition("=")[2] in keys]
+        complete = empty_rows(self.spark, self.schema).unionByName(rows, allowMissingColumns=True)
+        self._commit(self._write(complete), replaced, {})
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.withColumn("feed-key", F.sha1("feed_name")).write.partitionBy("feed-key").parquet(path)
+
+    def _folders_of(self, write: str) -> list[str]:
+        return self._root.names(f"{write}/*=*")
 
 
 class DatedTable(Table):
@@ -162,18 +209,50 @@ class DatedTable(Table):
         return sorted({day for day in map(_date_of_folder, self.folders) if day and first <= day <= last})
 
     def read_dates(self, dates: Iterable[date | None]) -> DataFrame:
-        return self._read(self._folders_on(dates))
+        return self.read_folders(self._folders_on(dates))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored."""
         added = self._write(rows)
         self._commit(added, [], notes or {})
-        return self._read(added)
+        return self.read_folders(added)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date | None], notes: Notes | None = None) -> None:
         """Drop all rows of the given dates and add `rows`, in one step."""
         self._commit(self._write(rows), self._folders_on(dates), notes or {})
 
+    def compact(self) -> None:
+        """Merge the small files of each date. They are replaced only once the new ones hold the same rows."""
+        while files := self._files_wanted():
+            old, write = self._folders_on(files), self._new_write()
+            rows = self.read_folders(old)
+            counts = [((day - EPOCH.date()).days if day else None, count) for day, count in files.items()]
+            wanted = F.broadcast(self.spark.createDataFrame(counts, "_day int, _files int").coalesce(1))
+            (
+                rows.withColumn(self.date_column, date_of(self.dated_by))
+                .join(wanted, F.unix_date(self.date_column).eqNullSafe(F.col("_day")))
+                .repartition(sum(files.values()), self.date_column, F.pmod(F.xxhash64(*rows.columns), "_files"))
+                .drop("_day", "_files")
+                .sortWithinPartitions(self.date_column, self.dated_by)
+                .write.partitionBy(self.date_column)
+                .parquet(f"{self.path}/{write}")
+            )
+            new = self._folders_of(write)
+            if _fingerprint(self.read_folders(new)) != _fingerprint(rows):
+                raise OSError(f"The compacted files of {self.path} do not hold the rows that they should.")
+            self._commit(new, old, {})
+
+    def _files_wanted(self) -> dict[date | None, int]:
+        """The dates that have too many files, with the number that each should have."""
+        sizes = defaultdict(list)
+        for folder in self.folders:
+            sizes[_date_of_folder(folder)] += self._root.sizes(f"{folder}/*.parquet")
+        return {
+            day: sum(own) // TARGET_FILE_BYTES + 1
+            for day, own in sizes.items()
+            if len(own) > sum(own) // SMALL_FILE_BYTES + 1
+        }
+
     def _folders_on(self, dates: Iterable[date | None]) -> list[str]:
         wanted = set(dates)
         return [folder for folder in self.folders if _date_of_folder(folder) in wanted]
@@ -205,7 +284,19 @@ class LogTable(DatedTable):
     def append_load(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add raw rows as the next load, repeats and all, and return them as stored."""
         load = self.last_load + 1
-        return self.append(rows.withColumn(LOAD_NUMBER, F.lit(load)), {"last_load": load, **(notes or {})})
+        added = self._write(rows.withColumn(LOAD_NUMBER, F.lit(load)), self._new_write(load))
+        self._commit(added, [], {"last_load": load, **(notes or {})})
+        return self.read_folders(added)
+
+    def read_after(self, load: int) -> DataFrame:
+        """The rows of all later loads. A folder's name has the last load that it can hold, so no other is opened."""
+        bounds = {folder: re.search(r"-load(\d+)/", folder) for folder in self.folders}
+        later = [folder for folder, bound in bounds.items() if not bound or int(bound[1]) > load]
+        return self.read_folders(later).where(F.col(LOAD_NUMBER) > load)
+
+    def _new_write(self, load: int | None = None) -> str:
+        last = load or self.last_load
+        return f"{new_write_name()}-load{last}" if last else new_write_name()
 
     def _commit(self, added: list[str], removed: list[str], notes: Notes) -> None:
         try:
@@ -230,12 +321,25 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     return {row[0] for row in rows.select(date_of(column)).distinct().collect()}
 
 
+def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def write_prefix(seconds: float) -> str:
+    """What the names of the writes made at that time begin with. Later ones sort after it."""
+    return f"write=t{int(seconds * 1000):015d}"
+
+
+def new_write_name() -> str:
+    return f"{write_prefix(time.time())}-{uuid4().hex[:12]}"
+
+
 def _version_file(version: int) -> str:
     return f"_version-{version:010d}.json"
 
 
-def _write_prefix(seconds: float) -> str:
-    return f"write=t{int(seconds * 1000):015d}"
+def _fingerprint(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))).first())
 
 
 def _date_of_folder(folder: str) -> date | None:

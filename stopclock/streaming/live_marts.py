@@ -7,13 +7,14 @@ before it changed:
     observations  -> daily counts    -> on_time_by_route_hour
 
 Merging the same snapshots twice changes nothing, and a table that missed a change picks it up next time,
-so a stream can stop between any two writes.
+so a stream can stop between any two writes. A batch opens only the dates around its own rows, however long the
+history is.
 """
 
+from collections.abc import Callable, Collection
 from datetime import date
-from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +29,10 @@ from stopclock.sources.store import Store
 from stopclock.sources.tables import DatedTable, Notes, distinct_dates
 from stopclock.streaming.batches import caught_up, changed, pending_dates, run_stream
 
-_SNAPSHOT = schema(
+# The on-time counts of this many dates, those changed last, are kept apart from the running total of the others.
+OPEN_DATES = 8
+
+SNAPSHOT = schema(
     "mode",
     "vehicle",
     "route",
@@ -40,7 +44,7 @@ _SNAPSHOT = schema(
     collected_at=TIME,
     is_delayed=FLAG,
 )
-_VISIT = StructType([*_SNAPSHOT, *schema(earliest_predicted=TIME, latest_predicted=TIME)])
+_VISIT = StructType([*SNAPSHOT, *schema(earliest_predicted=TIME, latest_predicted=TIME, end_date=DATE)])
 _DAILY_COUNTS = schema(
     "mode",
     "route",
@@ -86,58 +90,87 @@ def stream_on_time(logs: RawLogs, store: Store, every_seconds: int | None = None
 
 
 def visit_table(store: Store) -> DatedTable:
-    """One span per visit, filed under the date on which it ends, so a batch can skip all dates before its own."""
-    return DatedTable(store.spark, store.state_path("visits"), _VISIT, "end_date", "latest_predicted")
+    """One span per visit, filed under the date on which it ends. The few that last over a day have a null date."""
+    return DatedTable(store.spark, store.state_path("visits"), _VISIT, "end_date", "end_date")
+
+
+def visits_around(store: Store, dates: Collection[date]) -> DataFrame:
+    """The stored visits that can have a snapshot on one of the dates."""
+    return visit_table(store).read_dates({None, *widened(dates, after=1)})
 
 
 def observation_table(store: Store) -> DatedTable:
     """The last snapshot of each on-time observation. All its snapshots predict the same date."""
     path = store.state_path("observations")
-    return DatedTable(store.spark, path, _SNAPSHOT, "arrival_date", "predicted_arrival")
+    return DatedTable(store.spark, path, SNAPSHOT, "arrival_date", "predicted_arrival")
 
 
 def merge_visits(store: Store, snapshots: DataFrame, notes: Notes | None = None) -> None:
     """Let new snapshots start visits, extend them, replace their arrivals or join two of them."""
     table = visit_table(store)
-    with cached(visits.merge_spans(visits.hourly_spans(snapshots))) as new:
-        dates = _SpanDates.of(new)
-        if not dates.starts:
+    span_columns = (*visits.VISIT_KEY, "earliest_predicted", "latest_predicted", "snapshot")
+    with cached(visits.hourly_spans(snapshots).select(*span_columns)) as new:
+        if not (dates := distinct_dates(new, "latest_predicted")):
             return
-        spans = new
-        if within_reach := table.dates(min(widened(dates.starts, before=1))):
-            touched, untouched = _split_by_reach(table.read_dates(within_reach), new)
-            dates = dates.union(_SpanDates.of(touched))
-            carried_over = untouched.where(falls_on("latest_predicted", dates.ends))
-            spans = visits.merge_spans(touched.unionByName(new)).unionByName(carried_over)
-        table.replace_dates(visits.unpack_snapshot(spans), dates.ends, changed(table, dates.arrivals) | (notes or {}))
+        spans, filed_under, arrival_dates = new, {None, *dates}, set(dates)
+        if table.folders:
+            touched, untouched = _split_by_reach(table.read_dates({None, *widened(dates, before=1, after=2)}), new)
+            ends, arrivals = touched.agg(
+                F.collect_set("end_date"), F.collect_set(clock.date_of("predicted_arrival"))
+            ).first()
+            filed_under.update(ends)
+            arrival_dates.update(arrivals)
+            spans = touched.select(*span_columns).unionByName(new)
+        merged = visits.unpack_snapshot(visits.merge_spans(spans)).withColumn("end_date", _end_date())
+        if table.folders:
+            merged = merged.unionByName(untouched.where(falls_on("end_date", filed_under)).select(merged.columns))
+        table.replace_dates(merged, filed_under, changed(table, arrival_dates) | (notes or {}))
 
 
 def follow_visits(store: Store) -> None:
     """Bring `arrival_history` up to date with the visits."""
     source, history = visit_table(store), store.dated_mart("arrival_history")
     if dates := pending_dates(source, history):
-        arrivals = source.read_dates(source.dates(min(dates))).where(falls_on("predicted_arrival", dates))
+        arrivals = visits_around(store, dates).where(falls_on("predicted_arrival", dates))
         rows = visits.to_history(staging.with_dimensions(arrivals))
         history.replace_dates(rows, dates, caught_up(source) | changed(history, dates))
 
 
 def follow_arrivals(store: Store) -> None:
-    """Bring `headways` up to date. A changed arrival also changes the next gap, which may end a day later."""
+    """Bring `headways` up to date. A changed arrival also changes the next gap, which may end a day later.
+
+    The table notes on which dates the rows of each of its arrival dates were collected.
+    """
     history, table = store.dated_mart("arrival_history"), store.dated_mart("headways")
     if dates := widened(pending_dates(history, table), after=1):
         arrivals = visits.from_history(history.read_dates(widened(dates, before=1)))
-        rows = headways.headways(arrivals).where(falls_on("predicted_arrival", dates))
-        before, after = (side.read_dates(dates).select("collected_at") for side in (table, history))
-        collected_dates = distinct_dates(before.union(after), "collected_at")
-        table.replace_dates(rows, dates, caught_up(history) | changed(table, collected_dates))
+        with cached(headways.headways(arrivals).where(falls_on("predicted_arrival", dates))) as rows:
+            before, after = _contents(table.read_dates(dates)), _contents(rows)
+            collected_on = {str(day): sorted(str(on) for arrival, on, _ in after if arrival == day) for day in dates}
+            notes = {"collected_on": table.notes.get("collected_on", {}) | collected_on}
+            # Rows that a batch job wrote have never been passed on, changed or not.
+            same = {row for row in before & after if str(row[0]) in table.notes.get("collected_on", {})}
+            different = {collected for _, collected, _ in (before | after) - same}
+            table.replace_dates(rows, dates, caught_up(history) | changed(table, different) | notes)
+
+
+def follow_headways(
+    store: Store, target: DatedTable | None = None, summarise: Callable[[DataFrame], DataFrame] = headways.headway_stats
+) -> None:
+    """Bring `headway_stats`, or another summary per collection date, up to date.
 
+    Changed dates are replaced whole, so no emptied group remains.
+    """
+    source, target = store.dated_mart("headways"), target or store.dated_mart("headway_stats")
+    if dates := pending_dates(source, target):
+        target.replace_dates(summarise(headways_collected_on(source, dates)), dates, caught_up(source))
 
-def follow_headways(store: Store) -> None:
-    """Bring `headway_stats` up to date. Changed dates are replaced whole, so no emptied group remains."""
-    source, stats = store.dated_mart("headways"), store.dated_mart("headway_stats")
-    if dates := pending_dates(source, stats):
-        rows = headways.headway_stats(source.read().where(falls_on("collected_date", dates)))
-        stats.replace_dates(rows, dates, caught_up(source))
+
+def headways_collected_on(table: DatedTable, dates: Collection[date | None]) -> DataFrame:
+    """Read only the arrival dates that are noted to hold such rows, and any that a batch job wrote without a note."""
+    noted, wanted = table.notes.get("collected_on", {}), set(map(str, dates))
+    holding = [day for day in table.dates() if wanted.intersection(noted.get(str(day), wanted))]
+    return table.read_dates(holding).where(falls_on("collected_date", dates))
 
 
 def merge_observations(store: Store, snapshots: DataFrame, notes: Notes | None = None) -> None:
@@ -149,31 +182,40 @@ def merge_observations(store: Store, snapshots: DataFrame, notes: Notes | None =
 
 
 def follow_observations(store: Store) -> None:
-    """Recount the changed dates, and add up the small daily counts into the on-time mart."""
+    """Recount the changed dates, and add up the daily counts into the on-time mart.
+
+    The counts of all but the open dates are also kept as one total, under a null date. A latest time cannot be
+    subtracted, so that total is added up afresh in the rare case that one of its dates changes.
+    """
     source, mart = observation_table(store), store.mart("on_time_by_route_hour")
     daily = DatedTable(store.spark, store.state_path("daily_counts"), _DAILY_COUNTS, "arrival_date", "arrival_date")
+
+    def open_dates() -> list[date]:
+        return list(map(date.fromisoformat, daily.notes.get("open_dates", map(str, daily.dates()))))
+
     if dates := pending_dates(source, daily):
         counts = on_time.counts(source.read_dates(dates), clock.date_of("predicted_arrival").alias("arrival_date"))
-        daily.replace_dates(counts, dates, caught_up(source) | changed(daily, dates))
+        total_stands = dates.intersection(daily.dates()) <= set(open_dates())
+        others = [day for day in (open_dates() if total_stands else daily.dates()) if day not in dates]
+        notes = caught_up(source) | changed(daily, dates) | {"open_dates": list(map(str, others + sorted(dates)))}
+        daily.replace_dates(counts, dates if total_stands else {None, *dates}, notes)
+    if len(open_dates()) > OPEN_DATES:
+        total = on_time.add_counts(daily.read_dates([None, *open_dates()[:-OPEN_DATES]]))
+        notes = {"open_dates": list(map(str, open_dates()[-OPEN_DATES:]))}
+        daily.replace_dates(total.withColumn("arrival_date", F.lit(None).cast("date")), [None], notes)
     if pending_dates(daily, mart):
-        mart.replace(on_time.rates(on_time.add_counts(daily.read())), caught_up(daily))
-
+        mart.replace(on_time.rates(on_time.add_counts(daily.read_dates([None, *open_dates()]))), caught_up(daily))
 
-class _SpanDates(NamedTuple):
-    """The dates on which spans start, end and arrive. A merged span has each from one of its parts."""
 
-    starts: set[date]
-    ends: set[date]
-    arrivals: set[date]
+def _end_date() -> Column:
+    is_short = clock.elapsed("earliest_predicted", "latest_predicted") <= clock.DAY
+    return F.when(is_short, clock.date_of("latest_predicted"))
 
-    @classmethod
-    def of(cls, spans: DataFrame) -> Self:
-        times = ("earliest_predicted", "latest_predicted", "predicted_arrival")
-        dates = visits.unpack_snapshot(spans).agg(*(F.collect_set(clock.date_of(time)) for time in times))
-        return cls(*map(set, dates.first()))
 
-    def union(self, other: Self) -> Self:
-        return _SpanDates(*map(set.union, self, other))
+def _contents(rows: DataFrame) -> set[tuple]:
+    """The pairs of arrival and collection date among headways, each with a checksum of its rows."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))
+    return set(map(tuple, rows.groupBy(clock.date_of("predicted_arrival"), "collected_date").agg(checksum).collect()))
 
 
 def _split_by_reach(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -184,4 +226,4 @@ def _split_by_reach(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataF
     )
     spans = null_safe_join(stored.withColumn("snapshot", visits.packed_snapshot()), reach, visits.VISIT_KEY, "left")
     in_reach = F.expr("(latest_predicted >= reach_start AND earliest_predicted <= reach_end) IS TRUE")
-    return spans.where(in_reach).select(new.columns), spans.where(~in_reach).select(new.columns)
+    return spans.where(in_reach), spans.where(~in_reach)

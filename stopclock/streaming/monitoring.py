@@ -1,13 +1,12 @@
-"""Live views of the service: delay alerts, each vehicle's status, and visits as they close."""
+"""Live views of the service: delay alerts and each vehicle's status."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock import schemas
 from stopclock.functions import clock
 from stopclock.functions.clock import falls_on, widened
 from stopclock.modes import RawLogs
-from stopclock.operators import staging, visits
+from stopclock.operators import staging
 from stopclock.operators.relational import nulls_last_fields, upsert
 from stopclock.schemas import FLAG, LONG, TIME, schema
 from stopclock.sources.scratch import cached
@@ -52,11 +51,6 @@ def status_table(store: Store) -> Table:
     return Table(store.spark, f"{store.mart_root}/vehicle_status", _STATUS)
 
 
-def closed_visit_table(store: Store) -> DatedTable:
-    path = f"{store.mart_root}/closed_visits"
-    return DatedTable(store.spark, path, schemas.ARRIVAL_HISTORY, "arrival_date", "predicted_arrival")
-
-
 def stream_delay_alerts(logs: RawLogs, store: Store, every_seconds: int | None = None) -> None:
     """Keep a table of the half hours in which a quarter of a route's predictions were flagged as delayed.
 
@@ -108,37 +102,6 @@ def stream_vehicle_status(logs: RawLogs, store: Store, every_seconds: int | None
     run_stream(status.select(*_STATUS.names), store, "vehicle_status", apply, every_seconds, "update")
 
 
-def stream_closed_visits(
-    logs: RawLogs, store: Store, every_seconds: int | None = None, patience: str = "2 hours"
-) -> None:
-    """Append each visit's arrival once, when the feeds have moved `patience` beyond it.
-
-    This suits consumers that cannot take corrections, and its state is bounded. In return it loses the snapshots
-    that lie behind the watermark, which starts at 1970 and which one clock far ahead drags along;
-    `live_marts.stream_visits` loses none. Predictions look 90 minutes ahead, so the patience must be longer.
-    """
-    # A watermark needs a zoned timestamp. Counting from the epoch keeps clock changes out of it.
-    since_epoch = clock.elapsed(clock.wall_time(clock.EPOCH), "predicted_arrival")
-    closed = (
-        staging.snapshots(logs)
-        .withColumns({"due": F.timestamp_micros(since_epoch), "snapshot": visits.packed_snapshot()})
-        .withWatermark("due", patience)
-        .groupBy(*visits.VISIT_KEY, F.session_window("due", f"{visits.VISIT_GAP} microseconds"))
-        .agg(F.min("snapshot").alias("snapshot"))
-    )
-
-    def apply(arrivals: DataFrame, batch: Batch) -> None:
-        table = closed_visit_table(store)
-        if batch.is_in(table):
-            # Spark saves its state only as the batch is consumed.
-            arrivals.write.format("noop").mode("append").save()
-        else:
-            table.append(arrivals, batch.note)
-
-    history = visits.to_history(staging.with_dimensions(visits.unpack_snapshot(closed)))
-    run_stream(history, store, "closed_visits", apply, every_seconds)
-
-
 def _step_counts(snapshots: DataFrame) -> DataFrame:
     """Counts per route and step, kept apart by delayed vehicle so that those can be counted distinctly."""
     stepped = snapshots.withColumn("step", F.window("collected_at", ALERT_STEP)["start"])

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import zipfile
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -91,18 +92,22 @@ def test_loading_joins_the_newest_version_of_each_table(spark, store, archives):
     assert Counter(tuples(spark.table("gtfs_scheduled_arrivals"))) == expected != Counter()
 
 
-def test_later_loads_replace_only_their_own_feed_and_never_with_an_older_version(spark, store):
+def test_later_loads_replace_only_their_own_feed_and_never_with_an_older_version(spark, store, caplog):
     def load(*archives):
         rows = [(day, feed, datetime(2024, 1, day), zipped({"stops.txt": text})) for day, feed, text in archives]
         return timetables.load_timetables(store, frame(spark, rows, "gtfs_archives"))["gtfs_stops"]
 
     first = [(2, "a", "stop_id\n1\n2\n"), (3, "b", "stop_id\n3\n")]
     assert [load(*first), load(*first), load((1, "a", "stop_id\n0\n"))] == [3, 0, 0]
+    files = set(store.timetable("gtfs_stops").read().inputFiles())
     assert load((4, "a", "zone.id,stop_id,Stop_ID,feed_name\nz,4,x,y\n")) == 1
     stops = store.timetable("gtfs_stops").read()
     assert tuples(stops, "feed_name", "stop_id") == [("a", "4"), ("b", "3")]
+    assert values(spark.read.parquet(*files.intersection(stops.inputFiles())), "feed_name") == ["b"]
     assert set(stops.where("feed_name = 'a'").first()) == {"a", "4", "x", "y", "z"}
     assert values(timetables.stored_timetable(store, "b").stops, "stop_lat") == [None]
+    assert load((5, "a", "stop_id\n"), (6, "b", "stop_id\n7,beyond,the header\n")) == 1
+    assert values(store.timetable("gtfs_stops").read(), "stop_id") == ["7"] and "2 fields of stops.txt" in caplog.text
 
 
 @pytest.mark.parametrize("block_bytes", [1, 16])
@@ -129,6 +134,16 @@ def test_archives_can_come_from_a_folder(spark, tmp_path):
     assert tuples(archive_contents(archives).dropna(), "member", "row_count") == [("trips.txt", 1)]
 
 
+def test_archives_with_equal_times_apply_in_the_order_of_their_names(spark, store, tmp_path):
+    (tmp_path / "zips" / "metro").mkdir(parents=True)
+    for version in range(9):
+        path = tmp_path / "zips" / "metro" / f"{version}.zip"
+        path.write_bytes(zipped({"stops.txt": f"stop_id\n{version}\n"}))
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+    timetables.load_timetables(store, gtfs.read_archive_folder(spark, str(tmp_path / "zips")))
+    assert values(store.timetable("gtfs_stops").read(), "stop_id") == ["8"]
+
+
 def test_an_unzipped_feed_is_read_as_text(spark, tmp_path):
     (tmp_path / "stops.txt").write_bytes('\ufeffstop_id,stop_name\r\n007,"A ""B"",\nC\\"\r\n8,\r\n'.encode())
     feed = gtfs.read_text_folder(spark, str(tmp_path))

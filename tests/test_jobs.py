@@ -1,6 +1,6 @@
 """The batch jobs over several runs, with late rows, failed checks and stops between their steps."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock import BUS, TRAIN, Store, schemas
-from stopclock.jobs import marts, publish, refresh, retention
-from stopclock.jobs.summaries import update_fleet_summaries
+from stopclock.analytics.summaries import fleet_counts_from_summaries
+from stopclock.jobs import audit, marts, publish, refresh, retention
+from stopclock.jobs.summaries import update_fleet_summaries, update_headway_summaries
 from stopclock.operators.headways import headways_of
+from stopclock.sources.files import OWN_FILES
 from stopclock.sources.store import EXPORTED_MARTS
 from stopclock.sources.tables import MissingTableError
-from tests.support import assert_same_rows, at, bus, logs_of, stopped_before_commit, train, tuples, values
+from tests.support import arrow_table, assert_same_rows, at, bus, logs_of, stopped_before_commit, train, tuples, values
 
 CUTOFF = at("12:00")
 A_WEEK_LATER = datetime(2024, 1, 15, 12)
@@ -82,6 +84,44 @@ def test_a_table_whose_archive_fails_stays_whole_while_the_other_is_trimmed(stor
     outcomes = retention.archive_and_trim(store, CUTOFF)
     assert outcomes[TRAIN.raw_table].error and outcomes[BUS.raw_table] == retention.Retention(1, 1)
     assert [rows.count() for rows in store.raw_logs()] == [1, 0]
+    with pytest.raises(RuntimeError, match=TRAIN.raw_table):
+        retention.raise_errors(outcomes)
+
+
+def test_a_trim_frees_the_files_of_its_own_run_and_only_lists_those_of_earlier_ones(store):
+    load(store, bus("2024-01-06 09:05"))
+    OWN_FILES.forget()
+    load(store, bus("2024-01-07 09:05"), bus("2024-01-09 09:05"))
+    retention.archive_and_trim(store, CUTOFF)
+    assert sorted(file.parent.name[-2:] for file in Path(store.raw(BUS).path).glob("**/*.parquet")) == ["06", "09"]
+    assert any(folder.endswith("2024-01-06") for folder in store.superseded_folders(timedelta(0)))
+
+
+def test_compaction_survives_a_stop_and_leaves_compact_dates_alone(store):
+    load(store, bus("2024-01-09 09:05"))
+    untouched = store.raw(BUS).read().inputFiles()
+    for _ in range(3):
+        load(store, bus("09:05"), bus("09:05", collected_at=None))
+    before = tuples(store.raw(BUS).read())
+    with stopped_before_commit(BUS.raw_table):
+        retention.compact_logs(store)
+    retention.compact_logs(store)
+    log = store.raw(BUS)
+    assert tuples(log.read()) == before and log.read_after(3).count() == 2
+    assert len(log.read().inputFiles()) == 3 and set(untouched) < set(log.read().inputFiles())
+    retention.compact_logs(store)
+    assert store.raw(BUS).version == log.version
+
+
+def test_the_audit_finds_a_late_row_that_has_since_been_archived(store):
+    load(store, *two_trains(8, 5), *two_trains(15, 5))
+    marts.build_marts(store)
+    load(store, train("10:30", run_number="late"))
+    retention.archive_and_trim(store, CUTOFF)
+    drift = audit.audit_marts(store)
+    assert audit.dates_to_backfill(drift) == [date(2024, 1, 8)]
+    expected = [("headway_stats", 0, 1, -1), ("headway_stats", 1, 0, 0), ("on_time_by_route_hour", 0, 1, -1)]
+    assert tuples(drift, "mart", "equal_rows", "changed_rows", "observation_drift") == expected
 
 
 def test_a_failed_check_keeps_the_earlier_export_and_the_raw_rows(spark, store):
@@ -122,9 +162,12 @@ def test_exports_are_plain_parquet_and_replace_earlier_ones(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"), export_root=str(tmp_path / "public"))
     with pytest.raises(MissingTableError, match="no headway_stats mart"):
         publish.open_mart(spark, store.export_root, "headway_stats")
-    marts.build_marts(store, logs_of(spark, two_trains(8, 5)))
-    for _ in range(2):
-        publish.export_marts(store)
+    for rows in (two_trains(9, 7), [], two_trains(8, 5)):
+        marts.build_marts(store, logs_of(spark, rows))
+        for _ in range(2):
+            publish.export_marts(store)
+        for name in EXPORTED_MARTS:
+            assert_same_rows(spark.read.parquet(f"{tmp_path}/public/{name}"), store.mart(name).read())
     manifest = publish.export_manifest(store)
     counts = [("arrival_history", 2, None), ("headway_stats", 1, 1), ("on_time_by_route_hour", 1, 2)]
     assert tuples(manifest, "mart", "row_count", "observation_total") == counts
@@ -135,7 +178,25 @@ def test_exports_are_plain_parquet_and_replace_earlier_ones(spark, tmp_path):
     assert spark.table("headway_stats").schema == schemas.HEADWAY_STATS
 
 
-def test_daily_summaries_outlive_their_raw_rows(spark, store):
-    update_fleet_summaries(store, logs_of(spark, [*two_trains(8, 5), *two_trains(9, 5), *two_trains(10, 5)]))
-    stored = update_fleet_summaries(store, logs_of(spark, two_trains(10, 5) * 2))
-    assert tuples(stored.select(F.day("collected_date"), "row_count")) == [(8, 2), (9, 2), (10, 4)]
+def test_marts_that_another_tool_wrote_open_under_the_same_names(spark, tmp_path):
+    stats = arrow_table([("bus", "8")], schemas.HEADWAY_STATS)
+    pq.write_table(stats, tmp_path / "headway_stats.parquet")
+    pq.write_to_dataset(arrow_table([("train",)], schemas.ON_TIME), tmp_path / "on_time_by_route_hour")
+    assert publish.expose_tables(spark, str(tmp_path)) == ["headway_stats", "on_time_by_route_hour"]
+    assert_same_rows(spark.table("headway_stats"), stats)
+    assert values(spark.table("on_time_by_route_hour"), "mode") == ["train"]
+
+
+def test_daily_summaries_outlive_their_raw_rows_and_count_late_and_undated_ones(store):
+    def summaries():
+        fleet = fleet_counts_from_summaries(update_fleet_summaries(store)).dropna()
+        gaps = update_headway_summaries(store).select(F.day("collected_date"), F.explode("histogram"))
+        return tuples(fleet.select(F.day("collected_date"), "row_count", "vehicle_count")), tuples(gaps)
+
+    load(store, *two_trains(8, 5), *two_trains(9, 5), *two_trains(12, 5))
+    summaries()
+    retention.archive_and_trim(store, at("2024-01-11 00:00"))
+    load(store, train("10:12", run_number="late"), train("10:30", run_number="undated", collected_at=None))
+    load(store, *two_trains(12, 5))
+    gaps = [(8, 2, 1), (8, 3, 1), (9, 5, 1), (12, 5, 1), (None, 15, 1)]
+    assert summaries() == summaries() == ([(8, 3, 3), (9, 2, 2), (12, 4, 2)], gaps)

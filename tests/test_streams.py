@@ -4,15 +4,17 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from stopclock import BUS, MODES, TRAIN, Dataset
+from stopclock import BUS, MODES, TRAIN, Dataset, Store
 from stopclock.jobs import retention
 from stopclock.operators.scope import Scope
-from stopclock.sources.store import MARTS
-from stopclock.streaming import collector, live_marts, monitoring, worker
+from stopclock.sources.store import EXPORTED_MARTS, MARTS
+from stopclock.sources.tables import Table
+from stopclock.streaming import closed_visits, collector, live_marts, monitoring, worker
 from stopclock.streaming.batches import Batch
 from tests.support import (
     assert_same_rows,
@@ -95,14 +97,23 @@ def test_late_punctual_rows_withdraw_an_alert(spark, store, tmp_path):
     assert alerts_after([bus("00:20")] * 7) == starts[:1]
 
 
-def test_a_visit_is_emitted_once_when_the_watermark_passes_it(spark, store, tmp_path):
+def test_every_visit_is_emitted_once_despite_a_fast_clock_and_late_rows(spark, store, tmp_path):
     def closed_after(*rows):
         land(tmp_path, BUS.raw_table, rows)
-        monitoring.stream_closed_visits(Dataset(spark, str(tmp_path)).raw_streams(), store)
-        return values(monitoring.closed_visit_table(store).read(), "predicted_arrival")
-
-    assert closed_after(bus("10:00")) == []
-    assert closed_after(bus("11:00"), bus("14:01")) == [at("11:00")]
+        closed_visits.stream_closed_visits(Dataset(spark, str(tmp_path)).raw_streams(), store)
+        return values(closed_visits.closed_visit_table(store).read(), "predicted_arrival")
+
+    a_day_fast, three_days_late = "2024-01-09 10:00", "2024-01-05 09:00"
+    assert closed_after(bus("10:00")) == closed_after(bus(a_day_fast, vehicle_id="fast")) == []
+    with stopped_before_commit("marts/closed_visits"):
+        closed_after(bus("11:00"), bus("14:01"), bus("14:02"))
+    after_late_rows = closed_after(bus(three_days_late), bus("11:05"), *[bus("14:03")] * 3)
+    assert after_late_rows == [at(three_days_late), at("11:00")]
+    assert values(closed_visits.late_snapshot_table(store).read(), "predicted_arrival") == [at("11:05")]
+    for _ in range(2):
+        closed_visits.flush(store)
+    emitted = values(closed_visits.closed_visit_table(store).read(), "predicted_arrival")
+    assert emitted == [*after_late_rows, at("14:03"), at(a_day_fast)]
 
 
 @pytest.fixture
@@ -186,3 +197,54 @@ def test_a_worker_that_takes_over_a_store_counts_its_archive_and_can_space_out_e
         land(tmp_path, BUS.responses_table, [(number, bus_payload(bus(due)), at(due))])
         worker.run_worker(Dataset(spark, str(tmp_path)), store, bus_scope, publish_every=timedelta(hours=2))
     assert [table("arrival_history").read().count() for table in (store.mart, store.export)] == [3, 2]
+
+
+def test_a_failed_export_stops_the_trim_but_not_the_collection(spark, store, tmp_path, bus_scope):
+    def raw_rows_after(number, used_store):
+        land(tmp_path, BUS.responses_table, [(number, bus_payload(bus(f"1{number}:05")), at("10:00"))])
+        worker.run_worker(Dataset(spark, str(tmp_path)), used_store, bus_scope, retention_days=7)
+        return store.raw(BUS).read().count()
+
+    assert raw_rows_after(0, Store(spark, store.root, export_root="unreachable://exports")) == 1
+    assert raw_rows_after(2, store) == 0
+    assert store.export("arrival_history").read().count() == store.archive(BUS).read().count() == 2
+    assert store.raw(BUS).file_sizes() == []
+
+
+def test_the_periodic_worker_refreshes_only_when_it_is_due(spark, store, tmp_path, bus_scope):
+    for number in range(2):
+        land(tmp_path, BUS.responses_table, [(number, bus_payload(bus(f"1{2 * number}:05")), at("10:00"))])
+    landing = Dataset(spark, str(tmp_path), files_per_batch=1)
+    (turn,) = worker.run_periodic_worker(landing, store, bus_scope, every_seconds=None, now=lambda: at("13:00"))
+    assert turn.report.succeeded
+    assert [table.read().count() for table in (store.raw(BUS), store.export("arrival_history"))] == [2, 1]
+
+
+def test_a_batch_costs_the_same_after_a_long_history_as_after_a_short_one(spark, tmp_path, bus_scope):
+    opened, read_folders = [], Table.read_folders
+
+    def spy(table, folders):
+        opened.extend(f"{table.path}/{folder}" for folder in folders)
+        return read_folders(table, folders)
+
+    def cost(days):
+        folder = tmp_path / str(days)
+        store = Store(spark, str(folder / "store"))
+        history = [bus(f"2024-01-{30 - day:02d} 10:{n}0", vehicle_id=str(n)) for day in range(days) for n in (1, 2)]
+        batch = [bus("2024-01-30 10:45"), bus("1970-01-01 10:00")]
+        store.import_logs(logs_of(spark, history))
+        for number, rows in enumerate([[], batch]):
+            files, reads = set(folder.glob("store/**/*.parquet")), len(opened)
+            land(folder, BUS.responses_table, [(number, bus_payload(*rows), at("2024-01-30 10:40"))])
+            worker.run_worker(Dataset(spark, str(folder)), store, bus_scope, quarantine=True)
+        read = {path for path in opened[reads:] if path.startswith(store.root)}
+        written = set(folder.glob("store/**/*.parquet")) - files
+
+        land(folder, TRAIN.raw_table, [])
+        land(folder, BUS.raw_table, history + [row | {"collected_at": at("2024-01-30 10:40")} for row in batch])
+        for name in EXPORTED_MARTS:
+            assert_same_rows(store.export(name).read(), defined(name, folder))
+        return len(read), len(written)
+
+    with mock.patch.object(Table, "read_folders", spy), mock.patch.object(live_marts, "OPEN_DATES", 2):
+        assert cost(30) == cost(3)

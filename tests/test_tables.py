@@ -84,6 +84,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, stored = spark.read.parquet(str(tmp_path / "given")), scratch.materialize(spark.range(3))
+    scratch.release(given, stored)
+    assert [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in (given, stored)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
