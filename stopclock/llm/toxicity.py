@@ -16,10 +16,12 @@ from stopclock.llm.frames import once, restore, set_aside
 from stopclock.llm.samples import labelled_sample
 from stopclock.sources.scratch import release
 
-# A telling word is in at least so many toxic texts of the sample, and this many times as common there as in the rest.
-MIN_TEXTS, MIN_LIFT = 2, 8.0
-# The penalties on the sum of the weights and on the sum of their squares, against the sample's total likelihood.
-LASSO, RIDGE = 0.5, 0.02
+# A telling word is this many times as common in toxic texts as in the rest. Its toxic texts, times the logarithm of
+# that lift, are its evidence, which keeps out the many rare words that look telling by chance.
+MIN_LIFT, MIN_EVIDENCE = 8.0, 10.0
+# The penalty on the squares of the weights, against the sample's total likelihood. It spreads the weight over words
+# that occur together, where a penalty on their sum would keep one and forget the others.
+RIDGE = 0.02
 STEPS, STEP_SIZE = 800, 0.3
 
 
@@ -113,16 +115,17 @@ def _with_features(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words that mark toxic texts best, by their share in the divergence between toxic and other texts."""
+    """The words that mark toxic texts with the most evidence."""
     counts = [F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")]
     toxic, clean = sample.agg(*counts).first()
     lift = (F.col("toxic") / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
+    evidence = F.col("toxic") * F.log(lift)
     best = (
         sample.select("label", F.explode(F.array_distinct(_words())).alias("word"))
         .groupBy("word")
         .agg(*counts)
-        .where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "word")
+        .where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+        .orderBy(F.desc(evidence), "word")
         .limit(max_words)
     )
     return [row.word for row in best.collect()]
@@ -157,7 +160,7 @@ def _maximise_likelihood(features: _Features, grades: np.ndarray) -> tuple[np.nd
         by_edge = np.bincount(grades, below + push, len(edges)) + np.bincount(grades + 1, up_to - 1 - push, len(edges))
         by_weight = np.bincount(features.words, features.values * by_latent[features.texts], features.width)
         by_length = by_latent @ (features.lengths - centre) + RIDGE * length_weight
-        gradient = np.concatenate([by_weight + LASSO + RIDGE * weights, by_length, by_edge[1:-1]])
+        gradient = np.concatenate([by_weight + RIDGE * weights, by_length, by_edge[1:-1]])
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.98 * scale + 0.02 * gradient**2
         parameters -= STEP_SIZE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-9)
