@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from stopclock.llm.arrays import text_slices
 from stopclock.sources.scratch import materialize
@@ -71,7 +72,7 @@ def _working_names(rows: DataFrame, needed: tuple[str, ...]) -> list[str]:
     return [name if place in places else f"carried_{place}" for place, name in enumerate(names)]
 
 
-def text_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_udf(function: Callable[..., pa.Array], result_type: DataType | str) -> Callable[..., Column]:
     """An Arrow UDF over a column of texts and any further columns, called on a few megabytes at a time."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:

@@ -13,7 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.llm.arrays import Words, as_lists, bounds_of, owners_of, ranges, run_starts, span_hashes, text_slices, utf8
+from stopclock.llm.arrays import (
+    Words,
+    as_lists,
+    bounds_of,
+    owners_of,
+    ranges,
+    run_starts,
+    span_hashes,
+    text_slices,
+    utf8,
+)
 from stopclock.llm.frames import restore, set_aside, text_udf
 from stopclock.llm.samples import labelled_sample
 from stopclock.sources.scratch import release

@@ -100,7 +100,8 @@ def judge_quality(
 
 def _pools(groups: Sequence[str]) -> Column:
     """The keys of a row's own group and of each wider pool, up to that of all rows."""
-    return F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(size), *groups[:size]))) for size in range(len(groups), -1, -1)))
+    sizes = range(len(groups), -1, -1)
+    return F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(size), *groups[:size]))) for size in sizes))
 
 
 def _cohorts(points: DataFrame, levels: int, min_group: int) -> DataFrame:

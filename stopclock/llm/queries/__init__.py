@@ -31,7 +31,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the words removed because an earlier document has the same 13 in a row, and a digest of the rest."""
+    """Per document, the words removed because an earlier one has the same 13 in a row, and a digest of the rest."""
     cleaned = remove_repeated_passages(table(spark, folder, "documents"), window=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
@@ -76,7 +76,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its text statistics and whether they are usual for its language and source."""
-    return judge_quality(table(spark, folder, "documents"), keep_text=False).select(
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return judge_quality(docs, keep_text=False).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "distance"),
     )

@@ -84,7 +84,8 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
 
     def start(centre: str, variance: str) -> str:
         means = ", ".join(centre.format(i) for i in range(len(floors)))
-        entries = [f"1 / ({variance.format(i)} + {floors[i] ** 2}D)" if i == j else "0D" for i, j in _triangle(len(floors))]
+        diagonal = [f"1 / ({variance.format(i)} + {floor**2}D)" for i, floor in enumerate(floors)]
+        entries = [diagonal[i] if i == j else "0D" for i, j in _triangle(len(floors))]
         return f"named_struct('mean', array({means}), 'precision', array({', '.join(entries)}))"
 
     robust = start("quartiles_{0}[1]", "pow((quartiles_{0}[2] - quartiles_{0}[0]) / 1.349D, 2)")

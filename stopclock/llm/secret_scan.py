@@ -8,6 +8,7 @@ from math import log2
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stopclock.llm.assignments import Value, assignments
 from stopclock.llm.frames import restore, set_aside, text_udf
@@ -37,7 +38,7 @@ _WORTH_SCANNING = r"[:=>]|AKIA|#define|ENV|ARG|setenv|[0-9a-f]{24}"
 _SECRET = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "target": pa.string(), "score": pa.float64()}
 )
-_SCAN = "struct<secrets: array<struct<kind: string, start: long, end: long, target: string, score: double>>, text: string>"
+_SCAN = pa.struct({"secrets": pa.list_(_SECRET), "text": pa.string()})
 
 
 def scan_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[SECRET]") -> DataFrame:
@@ -47,7 +48,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[SECRET]"
     if the lexer found it. They are ordered by start, then as in `KINDS`; different kinds may overlap. Matches of
     `PATTERNS` always count, and assigned values from `min_score` on. A null or empty text has none and stays as it is.
     """
-    scan = text_udf(partial(_scan_texts, min_score=min_score, mask=mask), _SCAN)
+    scan = text_udf(partial(_scan_texts, min_score=min_score, mask=mask), from_arrow_type(_SCAN))
     rows = set_aside(docs, "text").withColumn("scan", scan(F.when(F.col("text").rlike(_WORTH_SCANNING), F.col("text"))))
     return restore(rows, docs, {"secrets": "scan.secrets", "redacted_text": "coalesce(scan.text, text)"})
 
@@ -102,4 +103,4 @@ def _scan_texts(texts: pa.Array, min_score: float, mask: str) -> pa.StructArray:
     for text in texts.to_pylist():
         secrets = _secrets(text, min_score) if text else []
         scans.append({"secrets": secrets, "text": _redact(text, secrets, mask) if secrets else None})
-    return pa.array(scans, pa.struct({"secrets": pa.list_(_SECRET), "text": pa.string()}))
+    return pa.array(scans, _SCAN)

@@ -129,9 +129,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     measures = {"payload_bytes": F.length("payload").cast("long"), "sha1": F.sha1("payload")}
     measured = settle(records.withColumns(measures).drop("payload", "http_header"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    originals = measured.where(~is_revisit).selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *measures)
-    revisits = measured.where(is_revisit).drop(*measures).join(originals.distinct(), "refers_to_record", "left")
-    resolved = measured.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
+    stored = measured.where(~is_revisit)
+    originals = stored.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *measures).distinct()
+    revisits = measured.where(is_revisit).drop(*measures).join(originals, "refers_to_record", "left")
+    resolved = stored.unionByName(revisits, allowMissingColumns=True)
     return resolved.withColumn("payload_digest", _base32("sha1")).drop("sha1")
 
 

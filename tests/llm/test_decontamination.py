@@ -41,7 +41,8 @@ def test_hits_equal_brute_force(spark, options):
         quotes = [text.split()[chance.randint(0, 3) :][: chance.randint(8, 20)] for _, text in chance.sample(items, 2)]
         documents.append((doc_id, f"{prose(doc_id, 5)} {', '.join(quotes[0]).title()}_{'-'.join(quotes[1])}"))
     items += [(1, "One!"), (3, None), (4, "?!"), (5, "la " * 12), (None, prose(50, 11)), (6, "é"), items[1]]
-    found = find_contamination(with_clashes(frame(spark, documents)), with_clashes(benchmark_of(spark, items)), **options)
+    docs, benchmark = with_clashes(frame(spark, documents)), with_clashes(benchmark_of(spark, items))
+    found = find_contamination(docs, benchmark, **options)
     actual = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found.collect()]
     assert Counter(actual) == Counter(brute_force(documents, items))
 

@@ -57,7 +57,8 @@ def test_windows_lose_no_pair(threshold, seed):
     expected = links_among(sets, threshold)
 
     def found(every_link):
-        return {tuple(sorted(link[:2])) for link in voronoi.join_region(arrays, unmarked, unmarked, threshold, every_link)}
+        links = voronoi.join_region(arrays, unmarked, unmarked, threshold, every_link)
+        return {tuple(sorted(link[:2])) for link in links}
 
     assert found(every_link=True) == expected
     assert (spanning := found(every_link=False)) <= expected
@@ -68,9 +69,10 @@ def test_windows_lose_no_pair(threshold, seed):
 def test_groups_equal_brute_force(spark, task_shingles):
     documents = drifting_documents() + odd_documents()
     sets = [shingles_of(text) for _, text in documents]
+    groups = components(len(sets), links_among(sets, Fraction(4, 5)))
     expected = Counter(
         (doc_id, len(shingles), min({documents[node][0] for node in group} - {None}, default=None))
-        for (doc_id, _), shingles, group in zip(documents, sets, components(len(sets), links_among(sets, Fraction(4, 5))))
+        for (doc_id, _), shingles, group in zip(documents, sets, groups)
     )
     grouped = JaccardJoin(task_shingles=task_shingles).groups(with_clashes(frame(spark, documents)))
     assert bag(grouped, "doc_id", "n_shingles", "component_id") == expected

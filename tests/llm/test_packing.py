@@ -22,7 +22,8 @@ def definition(name=DEFAULT_TOKENIZER):
 def test_encoding_by_pieces_equals_the_tokenizer(name):
     chance = random.Random(9)
     pieces = [" ", " ", "\n", "\n", "\r", "\t", " ", " ", "\x1c", "'", "s", "ll", "the", ".", "!?", "1", "é", "日本"]
-    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(6000)] + [None, "a <|endoftext|> b"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(6000)]
+    texts += [None, "Привет, мир ÿ×ɏ", "a <|endoftext|> b"]
     tokenizer, encoder = Tokenizer.from_str(definition(name)), BatchEncoder(definition(name))
     for batch in (texts[:3000], texts[3000:], [""], texts[-1:]):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]

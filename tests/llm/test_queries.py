@@ -4,7 +4,9 @@ from stopclock.llm import queries
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.near_duplicate_groups, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "query", [queries.substring_dedup, queries.near_duplicate_groups, queries.benchmark_contamination]
+)
 def test_a_query_returns_what_its_sql_states(spark, small_sample, query):
     assert_same_rows(query(spark, small_sample), run_sql(queries.sql_definition(query.__name__), small_sample))
 
@@ -14,5 +16,6 @@ def test_a_query_returns_what_its_sql_states(spark, small_sample, query):
     [(queries.quality_scores, "predicted = quality", 0.97), (queries.toxicity_grades, "int(is_toxic) = toxic", 0.95)],
 )
 def test_classifiers_are_right_on_held_out_labels(spark, medium_sample, query, is_right, accuracy):
-    held_out = query(spark, medium_sample).where("held_out").join(queries.table(spark, medium_sample, "labels"), "doc_id")
+    labels = queries.table(spark, medium_sample, "labels")
+    held_out = query(spark, medium_sample).where("held_out").join(labels, "doc_id")
     assert held_out.selectExpr(f"avg(int({is_right}))").first()[0] >= accuracy

@@ -70,7 +70,8 @@ def test_overlapping_secrets_are_masked_once_and_masks_are_no_secrets(spark):
 
 
 def test_odd_and_hostile_texts_are_left_alone(spark):
-    hostile = ["a=" * 100_000, 'a="b"\n' + "a = a + a\n" * 5_000, "a: " * 50_000, "a='''" + "x" * 100_000, "<a>" * 50_000]
+    hostile = ["a=" * 100_000, 'a="b"\n' + "a = a + a\n" * 5_000, "a: " * 50_000]
+    hostile += ["a='''" + "x" * 100_000, "<a>" * 50_000]
     documents = odd_documents() + list(enumerate(hostile))
     assert bag(scan_secrets(with_clashes(frame(spark, documents))), "doc_id", "redacted_text") == Counter(documents)
     assert scan_secrets(frame(spark, [])).collect() == []

@@ -46,7 +46,10 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(spark):
         blocked = host == "casino" or (host, path) == ("free", "prize") or chance.random() < 0.05
         examples.append((f"http://{host}.test/{path}/{number}", blocked, {f"host:{host}", "host:test", f"path:{path}"}))
     counts = Counter(
-        (tokens, blocked) for _, blocked, own in examples for size in (1, 2, 3) for tokens in combinations(sorted(own), size)
+        (tokens, blocked)
+        for _, blocked, own in examples
+        for size in (1, 2, 3)
+        for tokens in combinations(sorted(own), size)
     )
     passing = {tokens for tokens, _ in counts if counts[tokens, True] >= max(3, 9 * counts[tokens, False])}
     expected = {tokens for tokens in passing if not any(set(other) < set(tokens) for other in passing)}

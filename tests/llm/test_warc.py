@@ -7,7 +7,7 @@ import pytest
 
 from stopclock.llm.warc import read_archives, resolve_revisits, write_archives
 from stopclock.llm.warc_format import encode_record
-from tests.llm.corpus import bag, odd_documents, prose, with_clashes
+from tests.llm.corpus import bag, odd_documents, with_clashes
 
 
 def pages_of(spark, pages):
@@ -21,7 +21,7 @@ def resource(name, block, compress=False):
 @pytest.mark.parametrize(("compress", "split_bytes"), [(True, 1 << 20), (False, 20_000)])
 def test_pages_come_back_exactly(spark, tmp_path, compress, split_bytes):
     documents = [*odd_documents(), (1, resource("quoted", b"\r\n\r\n").decode() * 3)]
-    pages = [(page_id, None if page_id == 903 else f"http://a.test/{page_id}\r\nX: y", html) for page_id, html in documents]
+    pages = [(key, None if key == 903 else f"http://a.test/{key}\r\nX: y", html) for key, html in documents]
     folder = f"file:{tmp_path}/the archives"
     files = write_archives(with_clashes(pages_of(spark, pages)), folder, compress=compress)
     assert sum(row.records for row in files.collect()) == len(pages)
