@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All but the last
 return the columns that they were given. Null and empty texts pass every filter and are packed as one end token, rows
 without an id are judged by their text, and an empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from stopclock.llm.packing import SequencePacker
 from stopclock.llm.queries import table
 from stopclock.llm.secret_scan import scan_secrets
 from stopclock.llm.toxicity import ToxicityModel
+from stopclock.session import build_session
 from stopclock.sources.scratch import release
 
 
@@ -65,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, settle(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
