@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.places import complex_members
-from stopclock.analytics.timetable import daily_calls, running_dates, trip_stops
+from stopclock.analytics.timetable import daily_calls, running_dates, sequence_block, trip_stops
 from stopclock.functions import clock
 from stopclock.operators.pagerank import pagerank
 from stopclock.operators.relational import lookup, union_all
@@ -103,7 +103,8 @@ def _ride(frontier: DataFrame, calls: DataFrame) -> DataFrame:
         .agg(F.min("seconds").alias("boarded_at"))
     )
     # Boarding further along a trip helps only where its times run backwards, so most trips keep one row.
-    earlier = Window.partitionBy("trip_id").orderBy("boarded").rowsBetween(Window.unboundedPreceding, -1)
+    stretch = Window.partitionBy("trip_id", sequence_block("boarded"))
+    earlier = stretch.orderBy("boarded").rowsBetween(Window.unboundedPreceding, -1)
     useful = boardings.withColumn("best_before", F.min("boarded_at").over(earlier)).where(
         "best_before IS NULL OR boarded_at < best_before"
     )

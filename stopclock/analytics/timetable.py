@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stopclock.functions import clock, parsing
 from stopclock.operators.headways import is_headway
 from stopclock.operators.relational import spread, union_all
+from stopclock.operators.sequences import with_running
 from stopclock.schemas import WEEKDAY_COLUMNS
 from stopclock.sources.dataset import Timetable
 
@@ -132,6 +133,11 @@ def coordinates() -> tuple[Column, Column]:
     return parsing.degrees("stop_lat", 90), parsing.degrees("stop_lon", 180)
 
 
+def sequence_block(sequence: str) -> Column:
+    """A stretch of 4,096 sequence numbers, by which a window splits even a huge trip."""
+    return F.shiftright(sequence, 12)
+
+
 def integrity_checks(timetable: Timetable) -> DataFrame:
     """Count the orphans and malformed values that the joined view would drop or pass on silently."""
     stop_times, trips = timetable.stop_times, timetable.trips
@@ -139,14 +145,15 @@ def integrity_checks(timetable: Timetable) -> DataFrame:
     services = timetable.calendar.select("service_id").union(timetable.calendar_dates.select("service_id"))
     latitude, longitude = coordinates()
 
-    # Reduced to one row per sequence number, a trip is short however many rows it has.
+    # A trip is reduced to one row per sequence number, and those are worked through in blocks.
     place = ["trip_id", "sequence"]
     calls = stop_times.select("trip_id", sequence.alias("sequence"), seconds.alias("seconds")).dropna(subset=place)
     places = calls.groupBy(place).agg(
         F.count("*").alias("count"), F.min("seconds").alias("earliest"), F.max("seconds").alias("latest")
     )
-    before = Window.partitionBy("trip_id").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
-    overtaken = places.withColumn("latest_before", F.max("latest").over(before)).where("earliest < latest_before")
+    along_trips = {"keys": ["trip_id"], "order": ["sequence"], "block": sequence_block("sequence")}
+    latest = with_running(places, "latest_before", F.max, F.col("latest"), **along_trips, inclusive=False)
+    overtaken = latest.where("earliest < latest_before")
     value_checks = {"bad_time": F.col("arrival_time").isNotNull() & seconds.isNull(), "bad_sequence": sequence.isNull()}
     return union_all(
         [

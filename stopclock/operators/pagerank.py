@@ -12,11 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.operators.relational import lookup
 from stopclock.sources.scratch import materialize, release
 
 # Iterations between two writes to the shared folder.
 ITERATIONS_PER_STEP = 10
+# A node's links are dealt into parts of about this many. Each part has its own copy of the node's flow, so a hub's
+# join is spread over tasks while an iteration still takes a single shuffle.
+PART_LINKS = 1_000_000
 
 _FLOWS = [f"flow_{index}" for index in range(ITERATIONS_PER_STEP + 1)]
 
@@ -26,24 +28,35 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
     It stops when another iteration would move no score by more than the relative `tolerance`.
     """
-    outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = lookup(links, outflow, ["source"]).select(F.col("source").alias("node"), "target", share)
+    outflow = links.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / PART_LINKS).alias("parts")
+    )
+    sized = materialize(nodes.select("node").join(outflow, "node", "left").fillna({"parts": 1}))
+    copies = sized.selectExpr("node", "explode(sequence(0, parts - 1)) AS part")
+    shares = (
+        links.withColumnRenamed("source", "node")
+        .join(sized, "node")
+        .withColumn("part", F.pmod(F.xxhash64("target"), "parts"))
+        .select("node", "part", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+        .join(copies.toDF("target", "target_part"), "target")
+    )
     # A link to itself without a share carries a node's own columns through each iteration.
-    shares = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share")))
+    loops = copies.selectExpr("*", "node AS target", "part AS target_part", "double(NULL) AS share")
+    shares = materialize(shares.unionByName(loops))
 
-    stored = materialize(nodes.select("node"))
-    state = stored.selectExpr("node", "0D AS score", "1D AS flow_0")
+    stored, state = sized, copies.selectExpr("*", "0D AS score", "1D AS flow_0")
     while not state.where(F.abs("flow_0") > tolerance * F.col("score")).isEmpty():
         for done, flow in enumerate(_FLOWS[1:], start=1):
             own = ["score", *_FLOWS[:done]]
             carried = [F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in own]
             inflow = F.expr(f"coalesce(sum(share * {_FLOWS[done - 1]}), 0) AS {flow}")
-            state = lookup(shares, state, ["node"]).groupBy(F.col("target").alias("node")).agg(*carried, inflow)
+            sent = shares.join(state.hint("shuffle_hash"), ["node", "part"])
+            state = sent.groupBy(F.expr("target AS node"), F.expr("target_part AS part")).agg(*carried, inflow)
         previous, stored = stored, materialize(state)
         release(previous)
         state = _extrapolate(stored)
     release(shares)
+    state = state.where("part = 0")
     total = state.agg(F.sum("score")).first()[0]
     return state.select("node", (F.col("score") / total).alias("score"))
 
@@ -59,7 +72,7 @@ def _extrapolate(iterated: DataFrame) -> DataFrame:
         weights = np.eye(len(_FLOWS))[-1]
     # Each iteration's score includes the flows of all iterations before it.
     score = f"score + {_blend(1 - weights.cumsum())} AS score"
-    return iterated.selectExpr("node", score, f"{_blend(weights)} AS flow_0")
+    return iterated.selectExpr("node", "part", score, f"{_blend(weights)} AS flow_0")
 
 
 def _blend(weights: np.ndarray) -> str:

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions import geo
-from stopclock.operators.relational import lookup, union_all
+from stopclock.operators.relational import lookup, spread, union_all
 from stopclock.sources.scratch import materialize
 
 # Two cells are compared point by point if that takes no more comparisons than this; otherwise they are split.
 DIRECT_COMPARISONS = 1024
+# The points of a crowded cell are dealt into groups of about this many, each of which is joined by itself.
+GROUP_POINTS = 512
 
 
-def pairs_within(left: DataFrame, right: DataFrame, miles: float) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, miles: float, group: int | None = GROUP_POINTS) -> DataFrame:
     """Join the rows whose `point` columns are at most `miles` apart, and add `distance_miles`.
 
     Cells are twice as wide as the radius, so a left row's surroundings touch at most two along each axis.
+    Pass `group=None` where the right rows are known to be spaced out.
     """
     radius = geo.chord(miles) * (1 + 1e-9)
     cell = [f"_cell_{axis}" for axis in geo.AXES]
@@ -25,6 +28,12 @@ def pairs_within(left: DataFrame, right: DataFrame, miles: float) -> DataFrame:
         low, high = (F.floor((F.col("_left")[axis] + offset) / (2 * radius)) for offset in (-radius, radius))
         left = left.withColumn(name, F.explode(F.sequence(low, high)))
         right = right.withColumn(name, F.floor(F.col("_right")[axis] / (2 * radius)))
+    if group:
+        groups = right.groupBy(cell).agg(F.ceil(F.count("*") / group).alias("_groups"))
+        left = lookup(left, groups, cell).withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
+        right = lookup(right, groups, cell).withColumn("_group", F.pmod(F.xxhash64(*right.columns), "_groups"))
+        cell = [*cell, "_groups", "_group"]
+        left, right = spread(left, *cell), spread(right, *cell)
     pairs = left.join(right, cell).withColumn("distance_miles", geo.great_circle_miles("_left", "_right"))
     return pairs.where(F.col("distance_miles") <= miles).drop("_left", "_right", *cell)
 
@@ -83,7 +92,7 @@ def _box_pairs(boxes: DataFrame, undecided: DataFrame | None, miles: float) -> D
     if undecided is None:
         a, b = (boxes.select(F.col("box").alias(end), F.col("box.sample").alias("point")) for end in "ab")
         # No point is further than `miles` from its cell's sample.
-        pairs = pairs_within(a, b, 3 * miles).where(F.col("a.anchor") < F.col("b.anchor"))
+        pairs = pairs_within(a, b, 3 * miles, group=None).where(F.col("a.anchor") < F.col("b.anchor"))
     else:
         parent = F.struct(*(F.shiftright(F.col("box.cell")[axis], 1).alias(axis) for axis in geo.AXES))
         pairs = undecided.select(*(F.col(end)["cell"].alias(f"cell_{end}") for end in "ab"))

@@ -86,8 +86,9 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     block: Column,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add the running `F.sum`, `F.min` or `F.max` of a value per key, up to and including each row.
+    """Add the running `F.sum`, `F.min` or `F.max` of a value per key, up to each row, `inclusive` of it or not.
 
     `block` must not decrease along `order`. Each block is reduced to one row, and those few rows give every
     block its opening balance.
@@ -100,7 +101,7 @@ def with_running(
         .withColumns({"_value": aggregate("_value").over(before), "_opening": F.lit(True)})
     )
     in_block = Window.partitionBy("_block", *keys).orderBy(F.desc_nulls_last("_opening"), *order)
-    so_far = aggregate("_value").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = aggregate("_value").over(in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     balanced = union_all([blocked, openings]).withColumn(name, so_far)
     return balanced.where(F.col("_opening").isNull()).drop("_block", "_value", "_opening")
 

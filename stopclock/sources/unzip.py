@@ -22,7 +22,7 @@ RECORD = rf'(?:{_PIECE}|")++'
 FIELD_AFTER_COMMA = rf",((?:{_QUOTED_FIELD})?+[^,]*+)"
 _WHOLE_RECORDS = re.compile(rf"(?:(?:{_PIECE})*+\r?\n)*+".encode())
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _HELD_BYTES = 4 << 20, 32 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
@@ -43,13 +43,13 @@ def unpack_batches(
 
 
 def _parts(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    archive = _open_intact(content)
+    archive, inflated = _open_intact(content)
     for member in members:
         if archive is None or member not in archive.namelist():
             yield {"member": member, "status": "absent" if archive else "unreadable"}
             continue
         loaded = {"member": member, "status": "loaded", "header": []}
-        with archive.open(member) as stream:
+        with io.BytesIO(inflated[member]) if member in inflated else archive.open(member) as stream:
             for text in _blocks(stream, block_bytes):
                 if not loaded["header"] and (first := re.search(RECORD, text)):
                     loaded["header"] = _column_names(first[0])
@@ -63,17 +63,22 @@ def _column_names(header: str) -> list[str]:
     return [field[1:-1].replace('""', '"') if re.fullmatch(_QUOTED_FIELD, field) else field for field in fields]
 
 
-def _open_intact(content: bytes | None) -> zipfile.ZipFile | None:
-    """The archive, if all its timetable members pass their checksums, so that none is ever half loaded."""
+def _open_intact(content: bytes | None) -> tuple[zipfile.ZipFile | None, dict[str, bytes]]:
+    """The archive, if all its timetable members pass their checksums, so that none is ever half loaded.
+
+    The members that are small enough to hold are returned too, and need not be inflated again.
+    """
+    inflated = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         for member in set(MEMBERS).intersection(archive.namelist()):
             with archive.open(member) as stream:
+                inflated[member] = stream.read(_HELD_BYTES)
                 while stream.read(_BATCH_BYTES):
-                    pass
+                    inflated.pop(member, None)
     except _DAMAGE:
-        return None
-    return archive
+        return None, {}
+    return archive, inflated
 
 
 def _blocks(stream: IO[bytes], block_bytes: int) -> Iterator[str]:

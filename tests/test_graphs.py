@@ -62,7 +62,7 @@ def test_pagerank_of_a_one_way_ring_with_dead_ends(spark):
 
 
 def test_pagerank_around_a_hub(spark, monkeypatch):
-    monkeypatch.setattr("stopclock.operators.pagerank.HUB_LINKS", 10)
+    monkeypatch.setattr("stopclock.operators.pagerank.PART_LINKS", 10)
     links = [link for n in range(1, 50) for link in ((0, n, n), (n, 0, 1))]
     scores = pagerank(spark.range(50).toDF("node"), frame(spark, links, "source long, target long, weight long"))
     assert dict(tuples(scores)) == pytest.approx(exact_pagerank(range(50), links), rel=2e-8)
@@ -114,3 +114,10 @@ def test_greedy_matching_takes_what_a_walk_down_the_ranking_takes(spark):
         if all(a != left and b != right for _, left, right in expected):
             expected.append((cost, a, b))
     assert tuples(greedy_matching(frame(spark, pairs, "cost long, a long, b long"), ["a"], ["b"], ["cost"])) == expected
+
+
+def test_dealing_a_crowded_cell_into_groups_changes_no_pair(spark):
+    crowd = located(spark, [(41 + n * 1e-4, -87.0) for n in range(40)])
+    left, right = (crowd.withColumnRenamed("node", end) for end in "ab")
+    expected = [(a, b) for a in range(40) for b in range(40) if abs(a - b) <= 14]
+    assert tuples(proximity.pairs_within(left, right, 0.1, group=4), "a", "b") == expected
