@@ -7,8 +7,8 @@ windows still open at the end are: those of many partitions are packed together
 import os
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
@@ -109,13 +109,14 @@ class SequencePacker:
         path = Path(self.tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         tokenizer = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
         texts = set_aside(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
-        schema = from_arrow_schema(_PIECES)
-        levels = [settle(texts.mapInArrow(lambda batches: self._pack(self._documents(batches, tokenizer)), schema))]
-        task = F.shiftright("sequence_id", 32).bitwiseAND(0xFFFFFF)
-        while (last := levels[-1].where("is_open").agg(F.max(task)).first()[0]) is not None:
-            tasks, level = last // self.merged_partitions + 1, len(levels)
-            leftovers = levels[-1].where("is_open").repartitionById(tasks, (task / self.merged_partitions).cast("int"))
-            levels.append(settle(leftovers.mapInArrow(lambda batches: self._merge(batches, level, tasks == 1), schema)))
+        schema, task = from_arrow_schema(_PIECES), _Task(self.capacity, self.open_windows, self.max_padding)
+        levels = [settle(texts.mapInArrow(partial(task.pack_texts, tokenizer=tokenizer, end_id=self.end_id), schema))]
+        partition = F.shiftright("sequence_id", 32).bitwiseAND(0xFFFFFF)
+        while (last := levels[-1].where("is_open").agg(F.max(partition)).first()[0]) is not None:
+            groups, group = last // self.merged_partitions + 1, (partition / self.merged_partitions).cast("int")
+            task = replace(task, level=len(levels), is_last=groups == 1)
+            leftovers = levels[-1].where("is_open").repartitionById(groups, group)
+            levels.append(settle(leftovers.mapInArrow(task.merge_leftovers, schema)))
         return (
             reduce(DataFrame.unionByName, levels)
             .where("NOT is_open")
@@ -139,30 +140,44 @@ class SequencePacker:
             .selectExpr("sequence_id", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets", "length", "ids")
         )
 
-    def _documents(self, batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[Piece]:
-        encoder, end = BatchEncoder(tokenizer.value), self.end_id.to_bytes(ID_BYTES, "little")
-        for batch in small_batches(batches, _TEXT_BYTES):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                yield Piece(doc_id, 0, len(ids) + 1, ids.astype("<u4", copy=False).tobytes() + end)
 
-    def _merge(self, batches: Iterator[pa.RecordBatch], level: int, is_last: bool) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _Task:
+    """What one task does at one `level` of merging. A sequence id is its level, its partition and a count."""
+
+    capacity: int
+    open_windows: int
+    max_padding: int
+    level: int = 0
+    is_last: bool = False
+
+    def pack_texts(
+        self, batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int
+    ) -> Iterator[pa.RecordBatch]:
+        encoder, end = BatchEncoder(tokenizer.value), end_id.to_bytes(ID_BYTES, "little")
+        return self._pack(
+            Piece(doc_id, 0, len(ids) + 1, ids.astype("<u4", copy=False).tobytes() + end)
+            for batch in small_batches(batches, _TEXT_BYTES)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+        )
+
+    def merge_leftovers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = [Piece(**row) for batch in batches for row in batch.select(Piece._fields).to_pylist()]
-        pieces.sort(key=lambda piece: (-piece.length, piece.ids, piece.doc_id or 0, piece.start))
-        return self._pack(pieces, level, is_last)
+        return self._pack(sorted(pieces, key=lambda piece: (-piece.length, piece.ids, piece.doc_id or 0, piece.start)))
 
-    def _windows(self, pieces: Iterable[Piece], is_last: bool) -> Iterator[tuple[list[Piece], bool]]:
-        """The sequences of one task, each with whether it is still open."""
+    def _windows(self, pieces: Iterable[Piece]) -> Iterator[tuple[list[Piece], bool]]:
+        """The sequences, each with whether it is still open. The last task pours its open ones into one another."""
         packer = OpenWindows(self.capacity, self.open_windows, self.max_padding)
         yield from ((window, False) for piece in pieces for window in packer.place(piece))
-        if is_last:
+        if self.is_last:
             rest, packer = packer.windows, OpenWindows(self.capacity, 1, self.max_padding)
             yield from ((window, False) for left in rest for piece in left for window in packer.place(piece))
-        yield from ((window, not is_last) for window in packer.windows)
+        yield from ((window, not self.is_last) for window in packer.windows)
 
-    def _pack(self, pieces: Iterable[Piece], level: int = 0, is_last: bool = False) -> Iterator[pa.RecordBatch]:
+    def _pack(self, pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
         def placed() -> Iterator[tuple]:
-            first_id = level << 56 | TaskContext.get().partitionId() << 32
-            for sequence_id, (window, is_open) in enumerate(self._windows(pieces, is_last), first_id):
+            first_id = self.level << 56 | TaskContext.get().partitionId() << 32
+            for sequence_id, (window, is_open) in enumerate(self._windows(pieces), first_id):
                 offset = 0
                 for piece in window:
                     yield *piece, sequence_id, offset, is_open
