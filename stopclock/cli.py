@@ -144,8 +144,7 @@ def _summarize(spark: SparkSession, arguments: Arguments) -> None:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Recompute a range of dates in the headway mart from the archived and the retained rows."""
-    store = _store(spark, arguments)
-    marts.backfill_headway_stats(store, retention.whole_logs(store), arguments.first, arguments.last)
+    marts.backfill_headway_stats(_store(spark, arguments), None, arguments.first, arguments.last)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> bool:

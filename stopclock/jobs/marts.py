@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import date_of, wall_time, widened
+from stopclock.jobs import retention
 from stopclock.modes import RawLogs
 from stopclock.operators import headways, on_time, staging, visits
 from stopclock.operators.relational import upsert
@@ -58,16 +59,19 @@ def update_headway_stats(store: Store, headway_rows: DataFrame) -> DataFrame:
     return mart.read()
 
 
-def backfill_headway_stats(store: Store, logs: RawLogs, first: date, last: date) -> DataFrame:
+def backfill_headway_stats(store: Store, logs: RawLogs | None, first: date, last: date) -> DataFrame:
     """Replace an inclusive range of dates by what a full build of the logs gives, and leave the others alone.
 
     Only the dates that the rows collected in the range predict are worked through, with the day before each,
-    on which a gap may begin.
+    on which a gap may begin. Without `logs`, the store's archived and retained rows are used, and only those
+    dates of the archive are opened that hold such predictions.
     """
     mart = store.dated_mart("headway_stats")
-    collected = logs.where(date_of("collected_at").between(first, last))
+    in_range = date_of("collected_at").between(first, last)
+    collected = (logs or retention.logs_collected(store, first, last)).where(in_range)
     dates = widened(distinct_dates(staging.snapshots(collected), "predicted_arrival"), before=1)
-    rows = headways.headways(visits.arrivals_on(logs, dates)).where(F.col("collected_date").between(first, last))
+    nearby = logs or retention.logs_predicting(store, widened(dates, before=1, after=1))
+    rows = headways.headways(visits.arrivals_on(logs or retention.whole_logs(store), dates, nearby)).where(in_range)
     mart.replace_dates(headways.headway_stats(rows), mart.dates(first, last))
     return mart.read()
 

@@ -109,14 +109,16 @@ def arrivals(logs: RawLogs) -> DataFrame:
     return staging.with_dimensions(unpack_snapshot(merge_spans(hourly_spans(staging.snapshots(logs)))))
 
 
-def arrivals_on(logs: RawLogs, dates: Collection[date]) -> DataFrame:
+def arrivals_on(logs: RawLogs, dates: Collection[date], nearby: RawLogs | None = None) -> DataFrame:
     """Exactly the `arrivals` that are predicted for the given dates, without shuffling the whole history.
 
     Visits are built from those dates and one on either side. Only a visit that lasts about a day can reach
     beyond them, and just the vehicles and stops that have one are then built from all their snapshots.
+    `nearby` may be a smaller part of the logs that has every prediction within a day of the dates.
     """
     snapshots = staging.snapshots(logs)
-    near = snapshots.where(clock.falls_on("predicted_arrival", clock.widened(dates, before=1, after=1)))
+    is_near = clock.falls_on("predicted_arrival", clock.widened(dates, before=1, after=1))
+    near = staging.snapshots(nearby or logs).where(is_near)
     spans = materialize(merge_spans(hourly_spans(near)))
     is_long = clock.elapsed("earliest_predicted", "latest_predicted") >= clock.DAY - VISIT_GAP
     if not spans.where(is_long).isEmpty():

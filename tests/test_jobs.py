@@ -55,6 +55,15 @@ def test_headway_lookback_freezes_old_dates_until_they_are_backfilled(spark, sto
         assert gaps_by_day(repaired) == [(8, "30", 7), (9, "30", 7), (10, "30", 5), (11, "30", 7)]
 
 
+def test_a_backfill_opens_only_the_archived_dates_that_predict_its_own_however_late(store):
+    load(store, *two_trains(8, 8), *two_trains(14, 5), train("10:13", seen="2024-01-20 09:00", run_number="late"))
+    retention.archive_and_trim(store, at("2024-02-01 00:00"))
+    for file in Path(store.archive(TRAIN).path).glob("*/*2024-01-14/*.parquet"):
+        file.write_text("corrupted for the test, so that reading it would fail")
+    repaired = marts.backfill_headway_stats(store, None, date(2024, 1, 8), date(2024, 1, 8))
+    assert gaps_by_day(repaired) == [(8, "30", 5)]
+
+
 def test_archive_takes_each_row_once_even_a_late_twin_of_a_trimmed_row(store):
     early, late = bus("09:05"), bus("11:05")
     load(store, early, early, late, bus("12:05"), bus("09:05", collected_at=None))
