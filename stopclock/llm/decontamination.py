@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.frames import ascii_lower, once, restore, row_key, set_aside, settle
+from stopclock.sources.scratch import release
 
 # A word is a run of ASCII letters and digits, and of anything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -69,16 +70,19 @@ def find_contamination(
     hint = "broadcast" if phrases.count() * window <= broadcast_words else "merge"
     postings = build_index(rows) if index is None else index
     starts = _agreed_starts(postings, settle(_probes(postings, phrases, lists, hint)).hint(hint), slop)
-    candidates = (
+    candidates = settle(
         starts.join(phrases.hint(hint), "phrase")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "item_id", "terms"))).alias("candidates"))
     )
+    if index is None:
+        release(postings)
 
     matches = _MATCHES.format(positions=_POSITIONS.format(slop=slop))
     checked = (
         rows.select("*", row_key())
-        .join(settle(candidates), "row_key", "left")
+        # Candidates grow with the corpus and compress so well that Spark would take them for few and broadcast them.
+        .join(candidates.hint("merge"), "row_key", "left")
         .select("*", once(F.when(F.col("candidates").isNotNull(), _words("text")), "words"))
         .select("*", once(F.expr(f"coalesce({matches}, array())"), "matches"))
     )
