@@ -77,7 +77,9 @@ def _load_member(
     columns = _column_names(header or [], schemas.INPUTS[name].names)
     blocks = unpacked.where(F.col("member") == member).join(chosen, "archive_id", "left_semi")
     counts = Observation()
-    records = gtfs.records(blocks).observe(counts, F.count("*").alias("rows"), F.sum("surplus").alias("surplus"))
+    # Rebalancing gathers a small feed into one file and spreads a large one over many tasks.
+    records = gtfs.records(blocks.hint("rebalance", "feed_name"))
+    records = records.observe(counts, F.count("*").alias("rows"), F.sum("surplus").alias("surplus"))
     values = [gtfs.value_of(source).alias(column) for source, column in columns.items()]
     table.replace_feeds(records.select("feed_name", *values), chosen)
     # A plan that turns out to be empty reports no counts at all.

@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Split a hot key's share of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables have a folder per date or feed. Listing a few dozen directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
