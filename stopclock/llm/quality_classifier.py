@@ -29,7 +29,9 @@ from stopclock.llm.samples import labelled_sample
 from stopclock.sources.scratch import release
 
 GRAM_SIZES = (2, 3, 4)
-SHARD_ROWS, MAX_SHARDS = 2_000, 16
+SHARD_ROWS = 2_000
+# The shards' models are averaged by the executors, in blocks of this many numbers.
+BLOCK_SIZE = 1 << 15
 # Output weights learn at this share of the embeddings' rate.
 OUTPUT_RATE = 0.05
 
@@ -107,7 +109,7 @@ class SubwordClassifier:
         rows, classes = sample.selectExpr("count(*)", "greatest(max(label) + 1, 2)").first()
         output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, classes)).astype(np.float32)
         model = cls(np.zeros((buckets, dimensions), np.float32), output, np.zeros(classes, np.float32))
-        shards = min(rows // SHARD_ROWS + 1, MAX_SHARDS)
+        shards = rows // SHARD_ROWS + 1
         shard = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
         dealt = sample.repartitionById(shards, shard)
         for number in range(passes if rows else 0):
@@ -137,12 +139,22 @@ class SubwordClassifier:
         def train(batches):
             if rows := list(batches):
                 trained = _descend([part.copy() for part in start.value], pa.Table.from_batches(rows), rate, seed)
-                yield pa.record_batch({"parts": [[part.tobytes() for part in trained]]})
+                numbers = np.concatenate([part.ravel() for part in trained])
+                blocks = [numbers[first : first + BLOCK_SIZE].tobytes() for first in range(0, len(numbers), BLOCK_SIZE)]
+                yield pa.record_batch({"block": np.arange(len(blocks)), "numbers": blocks})
 
-        models = [row.parts for row in shards.mapInArrow(train, "parts array<binary>").collect()]
+        schema = "block long, numbers binary"
+        means = shards.mapInArrow(train, schema).groupBy("block").applyInArrow(_mean_block, schema).toArrow()
         start.destroy()
-        means = (sum(np.frombuffer(part, np.float32) for part in copies) / len(models) for copies in zip(*models))
-        return SubwordClassifier(*(mean.reshape(part.shape) for mean, part in zip(means, parts)))
+        numbers = utf8(means.sort_by("block")["numbers"])[0].view(np.float32)
+        pieces = np.split(numbers, np.cumsum([part.size for part in parts[:-1]]))
+        return SubwordClassifier(*(piece.reshape(part.shape) for piece, part in zip(pieces, parts)))
+
+
+def _mean_block(copies: pa.Table) -> pa.Table:
+    """The copies are summed in a fixed order, so that rounding does not depend on the order of the shuffle."""
+    total = sum(np.frombuffer(copy, np.float32) for copy in sorted(copies["numbers"].to_pylist()))
+    return pa.table({"block": copies["block"][:1], "numbers": [(total / len(copies)).tobytes()]})
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
