@@ -21,10 +21,19 @@ COORDINATES = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
-_TRIPLES = """
+# Runs of three words are first sorted as plain numbers, a hash above a position. Only those whose hash occurs twice
+# are then compared by their words.
+_HASHED = """
 sort_array(transform(
     slice(words, 1, greatest(size(words) - 2, 0)),
-    (word, at) -> named_struct('triple', concat_ws(' ', word, words[at + 1], words[at + 2]), 'start', at)
+    (word, at) -> shiftleft(xxhash64(word, words[at + 1], words[at + 2]), 32) | at
+))"""
+_TRIPLES = """
+sort_array(transform(
+    filter(hashed, (this, at) -> (this >> 32) IN (get(hashed, at - 1) >> 32, get(hashed, at + 1) >> 32)),
+    this -> named_struct(
+        'triple', array_join(slice(words, int(this & 2147483647) + 1, 3), ' '), 'start', int(this & 2147483647)
+    )
 ))"""
 _REPEAT_WORDS = """
 size(array_distinct(flatten(transform(
@@ -43,8 +52,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     parts = (
         set_aside(docs, "text")
-        .select("*", once(F.regexp_extract_all(text, F.lit(WORD), 0), "words"))
         .select("*", once(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), "lines"))
+        .select("*", once(F.regexp_extract_all(text, F.lit(WORD), 0), "words"))
+        .select("*", once(F.expr(_HASHED), "hashed"))
         .select("*", once(F.expr(_TRIPLES), "triples"))
     )
     counts = [
