@@ -26,7 +26,7 @@ from stopclock.llm.tokenization import BatchEncoder
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_TEXT_BYTES, _BATCH_ROWS = 4 << 20, 2_000
+_TEXT_BYTES, _BATCH_ROWS = 2 << 20, 1_000
 _PIECES = pa.schema(
     dict.fromkeys(["doc_id", "start", "doc_tokens"], pa.int64())
     | {"ids": pa.binary(), "sequence_id": pa.int64(), "offset": pa.int64(), "is_open": pa.bool_()}
@@ -154,12 +154,8 @@ class _Task:
     def pack_texts(
         self, batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int
     ) -> Iterator[pa.RecordBatch]:
-        encoder, end = BatchEncoder(tokenizer.value), end_id.to_bytes(ID_BYTES, "little")
-        return self._pack(
-            Piece(doc_id, 0, len(ids) + 1, ids.astype("<u4", copy=False).tobytes() + end)
-            for batch in small_batches(batches, _TEXT_BYTES)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
-        )
+        yield from self._pack(_documents(batches, BatchEncoder(tokenizer.value), end_id))
+        pa.default_memory_pool().release_unused()
 
     def merge_leftovers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = [Piece(**row) for batch in batches for row in batch.select(Piece._fields).to_pylist()]
@@ -186,3 +182,12 @@ class _Task:
         rows = placed()
         while batch := list(islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(map(list, zip(*batch))), schema=_PIECES)
+
+
+def _documents(batches: Iterator[pa.RecordBatch], encoder: BatchEncoder, end_id: int) -> Iterator[Piece]:
+    end = end_id.to_bytes(ID_BYTES, "little")
+    for batch in small_batches(batches, _TEXT_BYTES):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            yield Piece(doc_id, 0, len(ids) + 1, ids.astype("<u4", copy=False).tobytes() + end)
+        # Arrow's allocator would keep the freed memory, which counts against the executor even once the task is over.
+        pa.default_memory_pool().release_unused()

@@ -88,7 +88,9 @@ class BatchEncoder:
     def _remembered(self, pieces: pa.Array) -> pa.ListArray:
         if len(self._pieces) > CACHED_PIECES:
             self._pieces, self._ids = self._pieces[:0], self._ids[:0]
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table is of the batch rather than of the whole cache.
+        known, places = pc.index_in(self._pieces, pieces), np.full(len(pieces), -1)
+        places[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
         new = np.flatnonzero(places < 0)
         strings = pieces.take(new).cast(pa.large_string())
         is_word = pc.match_substring_regex(strings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
