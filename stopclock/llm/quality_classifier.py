@@ -24,7 +24,7 @@ from stopclock.llm.arrays import (
     text_slices,
     utf8,
 )
-from stopclock.llm.frames import restore, set_aside, text_udf
+from stopclock.llm.frames import restore, set_aside, settle, text_udf
 from stopclock.llm.samples import labelled_sample
 from stopclock.sources.scratch import release
 
@@ -144,9 +144,10 @@ class SubwordClassifier:
                 yield pa.record_batch({"block": np.arange(len(blocks)), "numbers": blocks})
 
         schema = "block long, numbers binary"
-        means = shards.mapInArrow(train, schema).groupBy("block").applyInArrow(_mean_block, schema).toArrow()
+        means = settle(shards.mapInArrow(train, schema).groupBy("block").applyInArrow(_mean_block, schema))
+        numbers = np.frombuffer(b"".join(row.numbers for row in sorted(means.collect())), np.float32)
+        release(means)
         start.destroy()
-        numbers = utf8(means.sort_by("block")["numbers"])[0].view(np.float32)
         pieces = np.split(numbers, np.cumsum([part.size for part in parts[:-1]]))
         return SubwordClassifier(*(piece.reshape(part.shape) for piece, part in zip(pieces, parts)))
 
