@@ -125,7 +125,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
         "mined_rule": "array_join(mined.tokens, ' & ')",
         "confidence": "mined.confidence",
     }
-    return restore(rows.join(decisions, "url", "left"), pages, results)
+    # Decisions grow with the input and compress so well that Spark would take them for few and broadcast them.
+    return restore(rows.join(decisions.hint("merge"), "url", "left"), pages, results)
 
 
 def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
