@@ -1,6 +1,7 @@
 """Judging URLs by listed rules, and where none fits, by association rules mined from labelled URLs."""
 
 from collections.abc import Mapping
+from functools import reduce
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from stopclock.llm.frames import ascii_lower, broadcast_if_few, restore, set_aside, settle
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BLOCKED = "label:blocked"
 _MINED = "tokens array<string>, key string, confidence double, support double"
 
 
@@ -55,8 +55,11 @@ def mine_rules(
 
     A rule needs `min_support` of the distinct URLs, and `min_urls` at least, and is dropped if a part of it is a rule
     too. Its `key` is its rarest token. Rows with a null are ignored, and a URL labelled both ways counts as blocked.
-    Each URL enters FP-growth with its `basket_tokens` most telling tokens, since the work doubles with every token
-    that many URLs have in common. Without enough blocked URLs there are no rules.
+    Without enough blocked URLs there are no rules.
+
+    FP-growth finds the frequent combinations among blocked URLs. Its work doubles with every token that many of them
+    have in common, so a URL with more than `basket_tokens` to combine has its combinations grown a token at a time
+    instead. All combinations are then counted over all URLs, and `basket_tokens` does not change the result.
     """
     examples = settle(
         set_aside(labelled, "url", "blocked")
@@ -70,31 +73,67 @@ def mine_rules(
         return labelled.sparkSession.createDataFrame([], _MINED)
 
     occurrences = examples.select("example", "blocked", F.explode_outer("tokens").alias("token"))
-    frequent = settle(
-        occurrences.groupBy("token")
-        .agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
-        .where(F.col("hits") >= needed)
-    )
-    telling = F.when(F.col("hits").isNotNull(), F.struct(F.expr("hits / urls"), "hits", "token"))
-    best = F.slice(F.sort_array(F.collect_list(telling), asc=False)["token"], 1, basket_tokens)
+    counts = [F.count_if("blocked").alias("hits"), F.count("*").alias("urls")]
+    frequent = settle(occurrences.groupBy("token").agg(*counts).where(F.col("hits") >= needed).dropna())
+    confident = F.col("hits") / F.col("urls") >= min_confidence
+    # A token that is a rule by itself is part of no other.
+    combinable = F.collect_list(F.when(~confident, F.col("token")))
+    frequent = broadcast_if_few(frequent)
     baskets = settle(
-        occurrences.join(broadcast_if_few(frequent), "token", "left")
+        occurrences.where("blocked")
+        .join(frequent, "token")
         .groupBy("example")
-        .agg(F.array_compact(F.array_append(best, F.when(F.max("blocked"), _BLOCKED))).alias("items"))
+        .agg(F.collect_list("token").alias("items"), combinable.alias("combinable"))
     )
-    # Half a URL less, so that rounding cannot raise the count that FP-growth derives from the share.
-    growth = FPGrowth(minSupport=(needed - 0.5) / total, minConfidence=min_confidence).fit(baskets)
-    rules = settle(
-        growth.associationRules.where(F.array_contains("consequent", _BLOCKED) & (F.size("antecedent") <= max_tokens))
-        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+    # What enough URLs have, half as many have among the narrow ones or among the wide ones.
+    half, is_narrow = ceil(needed / 2), F.size("items") <= basket_tokens
+    found = _by_fp_growth(baskets.where(is_narrow), half, max_tokens)
+    found += _level_by_level(baskets.where(~is_narrow), half, max_tokens)
+    counted = (
+        _holding(examples.withColumnRenamed("tokens", "own"), _with_keys(reduce(DataFrame.union, found), frequent))
+        .groupBy("tokens", "key")
+        .agg(*counts)
     )
+    rules = _most_general(settle(counted.where((F.col("hits") >= needed) & confident)))
+    return settle(rules.selectExpr("tokens", "key", "hits / urls AS confidence", f"hits / {total} AS support"))
+
+
+def _by_fp_growth(baskets: DataFrame, needed: int, max_tokens: int) -> list[DataFrame]:
+    """The sorted lists of up to `max_tokens` `tokens` that `needed` baskets have."""
+    if (count := baskets.count()) < needed:
+        return []
+    # Half a URL less, so that rounding cannot raise the count that FP-growth derives from the share.
+    itemsets = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
+    return [itemsets.where(F.size("items") <= max_tokens).selectExpr("sort_array(items) AS tokens")]
+
+
+def _level_by_level(baskets: DataFrame, needed: int, max_tokens: int) -> list[DataFrame]:
+    """Every single token, and the longer lists that `needed` baskets have, each grown from a frequent shorter one."""
+    found = [baskets.selectExpr("explode(transform(items, item -> array(item))) AS tokens").distinct()]
+    grown = baskets.selectExpr("combinable", "explode(transform(combinable, item -> array(item))) AS tokens")
+    for _ in range(1, 0 if baskets.isEmpty() else max_tokens):
+        grown = grown.selectExpr("*", "explode(filter(combinable, item -> item > element_at(tokens, -1))) AS next")
+        grown = grown.selectExpr("combinable", "array_append(tokens, next) AS tokens")
+        found.append(settle(grown.groupBy("tokens").count().where(F.col("count") >= needed).select("tokens")))
+        grown = grown.join(broadcast_if_few(found[-1]), "tokens", "semi")
+    return found
+
+
+def _with_keys(combinations: DataFrame, frequencies: DataFrame) -> DataFrame:
     return settle(
-        _most_general(rules)
-        .withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy("tokens", "confidence", "support")
+        combinations.withColumn("token", F.explode("tokens"))
+        .join(frequencies, "token")
+        .groupBy("tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
-        .select("tokens", "key", "confidence", "support")
+    )
+
+
+def _holding(urls: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Pair URLs with the combinations among their `own` tokens, through an inverted index by the rarest token."""
+    return (
+        urls.withColumn("key", F.explode_outer("own"))
+        .join(broadcast_if_few(combinations), "key")
+        .where("size(array_except(tokens, own)) = 0")
     )
 
 
@@ -146,11 +185,5 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _mined_matches(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """The rules form an inverted index by their rarest token, so a URL only meets the rules that it may fit."""
-    return (
-        urls.withColumn("own", url_tokens())
-        .withColumn("key", F.explode_outer("own"))
-        .join(broadcast_if_few(mined), "key")
-        .where("size(array_except(tokens, own)) = 0")
-        .select("url", F.struct("confidence", "support", "tokens").alias("mined"))
-    )
+    fitting = _holding(urls.withColumn("own", url_tokens()), mined)
+    return fitting.select("url", F.struct("confidence", "support", "tokens").alias("mined"))

@@ -2,6 +2,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from stopclock.llm.url_filters import judge_urls, listed_rules, mine_rules
 from tests.llm.corpus import VOCABULARY, bag, with_clashes
 
@@ -70,4 +72,27 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(spark):
 
 def test_many_urls_with_many_tokens_in_common_do_not_blow_up_the_mining(spark):
     path = "/".join(VOCABULARY[:200])
-    assert 1 <= mine_rules(labelled_of(spark, [(f"http://a.test/{path}/{n}", True) for n in range(20)])).count() <= 8
+    mined = mine_rules(labelled_of(spark, [(f"http://a.test/{path}/{n}", True) for n in range(20)]))
+    tokens = ["host:a", "host:test", *(f"path:{word}" for word in VOCABULARY[:200])]
+    assert sorted(row.tokens for row in mined.collect()) == sorted([token] for token in tokens)
+
+
+@pytest.mark.parametrize("basket_tokens", [1, 5, 12])
+def test_rules_and_their_counts_are_exact_however_many_tokens_urls_have(spark, basket_tokens):
+    chance, rows, counts = random.Random(3), [(f"no tokens {n}", True) for n in range(5)], Counter()
+    for number in range(300):
+        letters = sorted(chance.sample("abcdefghijkl", chance.randint(1, 10)))
+        blocked = {"a", "b"} <= set(letters) or {"j", "k", "l"} <= set(letters)
+        rows.append((f"http://{number}/{'/'.join(letters)}", blocked))
+        own = [f"path:{letter}" for letter in letters]
+        counts.update((tokens, blocked) for size in (1, 2, 3) for tokens in combinations(own, size))
+    confidence = {tokens: counts[tokens, True] / (counts[tokens, True] + counts[tokens, False]) for tokens, _ in counts}
+    passing = {tokens for tokens in confidence if counts[tokens, True] >= 3 and confidence[tokens] >= 0.9}
+    expected = {
+        tokens: (confidence[tokens], counts[tokens, True] / len(rows))
+        for tokens in passing
+        if not any(set(other) < set(tokens) for other in passing)
+    }
+    mined = mine_rules(labelled_of(spark, rows), basket_tokens=basket_tokens).collect()
+    assert {tuple(row.tokens): (row.confidence, row.support) for row in mined} == expected
+    assert {("path:a", "path:b"), ("path:j", "path:k", "path:l")} <= set(expected)
