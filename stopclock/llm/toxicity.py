@@ -2,7 +2,8 @@
 
 A text has one latent score, a weighted sum of sparse features. The chance that its grade exceeds `k` is the logistic
 function of that score less threshold `k`, so all grades share the weights. The features are the logarithms of the
-counts of telling words, whose weights cannot be negative, and of the text's length, whose weight cannot be positive.
+counts of telling terms, whose weights cannot be negative, and of the text's length, whose weight cannot be positive.
+A term is a word or a stem, such as `idiot-`, which carries what is learnt over to forms that no labelled text has.
 """
 
 from collections.abc import Sequence
@@ -16,20 +17,26 @@ from stopclock.llm.frames import once, restore, set_aside
 from stopclock.llm.samples import labelled_sample
 from stopclock.sources.scratch import release
 
-# A telling word is this many times as common in toxic texts as in the rest. Its toxic texts, times the logarithm of
-# that lift, are its evidence, which keeps out the many rare words that look telling by chance.
+# The numbers of leading letters that are taken for stems of a word.
+STEM_LETTERS = range(4, 9)
+# A telling term is this many times as common in toxic texts as in the rest. Its toxic texts, times the logarithm of
+# that lift, are its evidence, which keeps out the many rare terms that look telling by chance.
 MIN_LIFT, MIN_EVIDENCE = 8.0, 10.0
-# The penalty on the squares of the weights, against the sample's total likelihood. It spreads the weight over words
+# The penalty on the squares of the weights, against the sample's total likelihood. It spreads the weight over terms
 # that occur together, where a penalty on their sum would keep one and forget the others.
 RIDGE = 0.02
 STEPS, STEP_SIZE = 800, 0.3
 
+# Where each run of equal terms ends in a sorted list, and from that how long it is.
+_RUN_ENDS = "array_compact(transform(known, (term, at) -> if(term = get(known, at + 1), NULL, at)))"
+_RUNS = "transform(ends, (last, run) -> struct(known[last] AS term, last - coalesce(get(ends, run - 1), -1) AS count))"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Grades run from 0, which is harmless, to the number of thresholds."""
 
-    word_weights: dict[str, float]
+    term_weights: dict[str, float]
     length_weight: float
     thresholds: tuple[float, ...]
 
@@ -40,32 +47,34 @@ class ToxicityModel:
         labels: DataFrame,
         column: str = "toxic",
         max_rows: int = 20_000,
-        max_words: int = 2_000,
+        max_terms: int = 2_000,
         flag_grades: Sequence[int] = (5, 12),
     ) -> "ToxicityModel":
-        """Learn the grades in `labels[column]` from at most `max_rows` labelled texts and `max_words` telling words.
+        """Learn the grades in `labels[column]` from at most `max_rows` labelled texts and `max_terms` telling terms.
 
         Labels of only 0 and 1 are flags rather than grades. A first fit then finds the offending words, and a flagged
         text rises a grade at each of the counts of them in `flag_grades`. Without toxic examples, nothing is toxic.
         """
         sample = labelled_sample(docs, labels, column, max_rows)
-        vocabulary = _telling_words(sample, max_words)
-        rows = sorted(_with_features(sample, vocabulary).select("doc_id", "label", "n_words", "features").collect())
+        vocabulary = _telling_terms(sample, max_terms)
+        described = _with_features(sample, vocabulary).select("doc_id", "label", "n_words", "features", "telling")
+        rows = sorted(described.collect())
         release(sample)
         grades = np.array([row.label for row in rows], int)
         if not grades.any():
             return cls({}, 0.0, ())
 
-        numbers = {word: number for number, word in enumerate(vocabulary)}
-        entries = [(text, numbers[word], count) for text, row in enumerate(rows) for word, count in row.features]
-        texts, words, counts = np.array(entries, int).reshape(-1, 3).T
-        features = _Features(texts, words, np.log1p(counts), np.log1p([row.n_words for row in rows]), len(vocabulary))
+        numbers = {term: number for number, term in enumerate(vocabulary)}
+        entries = [(text, numbers[term], count) for text, row in enumerate(rows) for term, count in row.features]
+        texts, terms, counts = np.array(entries, int).reshape(-1, 3).T
+        features = _Features(texts, terms, np.log1p(counts), np.log1p([row.n_words for row in rows]), len(vocabulary))
         weights, length_weight, thresholds = _maximise_likelihood(features, grades)
         if grades.max() == 1 and flag_grades:
-            offences = np.bincount(texts, counts * (weights[words] > 0), len(rows))
+            offending = {term for term, weight in zip(vocabulary, weights) if weight > 0}
+            offences = [sum(not offending.isdisjoint(word) for word in row.telling) for row in rows]
             grades = grades * (1 + np.searchsorted(flag_grades, offences, side="right"))
             weights, length_weight, thresholds = _maximise_likelihood(features, grades)
-        used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight > 0}
+        used = {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight > 0}
         return cls(used, length_weight, tuple(thresholds.tolist()))
 
     def score(self, docs: DataFrame, reject_at: float = 0.5) -> DataFrame:
@@ -74,11 +83,11 @@ class ToxicityModel:
         `toxic_probability` is the chance of any grade above 0, and `is_toxic` says that it reaches `reject_at`.
         Only the text counts. A null or wordless one is certain to have grade 0.
         """
-        weights = F.map_from_arrays(_array(self.word_weights, "string"), _array(self.word_weights.values(), "double"))
+        weights = F.map_from_arrays(_array(self.term_weights, "string"), _array(self.term_weights.values(), "double"))
         latent = F.aggregate(
             "features",
             self.length_weight * F.log1p("n_words"),
-            lambda total, feature: total + weights[feature["word"]] * F.log1p(feature["count"]),
+            lambda total, feature: total + weights[feature["term"]] * F.log1p(feature["count"]),
         )
         exceeds = [
             F.when(F.col("n_words") > 0, 1 / (1 + F.exp(threshold - F.col("latent")))).otherwise(0.0)
@@ -91,7 +100,7 @@ class ToxicityModel:
             "toxic_probability": exceeds[0],
             "is_toxic": exceeds[0] >= reject_at,
         }
-        rows = _with_features(set_aside(docs, "text"), list(self.word_weights))
+        rows = _with_features(set_aside(docs, "text"), list(self.term_weights))
         return restore(rows.select("*", once(latent, "latent")), docs, results)
 
 
@@ -103,47 +112,62 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _terms(word: Column) -> Column:
+    """A word and its stems, with a null for each that it is too short to have."""
+    stems = [F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), F.lit("-"))) for size in STEM_LETTERS]
+    return F.array(word, *stems)
+
+
 def _with_features(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add `n_words`, and as `features` the `word` and `count` of each word of the vocabulary that the text has."""
-    counted = "named_struct('word', word, 'count', size(known) - size(array_remove(known, word)))"
+    """Add `n_words`, the vocabulary's terms in each `telling` word, and as `features` each `term` and its `count`."""
+    # One look at its first letters rules out nearly every word, before its stems are cut.
+    heads = sorted({term[: STEM_LETTERS.start] for term in vocabulary})
+    suspects = F.filter("words", lambda word: F.substring(word, 1, STEM_LETTERS.start).isin(heads))
+    found = F.transform(suspects, lambda word: F.filter(_terms(word), lambda term: term.isin(vocabulary)))
     return (
         rows.select("*", once(_words(), "words"))
-        .select("*", once(F.filter("words", lambda word: word.isin(vocabulary)), "known"))
-        .withColumn("n_words", F.size("words"))
-        .withColumn("features", F.expr(f"transform(array_distinct(known), word -> {counted})"))
+        .select("*", once(F.filter(found, lambda terms: F.size(terms) > 0), "telling"))
+        .select("*", once(F.sort_array(F.flatten("telling")), "known"))
+        .select("*", once(F.expr(_RUN_ENDS), "ends"))
+        .withColumns({"n_words": F.size("words"), "features": F.expr(_RUNS)})
     )
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words that mark toxic texts with the most evidence."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
+    """The terms that mark toxic texts with the most evidence."""
     counts = [F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")]
     toxic, clean = sample.agg(*counts).first()
     lift = (F.col("toxic") / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     evidence = F.col("toxic") * F.log(lift)
     best = (
-        sample.select("label", F.explode(F.array_distinct(_words())).alias("word"))
-        .groupBy("word")
+        sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
+        .select("label", once(F.sort_array(F.array_distinct(_words())), "words"))
+        .selectExpr("label", "inline_outer(arrays_zip(words, concat(array(''), words))) AS (word, previous)")
+        .select("label", "previous", F.explode(_terms(F.col("word"))).alias("term"))
+        # A text counts once for a stem: by the first of its sorted words that has it.
+        .where("NOT startswith(previous, trim(TRAILING '-' FROM term))")
+        .groupBy("term")
         .agg(*counts)
         .where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
-        .orderBy(F.desc(evidence), "word")
-        .limit(max_words)
+        .orderBy(F.desc(evidence), "term")
+        .limit(max_terms)
     )
-    return [row.word for row in best.collect()]
+    return [row.term for row in best.collect()]
 
 
 @dataclass(frozen=True)
 class _Features:
-    """A sparse matrix of `values` by text and word, and the log length of each text."""
+    """A sparse matrix of `values` by text and term, and the log length of each text."""
 
     texts: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
     values: np.ndarray
     lengths: np.ndarray
     width: int
 
 
 def _maximise_likelihood(features: _Features, grades: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """The word weights, length weight and thresholds, by Adam steps that are projected back onto the constraints."""
+    """The term weights, length weight and thresholds, by Adam steps that are projected back onto the constraints."""
     centre = features.lengths.mean()
     parameters = np.concatenate([np.zeros(features.width + 1), np.arange(grades.max())])
     weights, length_weight, thresholds = np.split(parameters, [features.width, features.width + 1])
@@ -151,14 +175,14 @@ def _maximise_likelihood(features: _Features, grades: np.ndarray) -> tuple[np.nd
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         latent = length_weight * (features.lengths - centre)
-        latent += np.bincount(features.texts, features.values * weights[features.words], len(grades))
+        latent += np.bincount(features.texts, features.values * weights[features.terms], len(grades))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, up_to = (0.5 + 0.5 * np.tanh((edges[grades + side] - latent) / 2) for side in (0, 1))
         # What keeps the thresholds around an observed grade apart.
         push = (1 / np.expm1(np.diff(edges)))[grades]
         by_latent = 1 - below - up_to
         by_edge = np.bincount(grades, below + push, len(edges)) + np.bincount(grades + 1, up_to - 1 - push, len(edges))
-        by_weight = np.bincount(features.words, features.values * by_latent[features.texts], features.width)
+        by_weight = np.bincount(features.terms, features.values * by_latent[features.texts], features.width)
         by_length = by_latent @ (features.lengths - centre) + RIDGE * length_weight
         gradient = np.concatenate([by_weight + RIDGE * weights, by_length, by_edge[1:-1]])
 

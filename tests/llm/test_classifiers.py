@@ -67,7 +67,7 @@ def test_held_out_texts_get_their_grade_from_grades_or_from_flags(spark, highest
     docs = with_clashes(frame(spark, [row[:2] for row in graded] + odd_documents()))
     labels = labels_of(spark, [(doc_id, min(grade, highest_label)) for doc_id, _, grade in graded[:600]])
     model = ToxicityModel.fit(docs, labels, "label")
-    assert set(model.word_weights) == set(RUDE)
+    assert set(model.term_weights) == {*RUDE, "blar-", "blarg-", "sner-", "snerk-", "grôk-"}
     assert len(model.thresholds) == 3 and list(model.thresholds) == sorted(model.thresholds)
 
     rows = model.score(docs).collect()
@@ -80,6 +80,24 @@ def test_held_out_texts_get_their_grade_from_grades_or_from_flags(spark, highest
         assert row.severity == pytest.approx(np.dot(row.grade_probabilities, range(4)))
 
 
+def test_stems_catch_forms_of_an_insult_that_no_labelled_text_has(spark):
+    def text(doc_id):
+        return prose(doc_id, 60) + (f" blarg{doc_id}ish Blarg{doc_id}ing" if doc_id % 5 == 0 else " bland blaze")
+
+    docs = frame(spark, [(doc_id, text(doc_id)) for doc_id in range(300)])
+    model = ToxicityModel.fit(docs, labels_of(spark, [(n, int(n % 5 == 0)) for n in range(200)]), "label")
+    assert set(sorted(model.term_weights, key=model.term_weights.get)[-2:]) == {"blar-", "blarg-"}
+    assert bag(model.score(docs), "doc_id", "is_toxic") == Counter((n, n % 5 == 0) for n in range(300))
+
+
+def test_the_latent_score_counts_every_word_and_stem(spark):
+    model = ToxicityModel({"ugh": 0.5, "blar-": 0.25, "blarg": 1.0, "snerkish-": 2.0}, -0.5, (1.0,))
+    texts = ["ugh blarg, BLARG blare ughs bla snerkis snerkishly", "blarg " * 50_000]
+    latent = [2.5 * np.log(2) + 0.25 * np.log(4) + np.log(3) - 0.5 * np.log(9), 0.75 * np.log(50_001)]
+    rows = model.score(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.toxic_probability for row in rows] == pytest.approx(1 / (1 + np.exp(1 - np.array(latent))))
+
+
 def test_without_labels_models_are_neutral_and_empty_tables_give_no_rows(spark):
     docs, nothing, no_labels = frame(spark, [(1, "blarg")]), frame(spark, []), labels_of(spark, [])
     quality, toxicity = (kind.fit(nothing, no_labels, "label") for kind in (SubwordClassifier, ToxicityModel))
