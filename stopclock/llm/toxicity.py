@@ -6,7 +6,7 @@ counts of telling terms, whose weights cannot be negative, and of the text's len
 A term is a word or a stem, such as `idiot-`, which carries what is learnt over to forms that no labelled text has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,9 @@ MIN_LIFT, MIN_EVIDENCE = 8.0, 10.0
 RIDGE = 0.02
 STEPS, STEP_SIZE = 800, 0.3
 
+# A word and its stems, with a null for each that it is too short to have.
+_STEMS = ", ".join(f"if(length(word) >= {size}, left(word, {size}) || '-', NULL)" for size in STEM_LETTERS)
+_TERMS = f"array(word, {_STEMS})"
 # Where each run of equal terms ends in a sorted list, and from that how long it is.
 _RUN_ENDS = "array_compact(transform(known, (term, at) -> if(term = get(known, at + 1), NULL, at)))"
 _RUNS = "transform(ends, (last, run) -> struct(known[last] AS term, last - coalesce(get(ends, run - 1), -1) AS count))"
@@ -83,7 +86,8 @@ class ToxicityModel:
         `toxic_probability` is the chance of any grade above 0, and `is_toxic` says that it reaches `reject_at`.
         Only the text counts. A null or wordless one is certain to have grade 0.
         """
-        weights = F.map_from_arrays(_array(self.term_weights, "string"), _array(self.term_weights.values(), "double"))
+        entries = ", ".join(f"{term!r}, {weight:.17e}D" for term, weight in self.term_weights.items())
+        weights = F.expr(f"cast(map({entries}) AS map<string, double>)")
         latent = F.aggregate(
             "features",
             self.length_weight * F.log1p("n_words"),
@@ -104,26 +108,21 @@ class ToxicityModel:
         return restore(rows.select("*", once(latent, "latent")), docs, results)
 
 
-def _array(values, element_type: str) -> Column:
-    return F.array(*map(F.lit, values)).cast(f"array<{element_type}>")
+def _is_among(value: str, terms: Iterable[str]) -> str:
+    """As SQL text, since a column for each of thousands of terms takes seconds to build."""
+    return f"{value} IN ({', '.join(map(repr, terms)) or 'NULL'})"
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _terms(word: Column) -> Column:
-    """A word and its stems, with a null for each that it is too short to have."""
-    stems = [F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), F.lit("-"))) for size in STEM_LETTERS]
-    return F.array(word, *stems)
-
-
 def _with_features(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Add `n_words`, the vocabulary's terms in each `telling` word, and as `features` each `term` and its `count`."""
     # One look at its first letters rules out nearly every word, before its stems are cut.
     heads = sorted({term[: STEM_LETTERS.start] for term in vocabulary})
-    suspects = F.filter("words", lambda word: F.substring(word, 1, STEM_LETTERS.start).isin(heads))
-    found = F.transform(suspects, lambda word: F.filter(_terms(word), lambda term: term.isin(vocabulary)))
+    is_suspect, is_known = _is_among(f"left(word, {STEM_LETTERS.start})", heads), _is_among("term", vocabulary)
+    found = F.expr(f"transform(filter(words, word -> {is_suspect}), word -> filter({_TERMS}, term -> {is_known}))")
     return (
         rows.select("*", once(_words(), "words"))
         .select("*", once(F.filter(found, lambda terms: F.size(terms) > 0), "telling"))
@@ -143,7 +142,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
         .select("label", once(F.sort_array(F.array_distinct(_words())), "words"))
         .selectExpr("label", "inline_outer(arrays_zip(words, concat(array(''), words))) AS (word, previous)")
-        .select("label", "previous", F.explode(_terms(F.col("word"))).alias("term"))
+        .selectExpr("label", "previous", f"explode({_TERMS}) AS term")
         # A text counts once for a stem: by the first of its sorted words that has it.
         .where("NOT startswith(previous, trim(TRAILING '-' FROM term))")
         .groupBy("term")
