@@ -14,7 +14,7 @@ from stopclock.llm.jaccard_join import JaccardJoin
 from stopclock.llm.packing import SequencePacker
 from stopclock.llm.quality_classifier import SubwordClassifier
 from stopclock.llm.quality_rules import judge_quality
-from stopclock.llm.secret_scan import PATTERNS, scan_secrets
+from stopclock.llm.secret_scan import KINDS, PATTERNS, scan_secrets
 from stopclock.llm.substring_dedup import remove_repeated_passages
 from stopclock.llm.toxicity import ToxicityModel
 from stopclock.llm.warc import read_archives, resolve_revisits, write_archives
@@ -84,14 +84,21 @@ def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the counts and a digest of the secrets known by their form, and the spans of all its secrets."""
+    """Per document, the counts and a digest of the secrets known by their form, and the spans of all its secrets.
+
+    The span of a known form is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        text = F.concat_ws(":", kind, start, end).alias("text")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), kind), end, text)
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     return scan_secrets(table(spark, folder, "documents")).select(
         "doc_id",

@@ -36,7 +36,14 @@ PLACEHOLDER = r"(?i)[\[<{$%].*[\]>}%]|(.)\1*|.*(change_?me|example|placeholder|r
 # Only a text with one of these can hold a secret of any kind. Others are never sent to Python.
 _WORTH_SCANNING = r"[:=>]|AKIA|#define|ENV|ARG|setenv|[0-9a-f]{24}"
 _SECRET = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "target": pa.string(), "score": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "target": pa.string(),
+        "score": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 _SCAN = pa.struct({"secrets": pa.list_(_SECRET), "text": pa.string()})
 
@@ -47,6 +54,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[SECRET]"
     A secret has a `kind`, a `start` and an `end` (code points from 0, end excluded), a `score`, and the `target` name
     if the lexer found it. They are ordered by start, then as in `KINDS`; different kinds may overlap. Matches of
     `PATTERNS` always count, and assigned values from `min_score` on. A null or empty text has none and stays as it is.
+    `match_start` is where the whole match begins: for "assign" at the name, which is not masked, and else at `start`.
     """
     scan = text_udf(partial(_scan_texts, min_score=min_score, mask=mask), from_arrow_type(_SCAN))
     rows = set_aside(docs, "text").withColumn("scan", scan(F.when(F.col("text").rlike(_WORTH_SCANNING), F.col("text"))))
@@ -71,12 +79,13 @@ def value_weight(value: Value) -> float:
 
 
 def _secrets(text: str, min_score: float) -> list[dict]:
-    found = {
-        (*match.span(group), kind): (1.0, None)
+    match_starts = {
+        (*match.span(group), kind): match.start()
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     }
+    found = dict.fromkeys(match_starts, (1.0, None))
     for name, value in assignments(text):
         if (weight := name_weight(name)) and (score := weight * value_weight(value)) >= min_score:
             spans = [(*span, "literal") for span in value.literals]
@@ -84,6 +93,7 @@ def _secrets(text: str, min_score: float) -> list[dict]:
             found |= {span: max((score, name), found.get(span, (0.0, ""))) for span in spans}
     secrets = [
         {"kind": kind, "start": start, "end": end, "target": target, "score": score}
+        | {"match_start": match_starts.get((start, end, kind), start)}
         for (start, end, kind), (score, target) in found.items()
     ]
     return sorted(secrets, key=lambda secret: (secret["start"], KINDS.index(secret["kind"]), secret["end"]))

@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
+from stopclock.llm.queries import secret_spans
 from stopclock.llm.secret_scan import scan_secrets
 from tests.llm.corpus import bag, frame, odd_documents, with_clashes
 
@@ -75,3 +77,13 @@ def test_odd_and_hostile_texts_are_left_alone(spark):
     documents = odd_documents() + list(enumerate(hostile))
     assert bag(scan_secrets(with_clashes(frame(spark, documents))), "doc_id", "redacted_text") == Counter(documents)
     assert scan_secrets(frame(spark, [])).collect() == []
+
+
+def test_reported_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    texts = [f'\U0001f68b Token = "{"ab12" * 6}" AKIA{"Q7" * 8}', f"{'0' * 24}api_key:xxxxxx", "token=short", None]
+    frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    base = ["assign:2:35,hex:11:35,access:37:57", "hex:0:25,assign:24:38", "", ""]
+    assert [row[1:4] for row in rows] == [(1, 1, 1), (1, 0, 1), (0, 0, 0), (0, 0, 0)]
+    assert [row.base_sha256 for row in rows] == [sha256(spans.encode()).hexdigest() for spans in base]
+    assert rows[0].spans == "assign:2:35,hex:11:35,literal:11:35,access:37:57"
