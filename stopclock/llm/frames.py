@@ -1,46 +1,29 @@
 """DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stopclock.llm.arrays import text_slices
+from stopclock.session import default_settings
 from stopclock.sources.scratch import materialize
 
 # Tables of short rows are broadcast up to this many.
 BROADCAST_ROWS = 100_000
 
-_STEP_SETTINGS = {
-    # Nothing reads a step's shuffle files once its table is written, and they are as large as the corpus.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_STEP_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write a step's rows to the shared folder, free its shuffle files, and read the rows from there."""
-    with _settings(rows.sparkSession, _STEP_SETTINGS):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in added:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
-
-
 def broadcast_if_few(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Broadcast a table whose count of rows allows it. A larger one is joined by a shuffle, which splits hot keys."""
     return F.broadcast(table) if (table.count() if rows is None else rows) <= BROADCAST_ROWS else table

@@ -76,8 +76,8 @@ def publish_gate(spark: SparkSession, folder: str) -> DataFrame:
 
     as_given = inputs.logs(spark, folder)
     cleaned = as_given.map(lambda raw, mode: raw.where(~quality.would_block(mode)))
-    attempts = [partial(attempt, "as_given", as_given), partial(attempt, "cleaned", cleaned)]
-    return union_all(run_together(spark, attempts))
+    # One build after the other, so that their shuffle files are never on disk together.
+    return union_all([attempt("as_given", as_given), attempt("cleaned", cleaned)])
 
 
 def mart_export(spark: SparkSession, folder: str) -> DataFrame:

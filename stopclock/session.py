@@ -1,7 +1,8 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,19 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for a while, wherever the session has none of its own."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in added:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from `settings` or from spark-submit."""
     defaults = {

@@ -8,10 +8,17 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.session import default_settings
 from stopclock.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+WRITE_SETTINGS = {
+    # Nothing reads a write's shuffle files afterwards. Left to garbage collection, those of all steps pile up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -45,7 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with default_settings(spark, WRITE_SETTINGS):
+        rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table

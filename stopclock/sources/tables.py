@@ -28,7 +28,9 @@ from pyspark.sql.types import StructField, StructType
 
 from stopclock.functions.clock import EPOCH, date_of
 from stopclock.schemas import LONG
+from stopclock.session import default_settings
 from stopclock.sources.files import OWN_FILES, Folder
+from stopclock.sources.scratch import WRITE_SETTINGS
 
 Notes = dict[str, Any]
 
@@ -145,7 +147,8 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str | None = None) -> list[str]:
         folder = folder or self._new_write()
-        self._save(rows.select(self.schema.names).to(self.schema), f"{self.path}/{folder}")
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            self._save(rows.select(self.schema.names).to(self.schema), f"{self.path}/{folder}")
         return self._folders_of(folder)
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -228,15 +231,15 @@ class DatedTable(Table):
             rows = self.read_folders(old)
             counts = [((day - EPOCH.date()).days if day else None, count) for day, count in files.items()]
             wanted = F.broadcast(self.spark.createDataFrame(counts, "_day int, _files int").coalesce(1))
-            (
+            merged = (
                 rows.withColumn(self.date_column, date_of(self.dated_by))
                 .join(wanted, F.unix_date(self.date_column).eqNullSafe(F.col("_day")))
                 .repartition(sum(files.values()), self.date_column, F.pmod(F.xxhash64(*rows.columns), "_files"))
                 .drop("_day", "_files")
                 .sortWithinPartitions(self.date_column, self.dated_by)
-                .write.partitionBy(self.date_column)
-                .parquet(f"{self.path}/{write}")
             )
+            with default_settings(self.spark, WRITE_SETTINGS):
+                merged.write.partitionBy(self.date_column).parquet(f"{self.path}/{write}")
             new = self._folders_of(write)
             if _fingerprint(self.read_folders(new)) != _fingerprint(rows):
                 raise OSError(f"The compacted files of {self.path} do not hold the rows that they should.")
