@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stopclock import MODES
-from stopclock.plans import named_queries
-from tests.support import at, bus, land, train
+from stopclock.operators import headways, relational
+from stopclock.plans import inputs, named_queries
+from tests.support import assert_same_rows, at, bus, land, train
 from tests.test_physical_plans import plan_of
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,3 +62,20 @@ def test_the_gate_builds_one_store_at_a_time_and_frees_the_shuffles_of_each_mart
     stores = [write.path.partition("/marts/")[0] for write in built]
     assert stores == [stores[0]] * 4 + [stores[-1]] * 4
     assert all(write.frees_shuffles for write in built) and spark.conf.get(CLEAN_UP, None) is None
+
+
+def test_the_audit_compares_written_rebuilds_and_holds_none_of_their_shuffles(spark, folder):
+    audit = named_queries()["mart_drift_audit"](spark, folder)
+    assert shuffles(audit) == 4 and not any(folder in file for file in audit.inputFiles())
+
+
+def test_gathered_headways_are_the_same_after_one_shuffle_of_the_arrivals(spark, awkward):
+    logs = inputs.logs(spark, awkward)
+    gathered = headways.headways_of(logs, gathered=True)
+    assert shuffles(headways.headway_stats(gathered)) == 1
+    assert_same_rows(gathered, headways.headways_of(logs))
+
+
+def test_the_rows_of_a_hot_key_are_never_gathered(spark):
+    rows = spark.range(4 * relational.HOT_KEY_ROWS).selectExpr("id % 999 AS even", "if(id % 2 = 0, id, null) AS hot")
+    assert [shuffles(relational.gather(rows, [key])) for key in ("even", "hot")] == [1, 0]
