@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock import schemas
@@ -14,7 +14,7 @@ from stopclock.operators.relational import first_per_key, union_all
 from stopclock.session import run_together
 from stopclock.sources import gtfs
 from stopclock.sources.dataset import Timetable
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import materialize, release
 from stopclock.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -22,13 +22,15 @@ logger = logging.getLogger(__name__)
 # Records which archive each feed's rows of each table came from.
 ORIGINS = "gtfs_origins"
 _ORIGIN = ["feed_name", "member", "archive_id", "fetched_at"]
+# No table column has a hyphen in its name.
+_SURPLUS = "surplus-fields"
 
 
 def load_timetables(store: Store, archives: DataFrame) -> dict[str, int]:
     """Give every feed the newest readable version of each table, and count the rows loaded per table.
 
-    An absent member, an unreadable archive or an older archive leaves the feed's table as it is, and the files of
-    other feeds are not touched. Afterwards the joined view `gtfs_scheduled_arrivals` is available to SQL.
+    An absent member, an unreadable archive or an older archive leaves the feed's table as it is, and the rows of
+    other feeds do not change. Afterwards the joined view `gtfs_scheduled_arrivals` is available to SQL.
     """
     unpacked = materialize(gtfs.unpack(archives))
     offered = gtfs.inventory(unpacked).where(F.col("status") == "loaded").select(*_ORIGIN, "header")
@@ -73,20 +75,18 @@ def _load_member(
     table = store.timetable(name)
     if header is None and table.exists:
         return 0
-    chosen, before = fresh.where(F.col("member") == member), set(table.folders)
+    chosen = fresh.where(F.col("member") == member)
     columns = _column_names(header or [], schemas.INPUTS[name].names)
     blocks = unpacked.where(F.col("member") == member).join(chosen, "archive_id", "left_semi")
-    counts = Observation()
-    # Rebalancing gathers a small feed into one file and spreads a large one over many tasks.
-    records = gtfs.records(blocks.hint("rebalance", "feed_name"))
-    records = records.observe(counts, F.count("*").alias("rows"), F.sum("surplus").alias("surplus"))
+    records = gtfs.records(blocks.hint("rebalance"))
     values = [gtfs.value_of(source).alias(column) for source, column in columns.items()]
-    table.replace_feeds(records.select("feed_name", *values), chosen)
-    # A plan that turns out to be empty reports no counts at all.
-    seen = counts.get if set(table.folders) - before else {}
-    if seen.get("surplus"):
-        logger.warning("%d fields of %s lie beyond their header and were left out.", seen["surplus"], member)
-    return seen.get("rows", 0)
+    parsed = materialize(records.select("feed_name", *values, F.col("surplus").alias(_SURPLUS)))
+    count, surplus = parsed.agg(F.count("*"), F.sum(_SURPLUS)).first()
+    table.replace_feeds(parsed.drop(_SURPLUS), chosen)
+    release(parsed)
+    if surplus:
+        logger.warning("%d fields of %s lie beyond their header and were left out.", surplus, member)
+    return count
 
 
 def _column_names(header: Iterable[str], standard: list[str]) -> dict[str, str]:

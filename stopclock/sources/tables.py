@@ -22,7 +22,7 @@ from datetime import date, timedelta
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -178,19 +178,25 @@ class Table:
 
 
 class FeedTable(Table):
-    """A table with one folder per `feed_name`, and every column that any of its feeds has had."""
+    """A table of many feeds, with every column that any of them has had.
+
+    Feeds share 16 folders, by the first digit of a hash of `feed_name`, so thousands of small ones make few files.
+    """
 
     def replace_feeds(self, rows: DataFrame, feeds: DataFrame) -> None:
-        """Drop all rows of the `feeds` and add `rows`, in one step. The files of other feeds stay as they are."""
+        """Drop all rows of the `feeds` and add `rows`, in one step. Only the folders of those feeds are rewritten."""
         known = self.schema or StructType()
         self.schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        keys = {key for (key,) in feeds.select(F.sha1("feed_name")).distinct().collect()} if self.folders else set()
-        replaced = [folder for folder in self.folders if folder.rpartition("=")[2] in keys]
-        complete = empty_rows(self.spark, self.schema).unionByName(rows, allowMissingColumns=True)
-        self._commit(self._write(complete), replaced, {})
+        keys = {key for (key,) in feeds.select(_feed_key()).distinct().collect()} if self.folders else set()
+        # A folder that is named by the whole hash of one feed is merged into the shared one.
+        replaced = [folder for folder in self.folders if folder.rpartition("=")[2][0] in keys]
+        others = self.read_folders(replaced).join(feeds, "feed_name", "left_anti")
+        self._commit(self._write(others.unionByName(rows, allowMissingColumns=True)), replaced, {})
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.withColumn("feed-key", F.sha1("feed_name")).write.partitionBy("feed-key").parquet(path)
+        keyed = rows.withColumn("feed-key", _feed_key())
+        # Rebalancing gathers a small folder into one file and spreads a large one over many tasks.
+        keyed.hint("rebalance", F.col("`feed-key`")).write.partitionBy("feed-key").parquet(path)
 
     def _folders_of(self, write: str) -> list[str]:
         return self._root.names(f"{write}/*=*")
@@ -337,6 +343,10 @@ def new_write_name() -> str:
     return f"{write_prefix(time.time())}-{uuid4().hex[:12]}"
 
 
+def _feed_key() -> Column:
+    return F.substring(F.sha1("feed_name"), 1, 1)
+
+
 def _version_file(version: int) -> str:
     return f"_version-{version:010d}.json"
 

@@ -149,3 +149,16 @@ def test_an_unzipped_feed_is_read_as_text(spark, tmp_path):
     feed = gtfs.read_text_folder(spark, str(tmp_path))
     assert tuples(feed.stops, "stop_id", "stop_name", "stop_lat") == [("007", 'A "B",\nC\\', None), ("8", None, None)]
     assert feed.calendar_dates.isEmpty()
+
+
+def test_many_small_feeds_share_few_files_and_outlast_a_load_of_their_neighbours(spark, store):
+    def load(day, feeds, text):
+        content = zipped({"stops.txt": text})
+        rows = [(100 * day + feed, str(feed), datetime(2024, 1, day), content) for feed in feeds]
+        return timetables.load_timetables(store, frame(spark, rows, "gtfs_archives"))["gtfs_stops"]
+
+    assert [load(1, range(60), "stop_id\nold\n"), load(2, range(5), "stop_id\nnew\n")] == [60, 5]
+    stops = store.timetable("gtfs_stops").read()
+    expected = sorted((str(feed), "new" if feed < 5 else "old") for feed in range(60))
+    assert tuples(stops, "feed_name", "stop_id") == expected
+    assert len(stops.inputFiles()) <= 16 and len(store.timetable(timetables.ORIGINS).read().inputFiles()) <= 16
