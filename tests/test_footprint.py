@@ -79,3 +79,8 @@ def test_gathered_headways_are_the_same_after_one_shuffle_of_the_arrivals(spark,
 def test_the_rows_of_a_hot_key_are_never_gathered(spark):
     rows = spark.range(4 * relational.HOT_KEY_ROWS).selectExpr("id % 999 AS even", "if(id % 2 = 0, id, null) AS hot")
     assert [shuffles(relational.gather(rows, [key])) for key in ("even", "hot")] == [1, 0]
+
+
+def test_expired_rows_reach_the_archive_without_a_shuffle(spark, folder, writes):
+    named_queries()["rebuild_from_archive"](spark, folder)
+    assert [write.shuffles for write in writes if "/archive/" in write.path] == [0, 0]
