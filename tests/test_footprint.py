@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stopclock import MODES
-from stopclock.operators import headways, relational
+from stopclock.jobs import marts
+from stopclock.operators import headways, relational, visits
 from stopclock.plans import inputs, named_queries
-from tests.support import assert_same_rows, at, bus, land, train
+from tests.support import assert_same_rows, at, bus, land, logs_of, train, values
 from tests.test_physical_plans import plan_of
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -84,3 +85,15 @@ def test_the_rows_of_a_hot_key_are_never_gathered(spark):
 def test_expired_rows_reach_the_archive_without_a_shuffle(spark, folder, writes):
     named_queries()["rebuild_from_archive"](spark, folder)
     assert [write.shuffles for write in writes if "/archive/" in write.path] == [0, 0]
+
+
+def test_a_full_build_shuffles_each_mart_once(spark, folder, store, writes):
+    marts.build_marts(store, inputs.logs(spark, folder))
+    assert [write.shuffles for write in writes if "/marts/" in write.path] == [1, 1, 1, 1]
+
+
+def test_headways_by_date_reach_exactly_two_hours_across_midnight(spark):
+    times = ["22:00:00", "2024-01-09 00:00:59", "2024-01-09 21:59:59", "2024-01-10 00:00", "2024-01-10 23:00"]
+    times += ["2024-01-10 23:59", "2024-01-11 00:00"]
+    arrivals = visits.arrivals(logs_of(spark, [bus(time, vehicle_id=time) for time in times]))
+    assert values(headways.headways(arrivals, by_date=True), "headway_minutes") == [1, 59, 120]
