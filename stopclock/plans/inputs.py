@@ -38,7 +38,7 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return visits.arrivals(logs(spark, folder))
+    return visits.arrivals(logs(spark, folder), gathered=True)
 
 
 def stored_arrivals(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -97,3 +97,8 @@ def test_headways_by_date_reach_exactly_two_hours_across_midnight(spark):
     times += ["2024-01-10 23:59", "2024-01-11 00:00"]
     arrivals = visits.arrivals(logs_of(spark, [bus(time, vehicle_id=time) for time in times]))
     assert values(headways.headways(arrivals, by_date=True), "headway_minutes") == [1, 59, 120]
+
+
+def test_trips_are_built_where_their_vehicles_were_gathered(spark, folder):
+    plan = plan_of(named_queries()["vehicle_trips"](spark, folder))
+    assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
