@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stopclock import MODES
+from stopclock.analytics.trip_matching import Matching
 from stopclock.jobs import marts
 from stopclock.operators import headways, relational, visits
 from stopclock.plans import inputs, named_queries
@@ -102,3 +103,10 @@ def test_headways_by_date_reach_exactly_two_hours_across_midnight(spark):
 def test_trips_are_built_where_their_vehicles_were_gathered(spark, folder):
     plan = plan_of(named_queries()["vehicle_trips"](spark, folder))
     assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_candidate_trips_are_scored_where_their_vehicles_were_gathered(spark, awkward):
+    arrivals = inputs.stored_arrivals(spark, awkward, "route", "destination", "is_delayed")
+    with mock.patch("stopclock.analytics.trip_matching.greedy_matching") as matching:
+        Matching.of(arrivals, inputs.timetable(spark, awkward))
+    assert not re.search(r"Exchange .*trip_number", plan_of(matching.call_args.args[0]))
