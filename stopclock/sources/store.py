@@ -12,7 +12,7 @@ from stopclock.operators.relational import union_all
 from stopclock.session import run_together
 from stopclock.sources.exports import Export
 from stopclock.sources.files import OWN_FILES, Folder
-from stopclock.sources.tables import LOAD_NUMBER, DatedTable, FeedTable, LogTable, Table, tables_in
+from stopclock.sources.tables import LOAD_NUMBER, DatedTable, FeedTable, LogTable, Table, comes_by_date, tables_in
 
 MARTS = ("arrival_history", "headways", "headway_stats", "on_time_by_route_hour")
 EXPORTED_MARTS = ("on_time_by_route_hour", "arrival_history", "headway_stats")
@@ -83,7 +83,11 @@ class Store:
 
     def import_logs(self, logs: RawLogs) -> None:
         """Add raw rows that were collected elsewhere to the raw logs, as one load each."""
-        run_together(self.spark, [partial(self.raw(mode).append_load, raw) for mode, raw in logs.items()])
+
+        def load(mode: Mode, raw: DataFrame) -> None:
+            self.raw(mode).append_load(raw, by_date=comes_by_date(raw, "collected_at"))
+
+        run_together(self.spark, [partial(load, mode, raw) for mode, raw in logs.items()])
 
     def tables(self) -> dict[tuple[str, str], Table | Export]:
         """The tables that a refresh maintains, by area and name."""

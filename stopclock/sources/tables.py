@@ -40,6 +40,8 @@ LOAD_NUMBER = "load_number"
 
 # Compaction aims at files of this size, and leaves a date alone if all but one average the smaller size.
 TARGET_FILE_BYTES, SMALL_FILE_BYTES = 128_000_000, 16_000_000
+# Files that average this many rows are not worth a shuffle to merge.
+FAIR_FILE_ROWS = 50_000
 
 # Spark's folder name for a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -294,10 +296,10 @@ class LogTable(DatedTable):
     def last_load(self) -> int:
         return self.notes.get("last_load", 0)
 
-    def append_load(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+    def append_load(self, rows: DataFrame, notes: Notes | None = None, by_date: bool = False) -> DataFrame:
         """Add raw rows as the next load, repeats and all, and return them as stored."""
         load = self.last_load + 1
-        added = self._write(rows.withColumn(LOAD_NUMBER, F.lit(load)), self._new_write(load))
+        added = self._write(rows.withColumn(LOAD_NUMBER, F.lit(load)), self._new_write(load), by_date=by_date)
         self._commit(added, [], {"last_load": load, **(notes or {})})
         return self.read_folders(added)
 
@@ -334,6 +336,12 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     return {row[0] for row in rows.select(date_of(column)).distinct().collect()}
 
 
+def comes_by_date(rows: DataFrame, column: str) -> bool:
+    """Whether the rows lie so that each task can write its own dates, without making many small files."""
+    files = rows.groupBy(F.spark_partition_id(), date_of(column)).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= FAIR_FILE_ROWS
+
+
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 

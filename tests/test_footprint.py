@@ -110,3 +110,12 @@ def test_candidate_trips_are_scored_where_their_vehicles_were_gathered(spark, aw
     with mock.patch("stopclock.analytics.trip_matching.greedy_matching") as matching:
         Matching.of(arrivals, inputs.timetable(spark, awkward))
     assert not re.search(r"Exchange .*trip_number", plan_of(matching.call_args.args[0]))
+
+
+@pytest.mark.parametrize(("copies", "expected"), [(10, 1), (200_000, 0)])
+def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, writes, tmp_path, copies, expected):
+    land(tmp_path, "raw_train_arrivals", [])
+    land(tmp_path, "raw_bus_predictions", [bus("10:00")] * copies)
+    store.import_logs(inputs.logs(spark, str(tmp_path)))
+    assert [write.shuffles for write in writes if "raw_bus" in write.path] == [expected]
+    assert store.raw_logs().bus.count() == copies
