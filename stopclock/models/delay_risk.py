@@ -12,13 +12,13 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.regularity import day_type
 from stopclock.functions import clock
 from stopclock.models.holdout import Holdout, area_under_roc, compare
-from stopclock.operators.relational import lookup, union_all
+from stopclock.operators.relational import gather, union_all
 from stopclock.sources.scratch import materialize
 
 # Other arrivals are evidence only if they were both due and collected at least this long before.
@@ -83,18 +83,20 @@ def with_evidence(coming: DataFrame, past: DataFrame) -> DataFrame:
     )
     known_in = clock.period(F.greatest("predicted_arrival", "collected_at"), NOTICE).alias("known_in")
     # Skipping a whole period keeps every piece of evidence at least the notice away.
-    informs = F.explode(F.sequence(F.col("known_in") + 2, F.col("known_in") + 1 + RECENT_PERIODS))
+    informs = F.sequence(F.col("known_in") + 2, F.col("known_in") + 1 + RECENT_PERIODS)
     for name, keys in RECENT.items():
-        shares = (
-            past.dropna(subset=["collected_at", "is_delayed", *keys])
-            .groupBy(known_in, *keys)
-            .agg(F.count("*").alias("seen"), F.count_if("is_delayed").alias("delayed"))
-            .withColumn("period", informs)
-            .groupBy("period", *keys)
-            .agg((F.sum("delayed") / (F.sum("seen") + 1)).alias(name))
+        known = past.dropna(subset=["collected_at", "is_delayed", *keys])
+        both = union_all([rows, known.select(*keys, known_in, F.col("is_delayed").alias("was_delayed"))])
+        same_period = Window.partitionBy("period", *keys)
+        delayed, seen = (count("was_delayed").over(same_period) for count in (F.count_if, F.count))
+        rows = (
+            gather(both, keys, "known_in", "period", judged_by=past)
+            .withColumn("period", F.explode(F.coalesce(informs, F.array("period"))))
+            .withColumn(name, delayed / (seen + 1))
+            .where("known_in IS NULL")
+            .drop("known_in", "was_delayed")
         )
-        rows = lookup(rows, shares, ["period", *keys], "left")
-    return rows.fillna(0.0, list(RECENT))
+    return rows
 
 
 def holdout(arrivals: DataFrame, split: date) -> Holdout:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from stopclock import MODES
 from stopclock.analytics.trip_matching import Matching
 from stopclock.jobs import marts
+from stopclock.models import delay_risk
 from stopclock.operators import headways, relational, visits
 from stopclock.plans import inputs, named_queries
 from tests.support import assert_same_rows, at, bus, land, logs_of, train, values
@@ -119,3 +120,8 @@ def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, writes, t
     store.import_logs(inputs.logs(spark, str(tmp_path)))
     assert [write.shuffles for write in writes if "raw_bus" in write.path] == [expected]
     assert store.raw_logs().bus.count() == copies
+
+
+def test_each_kind_of_recent_evidence_takes_one_shuffle(spark, folder):
+    arrivals = inputs.stored_arrivals(spark, folder, "route", "is_delayed", "collected_at")
+    assert shuffles(delay_risk.with_evidence(arrivals, arrivals)) == len(delay_risk.RECENT)
