@@ -91,7 +91,7 @@ def prediction_errors(snapshots: DataFrame) -> DataFrame:
     """
     known = snapshots.dropna(subset=["vehicle", "stop_id"])
     span = ["span", *visits.VISIT_KEY]
-    numbered = visits.with_visit_numbers(visits.hourly_spans(known))
+    numbered = visits.with_visit_numbers(visits.hourly_spans(visits.by_vehicle(known)))
     last = numbered.withColumn("snapshot", F.min("snapshot").over(Window.partitionBy(*visits.VISIT)))
     finals = (
         visits.unpack_snapshot(last)

@@ -11,6 +11,7 @@ from stopclock.jobs.summaries import add_to_fleet_summaries, add_to_headway_summ
 from stopclock.models import arrival_correction, delay_risk, service_profiles
 from stopclock.models import headway_forecast as forecasting
 from stopclock.models.holdout import Holdout
+from stopclock.operators.headways import by_series, headways
 from stopclock.operators.relational import union_all
 from stopclock.plans import inputs
 
@@ -54,7 +55,13 @@ def headway_forecast(spark: SparkSession, folder: str, split: date = SPLIT_DATE)
 
 def model_scores(spark: SparkSession, folder: str, split: date = SPLIT_DATE) -> DataFrame:
     """The held-out scores of the three predictive models, each beside its baseline's."""
-    holdouts = (run(spark, folder, split) for run in (_arrival_correction, _delay_risk, _headway_forecast))
+    shared = ("route", "destination", "stop_name", "is_delayed", "collected_at")
+    arrivals = inputs.stored_arrivals(spark, folder, *shared, "hour_of_day", "day_of_week", "day_name")
+    holdouts = [
+        _arrival_correction(spark, folder, split),
+        delay_risk.holdout(arrivals, split),
+        forecasting.holdout(headways(by_series(arrivals)), split),
+    ]
     return union_all(holdout.scores.select(F.lit(holdout.name).alias("task"), "*") for holdout in holdouts)
 
 

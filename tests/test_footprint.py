@@ -125,3 +125,9 @@ def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, writes, t
 def test_each_kind_of_recent_evidence_takes_one_shuffle(spark, folder):
     arrivals = inputs.stored_arrivals(spark, folder, "route", "is_delayed", "collected_at")
     assert shuffles(delay_risk.with_evidence(arrivals, arrivals)) == len(delay_risk.RECENT)
+
+
+def test_the_scored_models_share_their_arrivals(spark, folder):
+    with mock.patch.object(visits, "arrivals", wraps=visits.arrivals) as arrivals:
+        named_queries()["model_scores"](spark, folder)
+    assert arrivals.call_count == 1
