@@ -12,6 +12,7 @@ from stopclock import MODES
 from stopclock.analytics.trip_matching import Matching
 from stopclock.jobs import marts
 from stopclock.models import delay_risk
+from stopclock.jobs.retention import quarantine_bad_rows
 from stopclock.operators import headways, relational, visits
 from stopclock.plans import inputs, named_queries
 from tests.support import assert_same_rows, at, bus, land, logs_of, train, values
@@ -131,3 +132,9 @@ def test_the_scored_models_share_their_arrivals(spark, folder):
     with mock.patch.object(visits, "arrivals", wraps=visits.arrivals) as arrivals:
         named_queries()["model_scores"](spark, folder)
     assert arrivals.call_count == 1
+
+
+def test_the_good_rows_of_a_screened_date_are_not_shuffled(spark, store, writes):
+    store.import_logs(logs_of(spark, [bus("10:00"), bus("10:00", route=None)]))
+    assert quarantine_bad_rows(store)["raw_bus_predictions"] == 1
+    assert writes[-1].shuffles == 0 and values(store.raw_logs().bus, "route") == ["8"]
