@@ -138,3 +138,8 @@ def test_the_good_rows_of_a_screened_date_are_not_shuffled(spark, store, writes)
     store.import_logs(logs_of(spark, [bus("10:00"), bus("10:00", route=None)]))
     assert quarantine_bad_rows(store)["raw_bus_predictions"] == 1
     assert writes[-1].shuffles == 0 and values(store.raw_logs().bus, "route") == ["8"]
+
+
+def test_a_second_build_into_a_store_shuffles_no_more_than_the_first(spark, folder, writes):
+    named_queries()["mart_scan"](spark, folder)
+    assert [write.shuffles for write in writes if "/marts/" in write.path] == [1] * 8
