@@ -221,9 +221,9 @@ def _replay_on_time_runs(store: Store, logs: RawLogs, runs: Sequence[datetime])
 
 def _replay_headway_runs(store: Store, retained: RawLogs, runs: Sequence[datetime]) -> DataFrame:
     for run in runs:
-        marts.update_headway_stats(store, headways_of(retained.where(_collected_by(run))))
+        marts.update_headway_stats(store, headways_of(retained.where(_collected_by(run)), gathered=True))
         retained = retained.where(F.col("collected_at") >= wall_time(retention.retention_cutoff(run)))
-    return marts.update_headway_stats(store, headways_of(retained))
+    return marts.update_headway_stats(store, headways_of(retained, gathered=True))
 
 
 def _table_and_date(mode: Mode) -> list[Column]:

@@ -143,3 +143,8 @@ def test_the_good_rows_of_a_screened_date_are_not_shuffled(spark, store, writes)
 def test_a_second_build_into_a_store_shuffles_no_more_than_the_first(spark, folder, writes):
     named_queries()["mart_scan"](spark, folder)
     assert [write.shuffles for write in writes if "/marts/" in write.path] == [1] * 8
+
+
+def test_incremental_runs_shuffle_their_snapshots_once(spark, folder, writes):
+    named_queries()["headway_stats_incremental"](spark, folder)
+    assert [write.shuffles for write in writes if "/rows-" in write.path] == [1, 1, 1]
