@@ -74,7 +74,8 @@ def backfill_headway_stats(store: Store, logs: RawLogs | None, first: date, last
     collected = (logs or retention.logs_collected(store, first, last)).where(in_range)
     dates = widened(distinct_dates(staging.snapshots(collected), "predicted_arrival"), before=1)
     nearby = logs or retention.logs_predicting(store, widened(dates, before=1, after=1))
-    rows = headways.headways(visits.arrivals_on(logs or retention.whole_logs(store), dates, nearby)).where(in_range)
+    arrivals = visits.arrivals_on(logs or retention.whole_logs(store), dates, nearby)
+    rows = headways.headways(headways.by_series(arrivals)).where(in_range)
     mart.replace_dates(headways.headway_stats(rows), mart.dates(first, last))
     return mart.read()
 

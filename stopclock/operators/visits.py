@@ -133,7 +133,7 @@ def arrivals_on(logs: RawLogs, dates: Collection[date], nearby: RawLogs | None =
     snapshots = staging.snapshots(logs)
     is_near = clock.falls_on("predicted_arrival", clock.widened(dates, before=1, after=1))
     near = staging.snapshots(nearby or logs).where(is_near)
-    spans = materialize(merge_spans(hourly_spans(near)))
+    spans = materialize(merge_spans(hourly_spans(by_vehicle(near))))
     is_long = clock.elapsed("earliest_predicted", "latest_predicted") >= clock.DAY - VISIT_GAP
     if not spans.where(is_long).isEmpty():
         keys = materialize(spans.where(is_long).select(*VISIT_KEY).distinct())

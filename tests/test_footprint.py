@@ -148,3 +148,9 @@ def test_a_second_build_into_a_store_shuffles_no_more_than_the_first(spark, fold
 def test_incremental_runs_shuffle_their_snapshots_once(spark, folder, writes):
     named_queries()["headway_stats_incremental"](spark, folder)
     assert [write.shuffles for write in writes if "/rows-" in write.path] == [1, 1, 1]
+
+
+def test_a_backfill_shuffles_once_for_visits_and_once_for_headways(spark, folder, store, writes):
+    day = at("2024-03-04 00:00").date()
+    marts.backfill_headway_stats(store, inputs.logs(spark, folder), day, day)
+    assert [write.shuffles for write in writes] == [1, 2]
