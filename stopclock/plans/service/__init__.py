@@ -84,7 +84,7 @@ def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def journey_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long to allow between any two observed stops of a route, waiting included."""
-    return trips.journey_times(inputs.stored_arrivals(spark, folder, "route", "destination", "is_delayed"))
+    return trips.journey_times(inputs.arrivals(spark, folder))
 
 
 def peak_vehicles(spark: SparkSession, folder: str) -> DataFrame:

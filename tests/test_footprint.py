@@ -154,3 +154,7 @@ def test_a_backfill_shuffles_once_for_visits_and_once_for_headways(spark, folder
     day = at("2024-03-04 00:00").date()
     marts.backfill_headway_stats(store, inputs.logs(spark, folder), day, day)
     assert [write.shuffles for write in writes] == [1, 2]
+
+
+def test_one_shuffle_takes_rides_to_journey_times(spark, folder):
+    assert shuffles(named_queries()["journey_times"](spark, folder)) == 1
