@@ -158,3 +158,8 @@ def test_a_backfill_shuffles_once_for_visits_and_once_for_headways(spark, folder
 
 def test_one_shuffle_takes_rides_to_journey_times(spark, folder):
     assert shuffles(named_queries()["journey_times"](spark, folder)) == 1
+
+
+def test_exported_marts_are_each_shuffled_once(spark, folder, writes):
+    named_queries()["mart_export"](spark, folder)
+    assert [write.shuffles for write in writes if "/marts/" in write.path] == [1] * 4
