@@ -12,6 +12,7 @@ history is.
 """
 
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -109,9 +110,10 @@ def merge_visits(store: Store, snapshots: DataFrame, notes: Notes | None = None)
     """Let new snapshots start visits, extend them, replace their arrivals or join two of them."""
     table = visit_table(store)
     span_columns = (*visits.VISIT_KEY, "earliest_predicted", "latest_predicted", "snapshot")
-    with cached(visits.hourly_spans(snapshots).select(*span_columns)) as new:
-        if not (dates := distinct_dates(new, "latest_predicted")):
-            return
+    if not (dates := distinct_dates(snapshots, "predicted_arrival")):
+        return
+    new = visits.hourly_spans(visits.by_vehicle(snapshots)).select(*span_columns)
+    with cached(new) if table.folders else nullcontext():
         spans, filed_under, arrival_dates = new, {None, *dates}, set(dates)
         if table.folders:
             touched, untouched = _split_by_reach(table.read_dates({None, *widened(dates, before=1, after=2)}), new)
@@ -133,7 +135,7 @@ def follow_visits(store: Store) -> None:
     if dates := pending_dates(source, history):
         arrivals = visits_around(store, dates).where(falls_on("predicted_arrival", dates))
         rows = visits.to_history(staging.with_dimensions(arrivals))
-        history.replace_dates(rows, dates, caught_up(source) | changed(history, dates))
+        history.replace_dates(rows, dates, caught_up(source) | changed(history, dates), by_date=True)
 
 
 def follow_arrivals(store: Store) -> None:
@@ -143,7 +145,7 @@ def follow_arrivals(store: Store) -> None:
     """
     history, table = store.dated_mart("arrival_history"), store.dated_mart("headways")
     if dates := widened(pending_dates(history, table), after=1):
-        arrivals = visits.from_history(history.read_dates(widened(dates, before=1)))
+        arrivals = headways.by_series(visits.from_history(history.read_dates(widened(dates, before=1))))
         with cached(headways.headways(arrivals).where(falls_on("predicted_arrival", dates))) as rows:
             before, after = _contents(table.read_dates(dates)), _contents(rows)
             collected_on = {str(day): sorted(str(on) for arrival, on, _ in after if arrival == day) for day in dates}

@@ -163,3 +163,8 @@ def test_one_shuffle_takes_rides_to_journey_times(spark, folder):
 def test_exported_marts_are_each_shuffled_once(spark, folder, writes):
     named_queries()["mart_export"](spark, folder)
     assert [write.shuffles for write in writes if "/marts/" in write.path] == [1] * 4
+
+
+def test_streamed_visits_reach_the_history_without_a_shuffle(spark, folder, writes):
+    named_queries()["stream_headways"](spark, folder)
+    assert [write.shuffles for write in writes if "/arrival_history/" in write.path] == [0]
