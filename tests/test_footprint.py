@@ -168,3 +168,8 @@ def test_exported_marts_are_each_shuffled_once(spark, folder, writes):
 def test_streamed_visits_reach_the_history_without_a_shuffle(spark, folder, writes):
     named_queries()["stream_headways"](spark, folder)
     assert [write.shuffles for write in writes if "/arrival_history/" in write.path] == [0]
+
+
+def test_summaries_shuffle_their_visits_by_vehicle_and_by_date_only(spark, folder, writes):
+    named_queries()["approx_headway_percentiles"](spark, folder)
+    assert [write.shuffles for write in writes if "/visits/" in write.path] == [2]
