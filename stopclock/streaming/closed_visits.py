@@ -5,6 +5,7 @@ time decides only when a visit is emitted.
 """
 
 import logging
+from contextlib import nullcontext
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -47,15 +48,14 @@ def stream_closed_visits(
     def apply(snapshots: DataFrame, batch: Batch) -> None:
         late = late_snapshot_table(store)
         if not batch.is_in(late):
-            with cached(snapshots):
-                live_marts.merge_visits(_workspace(store), snapshots)
-                nearby = live_marts.visits_around(_workspace(store), distinct_dates(snapshots, "predicted_arrival"))
-                emitted = _by_emission(nearby, store, "left_semi").alias("visit")
-                median = snapshots.agg(F.percentile_approx(clock.micros("prediction_made_at"), 0.5)).first()[0]
-                times = [*late.notes.get("feed_times", []), *filter(None, [median])][-2:]
-                stragglers = snapshots.alias("row").join(emitted, _row_in_visit(), "left_semi")
-                if count := late.append(stragglers, batch.note | {"feed_times": times}).count():
-                    logger.warning("Batch %d has %d snapshots of visits that were emitted.", batch.number, count)
+            live_marts.merge_visits(_workspace(store), snapshots)
+            nearby = live_marts.visits_around(_workspace(store), distinct_dates(snapshots, "predicted_arrival"))
+            emitted = _by_emission(nearby, store, "left_semi").alias("visit")
+            median = snapshots.agg(F.percentile_approx(clock.micros("prediction_made_at"), 0.5)).first()[0]
+            times = [*late.notes.get("feed_times", []), *filter(None, [median])][-2:]
+            stragglers = snapshots.alias("row").join(emitted, _row_in_visit(), "left_semi")
+            if count := late.append(stragglers, batch.note | {"feed_times": times}).count():
+                logger.warning("Batch %d has %d snapshots of visits that were emitted.", batch.number, count)
         mark = min(late.notes["feed_times"], default=0) - patience // timedelta(microseconds=1)
         _emit(store, clock.micros("latest_predicted") < mark)
 
@@ -75,15 +75,18 @@ def _emit(store: Store, is_closed: Column) -> None:
     source, closed = live_marts.visit_table(_workspace(store)), closed_visit_table(store)
     if dates := pending_dates(source, closed).union(map(date.fromisoformat, closed.notes.get("open_dates", []))):
         arriving = live_marts.visits_around(_workspace(store), dates).where(clock.falls_on("predicted_arrival", dates))
-        with cached(_by_emission(arriving, store, "left_anti")) as waiting:
+        waiting, is_first = _by_emission(arriving, store, "left_anti"), not closed.folders
+        with nullcontext() if is_first else cached(waiting):
             open_dates = sorted(map(str, distinct_dates(waiting.where(~is_closed), "predicted_arrival")))
             arrivals = visits.to_history(staging.with_dimensions(waiting.where(is_closed)))
-            closed.append(arrivals, caught_up(source) | {"open_dates": open_dates})
+            closed.append(arrivals, caught_up(source) | {"open_dates": open_dates}, by_date=is_first)
 
 
 def _by_emission(spans: DataFrame, store: Store, how: str) -> DataFrame:
     """The visits that hold an emitted arrival, or those that do not. A visit only ever grows, so it keeps its own."""
     closed = closed_visit_table(store)
+    if not closed.folders:
+        return spans if how == "left_anti" else spans.limit(0)
     days = F.sequence(clock.date_of("earliest_predicted"), clock.date_of("latest_predicted"))
     emitted = visits.from_history(closed.read_dates(distinct_dates(spans.select(F.explode(days).alias("day")), "day")))
     return spans.alias("visit").join(emitted.alias("row"), _row_in_visit(), how)

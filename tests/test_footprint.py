@@ -173,3 +173,10 @@ def test_streamed_visits_reach_the_history_without_a_shuffle(spark, folder, writ
 def test_summaries_shuffle_their_visits_by_vehicle_and_by_date_only(spark, folder, writes):
     named_queries()["approx_headway_percentiles"](spark, folder)
     assert [write.shuffles for write in writes if "/visits/" in write.path] == [2]
+
+
+def test_closing_the_first_visits_caches_no_copy_of_the_batch(spark, tmp_path):
+    land(tmp_path, "raw_train_arrivals", [train("10:00")])
+    land(tmp_path, "raw_bus_predictions", [bus("10:00")])
+    with mock.patch.object(type(spark.range(0)), "persist", side_effect=AssertionError):
+        assert named_queries()["stream_closed_visits"](spark, str(tmp_path)).count() == 2
