@@ -1,6 +1,7 @@
 """Work that runs bucket by bucket, without shuffles. All rows here are made up for the tests."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,3 +79,14 @@ def test_headways_are_repaired_without_shuffling_arrivals_or_calls(spark, outage
     assert tuples(repaired, "headway_minutes") == [(10,)] * 3 * 59
     assert not [keys for _, keys in exchanges if re.search("_block|predicted_arrival|trip_number", keys)]
     assert shuffles(repaired) == 0
+
+
+def test_the_gaps_of_estimates_reach_into_other_days_without_a_shuffle(spark, outage, exchanges):
+    _, arrivals = outage
+    first = arrivals.where("stop_id = 'a'").orderBy("predicted_arrival").limit(1)
+    times = "explode(array(predicted_arrival - INTERVAL 1 DAY, predicted_arrival + INTERVAL 1 DAY)) AS estimated_arrival"
+    missed = first.selectExpr("mode", "route", "stop_id", "destination", times)
+    later = arrivals.withColumn("predicted_arrival", arrivals.predicted_arrival + timedelta(days=2))
+    gaps = outages.with_gaps(missed, arrivals.unionByName(later))
+    assert set(tuples(gaps, "observed_gap_minutes", "repaired_gap_minutes")) == {(None, None), (2880 - 590, 1440 - 590)}
+    assert not exchanges and shuffles(gaps) == 0
