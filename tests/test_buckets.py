@@ -90,3 +90,21 @@ def test_the_gaps_of_estimates_reach_into_other_days_without_a_shuffle(spark, ou
     gaps = outages.with_gaps(missed, arrivals.unionByName(later))
     assert set(tuples(gaps, "observed_gap_minutes", "repaired_gap_minutes")) == {(None, None), (2880 - 590, 1440 - 590)}
     assert not exchanges and shuffles(gaps) == 0
+
+
+def test_an_import_and_two_updates_shuffle_nothing_of_the_logs_or_the_history(spark, folder, store, exchanges):
+    store.import_logs(inputs.logs(spark, folder))
+    marts.update_marts(store)
+    assert shuffled_tables(exchanges) == {"on_time_by_route_hour"}
+    marts.update_marts(store)
+    assert shuffled_tables(exchanges) == {"on_time_by_route_hour", "headway_stats"}
+    for name in MARTS:
+        assert_same_rows(store.mart(name).read(), defined(name, folder))
+
+
+def test_hot_vehicles_and_stops_are_not_bucketed_and_give_the_same_marts(spark, folder, store, monkeypatch):
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 1)
+    assert Buckets.of(inputs.snapshots(spark, folder), ["stop_id"]).count == 0
+    marts.build_marts(store, inputs.logs(spark, folder))
+    for name in MARTS:
+        assert_same_rows(store.mart(name).read(), defined(name, folder))
