@@ -108,3 +108,10 @@ def test_hot_vehicles_and_stops_are_not_bucketed_and_give_the_same_marts(spark,
     marts.build_marts(store, inputs.logs(spark, folder))
     for name in MARTS:
         assert_same_rows(store.mart(name).read(), defined(name, folder))
+
+
+def test_both_builds_of_a_scan_shuffle_only_the_on_time_counts(spark, folder, exchanges):
+    scan = named_queries()["mart_scan"](spark, folder)
+    assert shuffled_tables(exchanges) == {"on_time_by_route_hour"}
+    for mart, count in tuples(scan.where("found"), "mart", "row_count"):
+        assert count == defined(mart, folder).num_rows
