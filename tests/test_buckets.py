@@ -115,3 +115,10 @@ def test_both_builds_of_a_scan_shuffle_only_the_on_time_counts(spark, folder, ex
     assert shuffled_tables(exchanges) == {"on_time_by_route_hour"}
     for mart, count in tuples(scan.where("found"), "mart", "row_count"):
         assert count == defined(mart, folder).num_rows
+
+
+def test_exports_are_compressed_like_the_stored_marts(spark, folder, store):
+    marts.build_marts(store, inputs.logs(spark, folder))
+    publish.export_marts(store)
+    files = Path(store.export_root).glob("*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
