@@ -12,7 +12,7 @@ history is.
 """
 
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +23,12 @@ from stopclock.functions import clock
 from stopclock.functions.clock import falls_on, widened
 from stopclock.modes import RawLogs
 from stopclock.operators import headways, on_time, staging, visits
+from stopclock.operators.buckets import Buckets
 from stopclock.operators.relational import null_safe_join
 from stopclock.schemas import DATE, FLAG, LONG, TIME, schema
-from stopclock.sources.scratch import cached
+from stopclock.sources.scratch import cached, releasing
 from stopclock.sources.store import Store
-from stopclock.sources.tables import DatedTable, Notes, distinct_dates
+from stopclock.sources.tables import DatedTable, Notes, date_writers, distinct_dates
 from stopclock.streaming.batches import caught_up, changed, pending_dates, run_stream
 
 # The on-time counts of this many dates, those changed last, are kept apart from the running total of the others.
@@ -107,15 +108,23 @@ def observation_table(store: Store) -> DatedTable:
 
 
 def merge_visits(store: Store, snapshots: DataFrame, notes: Notes | None = None) -> None:
-    """Let new snapshots start visits, extend them, replace their arrivals or join two of them."""
+    """Let new snapshots start visits, extend them, replace their arrivals or join two of them.
+
+    A large batch goes through buckets by vehicle instead of a shuffle. If it is the first, it needs none by date either.
+    """
     table = visit_table(store)
     span_columns = (*visits.VISIT_KEY, "earliest_predicted", "latest_predicted", "snapshot")
     if not (dates := distinct_dates(snapshots, "predicted_arrival")):
         return
-    new = visits.hourly_spans(visits.by_vehicle(snapshots)).select(*span_columns)
-    with cached(new) if table.folders else nullcontext():
+    with ExitStack() as kept:
+        if writers := date_writers(snapshots, "predicted_arrival"):
+            dealt = kept.enter_context(releasing(visits.held_by_vehicle(snapshots)))
+        else:
+            dealt = visits.by_vehicle(snapshots)
+        new = visits.hourly_spans(dealt).select(*span_columns)
         spans, filed_under, arrival_dates = new, {None, *dates}, set(dates)
         if table.folders:
+            kept.enter_context(cached(new))
             touched, untouched = _split_by_reach(table.read_dates({None, *widened(dates, before=1, after=2)}), new)
             ends, arrivals = touched.agg(
                 F.collect_set("end_date"), F.collect_set(clock.date_of("predicted_arrival"))
@@ -126,7 +135,8 @@ def merge_visits(store: Store, snapshots: DataFrame, notes: Notes | None = None)
         merged = visits.unpack_snapshot(visits.merge_spans(spans)).withColumn("end_date", _end_date())
         if table.folders:
             merged = merged.unionByName(untouched.where(falls_on("end_date", filed_under)).select(merged.columns))
-        table.replace_dates(merged, filed_under, changed(table, arrival_dates) | (notes or {}))
+        notes = changed(table, arrival_dates) | (notes or {})
+        table.replace_dates(merged, filed_under, notes, writers=0 if table.folders else writers)
 
 
 def follow_visits(store: Store) -> None:
@@ -145,15 +155,21 @@ def follow_arrivals(store: Store) -> None:
     """
     history, table = store.dated_mart("arrival_history"), store.dated_mart("headways")
     if dates := widened(pending_dates(history, table), after=1):
-        arrivals = headways.by_series(visits.from_history(history.read_dates(widened(dates, before=1))))
-        with cached(headways.headways(arrivals).where(falls_on("predicted_arrival", dates))) as rows:
+        arrivals = visits.from_history(history.read_dates(widened(dates, before=1)))
+        with ExitStack() as kept:
+            if writers := date_writers(arrivals, "predicted_arrival"):
+                needed = arrivals.drop("prediction_made_at", "minutes_away")
+                dealt = kept.enter_context(releasing(Buckets.of(needed, visits.STOP).hold(needed, "predicted_arrival")))
+            else:
+                dealt = headways.by_series(arrivals)
+            rows = kept.enter_context(cached(headways.headways(dealt).where(falls_on("predicted_arrival", dates))))
             before, after = _contents(table.read_dates(dates)), _contents(rows)
             collected_on = {str(day): sorted(str(on) for arrival, on, _ in after if arrival == day) for day in dates}
             notes = {"collected_on": table.notes.get("collected_on", {}) | collected_on}
             # Rows that a batch job wrote have never been passed on, changed or not.
             same = {row for row in before & after if str(row[0]) in table.notes.get("collected_on", {})}
             different = {collected for _, collected, _ in (before | after) - same}
-            table.replace_dates(rows, dates, caught_up(history) | changed(table, different) | notes)
+            table.replace_dates(rows, dates, caught_up(history) | changed(table, different) | notes, writers=writers)
 
 
 def follow_headways(

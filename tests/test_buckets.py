@@ -122,3 +122,9 @@ def test_exports_are_compressed_like_the_stored_marts(spark, folder, store):
     publish.export_marts(store)
     files = Path(store.export_root).glob("*/*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_large_load_is_shuffled_only_once_it_is_counted_into_histograms(spark, folder, exchanges):
+    percentiles = named_queries()["approx_headway_percentiles"](spark, folder)
+    assert shuffled_tables(exchanges) == {"headway_summaries"}
+    assert_same_rows(percentiles, defined("approx_headway_percentiles", folder))
