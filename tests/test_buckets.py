@@ -1,8 +1,10 @@
 """Work that runs bucket by bucket, without shuffles. All rows here are made up for the tests."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +17,9 @@ from stopclock.operators import buckets, relational
 from stopclock.operators.buckets import Buckets, bucket_joins
 from stopclock.plans import inputs, named_queries
 from stopclock.sources import tables
+from stopclock.sources.exports import Export
 from stopclock.sources.store import MARTS
-from tests.support import assert_same_rows, defined, land, tuples
+from tests.support import assert_same_rows, at, bus, defined, land, tuples
 from tests.test_footprint import ROWS, shuffles
 from tests.test_physical_plans import plan_of
 from tests.test_schedule_recovery import TRIPS, observe, timetable
@@ -62,6 +65,13 @@ def shuffled_tables(exchanges) -> set[str]:
     return {Path(path).parent.name for path, _ in exchanges}
 
 
+def rows_by_task(files) -> Counter:
+    written = Counter()
+    for file in map(str, files):
+        written[re.search(r"/part-(\d+)", file)[1]] += pq.read_metadata(file).num_rows
+    return written
+
+
 @pytest.mark.parametrize("files_per_task", [1, 100])
 def test_held_rows_are_whole_and_join_without_a_shuffle(spark, monkeypatch, files_per_task):
     monkeypatch.setattr(buckets, "MAX_FILES_PER_TASK", files_per_task)
@@ -117,6 +127,49 @@ def test_both_builds_of_a_scan_shuffle_only_the_on_time_counts(spark, folder, ex
         assert count == defined(mart, folder).num_rows
 
 
+def test_a_hub_with_many_routes_adds_no_shuffle_to_a_build(spark, store, tmp_path, monkeypatch, exchanges):
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 50)
+    due = [at("10:00") + timedelta(minutes=number) for number in range(120)]
+    rows = [bus(time, vehicle_id=str(number), route=str(number % 30)) for number, time in enumerate(due)]
+    land(tmp_path, "raw_train_arrivals", [])
+    land(tmp_path, "raw_bus_predictions", rows)
+    assert Buckets.of(inputs.snapshots(spark, str(tmp_path)), ["stop_id"]).count == 0
+    marts.build_marts(store, inputs.logs(spark, str(tmp_path)))
+    assert shuffled_tables(exchanges) == {"on_time_by_route_hour"}
+    for name in MARTS:
+        assert_same_rows(store.mart(name).read(), defined(name, str(tmp_path)))
+
+
+@pytest.mark.parametrize("sparse_rows", [0, 1])
+def test_no_writer_sorts_more_than_its_rows_however_full_the_scans_are(spark, tmp_path, monkeypatch, sparse_rows):
+    monkeypatch.setattr(buckets, "WRITER_ROWS", 20)
+    monkeypatch.setattr(buckets, "LEAST_ROWS", 10_000)
+    files = 4 * spark.sparkContext.defaultParallelism
+
+    def scan(rows_per_file):
+        path = str(tmp_path / str(rows_per_file))
+        spark.range(0, files * rows_per_file, 1, files).selectExpr(f"id % {rows_per_file} AS key").write.parquet(path)
+        return spark.read.parquet(path)
+
+    rows = scan(10).union(scan(sparse_rows)) if sparse_rows else scan(10)
+    held = Buckets.of(rows, ["key"]).hold(rows)
+    assert max(rows_by_task(held.inputFiles()).values()) <= buckets.WRITER_ROWS
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert_same_rows(held, rows)
+
+
+def test_an_export_is_cut_into_tasks_by_its_rows(spark, folder, store, monkeypatch):
+    monkeypatch.setattr(publish, "EXPORT_TASK_ROWS", 10, raising=False)
+    marts.build_marts(store, inputs.logs(spark, folder))
+    history, files = store.mart("arrival_history"), 4 * spark.sparkContext.defaultParallelism
+    copies = spark.range(0, 5 * files, 1, files).crossJoin(history.read().limit(1).hint("broadcast"))
+    history.replace(copies, by_date=True)
+    with mock.patch.object(Export, "publish"):
+        publish.export_marts(store)
+    written = rows_by_task(Path(store.export_root).glob("_staging/arrival_history/*/*/*.parquet"))
+    assert written.total() == 5 * files and max(written.values()) <= 10
+
+
 def test_exports_are_compressed_like_the_stored_marts(spark, folder, store):
     marts.build_marts(store, inputs.logs(spark, folder))
     publish.export_marts(store)
